@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MICROS_PER_DAY = 86_400_000_000
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _is_wall_clock(df: DataFrame, name: str) -> bool:
@@ -22,7 +21,8 @@ def _is_wall_clock(df: DataFrame, name: str) -> bool:
 def epoch_micros(df: DataFrame, name: str) -> Column:
     """Microseconds since 1970-01-01 00:00 UTC."""
     if _is_wall_clock(df, name):
-        return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, F.col(name))
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return F.timestamp_diff("MICROSECOND", epoch, F.col(name))
     return F.unix_micros(F.col(name))
 
 

@@ -169,15 +169,15 @@ def information_gain(stats: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def best_splits(gains: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Best feature and threshold per leaf of ``leaves``, with ``g1`` and ``g2``.
+def best_splits(gains: DataFrame, leaves: DataFrame | None) -> DataFrame:
+    """Best feature and threshold per leaf of ``leaves`` (all when None), with ``g1`` and ``g2``.
 
     Per leaf and feature the best threshold wins (ties to the lower ``q``);
     features are then ranked by that gain rounded to 12 places, ties to the
     lower ``feature_id``; ``g2`` is the runner-up feature's gain or 0.
     The side class counts of the winning threshold ride along.
     """
-    g = gains.join(leaves.select(*LEAF), list(LEAF), "left_semi")
+    g = gains if leaves is None else gains.join(leaves.select(*LEAF), list(LEAF), "left_semi")
     rg = F.round(F.col("gain"), GAIN_DIGITS)
     per_feature = g.groupBy(*LEAF_FEATURE).agg(
         F.max(

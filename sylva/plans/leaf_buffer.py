@@ -8,32 +8,37 @@ from pyspark.sql import functions as F
 from sylva.operators import growth
 from sylva.operators import model as mdl
 from sylva.operators import splits as sp
-from sylva.session import fresh_folder
+from sylva.session import fresh_folder, job
 from sylva.sources.model_store import ModelStore
 from sylva.sources.tables import read_table
 
 N_MIN, DELTA, TAU, MAX_DEPTH = 5, 0.9, 0.15, 12
 
 
+@job
 def _stats(spark: SparkSession, folder: str) -> DataFrame:
     return sp.leaf_statistics(read_table(spark, folder, "leaf_samples"))
 
 
+@job
 def leaf_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Class counts per leaf, feature and distinct buffered value."""
     return _stats(spark, folder)
 
 
+@job
 def splittable_leaves(spark: SparkSession, folder: str) -> DataFrame:
     """Leaves with at least five buffered samples of both classes."""
     return sp.splittable_leaves(_stats(spark, folder), N_MIN)
 
 
+@job
 def quartile_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Three quartile thresholds per leaf and feature by the averaging rule."""
     return sp.quartile_candidates(_stats(spark, folder))
 
 
+@job
 def information_gain(spark: SparkSession, folder: str) -> DataFrame:
     """Information gain of every quartile candidate of every leaf and feature."""
     stats = _stats(spark, folder)
@@ -41,21 +46,25 @@ def information_gain(spark: SparkSession, folder: str) -> DataFrame:
     return gains.select(*sp.LEAF_FEATURE, "q", "threshold", "n_left", "n_right", "entropy", "gain")
 
 
+@job
 def _decided(spark: SparkSession, folder: str) -> DataFrame:
     return sp.search_splits(_stats(spark, folder), N_MIN, DELTA, TAU)
 
 
+@job
 def best_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Best and runner-up split of every splittable leaf."""
     return _decided(spark, folder).select(*sp.LEAF, "feature_id", "threshold", "g1", "g2")
 
 
+@job
 def hoeffding_bound(spark: SparkSession, folder: str) -> DataFrame:
     """Hoeffding margin of every leaf from its sample count (δ = 0.9)."""
     counts = sp.leaf_counts(_stats(spark, folder))
     return counts.select(*sp.LEAF, "n", sp.hoeffding_bound(F.col("n"), DELTA).alias("epsilon"))
 
 
+@job
 def decide_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each splittable leaf's best split is certain enough to apply now."""
     return _decided(spark, folder).select(
@@ -63,6 +72,7 @@ def decide_splits(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def apply_splits(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Grow the newest forest by one level from its leaf buffers.
 
@@ -82,6 +92,7 @@ def apply_splits(spark: SparkSession, folder: str, store: str | None = None) ->
     return written.select(*mdl.NODE_COLUMNS)
 
 
+@job
 def approx_quartile_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartile thresholds from mergeable sketches, for very large buffers."""
     return sp.approx_quartile_candidates(read_table(spark, folder, "leaf_samples"))

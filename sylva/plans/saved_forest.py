@@ -10,17 +10,19 @@ from sylva.operators import metrics
 from sylva.operators import model as mdl
 from sylva.operators import records as rec
 from sylva.operators.votes import combine_votes
-from sylva.session import fresh_folder
+from sylva.session import fresh_folder, job
 from sylva.sources.model_store import ModelStore
 from sylva.sources.tables import read_table
 
 
+@job
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, mdl.Forest]:
     valid = rec.valid_transactions(read_table(spark, folder, "tx_records"))
     forest = mdl.forest_at(read_table(spark, folder, "forest_trees"), read_table(spark, folder, "forest_nodes"))
     return valid, forest
 
 
+@job
 def assign_leaves(spark: SparkSession, folder: str) -> DataFrame:
     """The node where every valid transaction stops in every tree of the newest forest."""
     valid, forest = _inputs(spark, folder)
@@ -40,6 +42,7 @@ def tree_votes_of(records: DataFrame, forest: mdl.Forest) -> DataFrame:
     )
 
 
+@job
 def score_trees(spark: SparkSession, folder: str) -> DataFrame:
     """Votes of each tree of the newest forest for every valid test and predict transaction."""
     valid, forest = _inputs(spark, folder)
@@ -59,12 +62,14 @@ def decide(records: DataFrame, forest: mdl.Forest, threshold: float = 0.5) -> Da
     )
 
 
+@job
 def score_saved_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted-vote fraud decision for every valid test and predict transaction."""
     valid, forest = _inputs(spark, folder)
     return decide(rec.scored(valid), forest)
 
 
+@job
 def leaf_majority(spark: SparkSession, folder: str) -> DataFrame:
     """Class counts and majority label (ties to fraud) of each reached leaf over training rows."""
     valid, forest = _inputs(spark, folder)
@@ -75,11 +80,13 @@ def leaf_majority(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("prediction", F.when(F.col("n0") > F.col("n1"), 0).otherwise(1))
 
 
+@job
 def describe_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved version and tree: features, weight, node and leaf counts, height, training weight."""
     return mdl.describe_forest(read_table(spark, folder, "forest_trees"), read_table(spark, folder, "forest_nodes"))
 
 
+@job
 def reset_trees(spark: SparkSession, folder: str, tree_ids: tuple[int, ...] = (2,), store: str | None = None) -> DataFrame:
     """Reset chosen trees of the newest forest to an empty root with weight 0.
 
@@ -96,6 +103,7 @@ def reset_trees(spark: SparkSession, folder: str, tree_ids: tuple[int, ...] = (2
     return written.select(*mdl.NODE_COLUMNS)
 
 
+@job
 def tree_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Prequential accuracy of each tree on training transactions, cumulated per UTC day."""
     valid, forest = _inputs(spark, folder)

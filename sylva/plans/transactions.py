@@ -8,22 +8,27 @@ from pyspark.sql import functions as F
 from sylva.operators import model as mdl
 from sylva.operators import records as rec
 from sylva.operators import sampling, scaling
+from sylva.session import job
 from sylva.sources.tables import read_table
 
 
+@job
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
     return rec.valid_transactions(read_table(spark, folder, "tx_records"))
 
 
+@job
 def newest_forest(spark: SparkSession, folder: str) -> mdl.Forest:
     return mdl.forest_at(read_table(spark, folder, "forest_trees"), read_table(spark, folder, "forest_nodes"))
 
 
+@job
 def route_purpose(spark: SparkSession, folder: str) -> DataFrame:
     """Valid transactions tagged train, test or predict by purpose code."""
     return rec.route_purpose(_valid(spark, folder))
 
 
+@job
 def fan_out_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid transaction copied to every tree of the newest saved forest."""
     forest = newest_forest(spark, folder)
@@ -31,6 +36,7 @@ def fan_out_records(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("record_id", "tree_id", "purpose")
 
 
+@job
 def project_subspace(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid transaction and tree, the values of the tree's own feature subset."""
     forest = newest_forest(spark, folder)
@@ -39,38 +45,45 @@ def project_subspace(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("record_id", "tree_id", values.alias("values"), "label")
 
 
+@job
 def poisson_bag(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded online-bagging weights of each training transaction in each of five trees."""
     return sampling.poisson_bag(rec.training(_valid(spark, folder)))
 
 
+@job
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced class weights from the valid training transactions."""
     return sampling.class_weights(rec.training(_valid(spark, folder)))
 
 
+@job
 def class_weighted_bag(spark: SparkSession, folder: str) -> DataFrame:
     """Bagging weights with the Poisson mean scaled by the record's class weight."""
     return sampling.class_weighted_bag(rec.training(_valid(spark, folder)))
 
 
+@job
 def fit_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, population deviation, min and max per feature of the training rows."""
     return scaling.fit_feature_stats(rec.training(_valid(spark, folder)))
 
 
+@job
 def normalize_zscore(spark: SparkSession, folder: str) -> DataFrame:
     """Valid transactions with z-scored features (statistics from training rows)."""
     valid = _valid(spark, folder)
     return scaling.normalize_zscore(valid, scaling.fit_feature_stats(rec.training(valid)))
 
 
+@job
 def normalize_minmax(spark: SparkSession, folder: str) -> DataFrame:
     """Valid transactions with min-max scaled features (ranges from training rows)."""
     valid = _valid(spark, folder)
     return scaling.normalize_minmax(valid, scaling.fit_feature_stats(rec.training(valid)))
 
 
+@job
 def feature_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
     """255 approximate quantile edges per feature, to bin values for the learner."""
     return scaling.feature_bin_edges(rec.training(_valid(spark, folder)))

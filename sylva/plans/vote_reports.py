@@ -8,36 +8,42 @@ from pyspark.sql import functions as F
 from sylva.functions.time import utc_day
 from sylva.operators import metrics
 from sylva.operators import votes as vt
-from sylva.session import fresh_folder
+from sylva.session import fresh_folder, job
 from sylva.sources.tables import read_table
 
 OUTPUT_TOPIC = "fraud-votes"
 
 
+@job
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "vote_log")
 
 
+@job
 def dedupe_votes(spark: SparkSession, folder: str) -> DataFrame:
     """One counted vote per record and tree from the at-least-once log."""
     return vt.dedupe_votes(_log(spark, folder))
 
 
+@job
 def forest_vote(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's counted votes combined into a weighted fraud score and decision."""
     return vt.forest_vote(_log(spark, folder))
 
 
+@job
 def format_vote_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged vote rendered as a six-field output line."""
     return vt.format_vote_lines(_log(spark, folder))
 
 
+@job
 def publish_vote_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Counted votes as unkeyed messages for the output topic."""
     return vt.vote_frames(vt.dedupe_votes(_log(spark, folder)), OUTPUT_TOPIC)
 
 
+@job
 def write_vote_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Counted votes written as six-column CSV files, one folder per batch; read back."""
     from sylva.sources.sinks import read_vote_csv, write_votes_csv
@@ -47,30 +53,36 @@ def write_vote_csv(spark: SparkSession, folder: str, out: str | None = None) ->
     return read_vote_csv(spark, target)
 
 
+@job
 def fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """A JSON alert for every record whose weighted score reaches 0.5."""
     return vt.alerts(vt.forest_vote(_log(spark, folder)))
 
 
+@job
 def _decisions(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.decisions_from_log(_log(spark, folder), F.max("emitted_at").alias("emitted_at"))
 
 
+@job
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts of the decisions on labelled test records."""
     return metrics.confusion_matrix(_decisions(spark, folder))
 
 
+@job
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy, sensitivity, specificity, precision and F1 of the decisions."""
     return metrics.classification_metrics(_decisions(spark, folder))
 
 
+@job
 def tree_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Per-tree confusion counts, accuracy and mean weight of counted votes."""
     return metrics.tree_confusion(vt.dedupe_votes(_log(spark, folder)))
 
 
+@job
 def daily_fraud_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts, precision, recall and F1 per UTC day of a decision's last vote."""
     d = _decisions(spark, folder)
@@ -78,21 +90,25 @@ def daily_fraud_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.daily_metrics(d)
 
 
+@job
 def threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F1 at every distinct score threshold."""
     return metrics.threshold_curve(_decisions(spark, folder))
 
 
+@job
 def best_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The score threshold with the best F1."""
     return metrics.best_threshold(metrics.threshold_curve(_decisions(spark, folder)))
 
 
+@job
 def pr_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Average precision of the scores on labelled test records."""
     return metrics.average_precision(_decisions(spark, folder))
 
 
+@job
 def batch_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch decisions, as a database sink keyed by batch stores them."""
     return vt.decisions_by_batch(_log(spark, folder))

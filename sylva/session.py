@@ -1,26 +1,52 @@
 """Where jobs keep their own files: under the session's checkpoint folder.
 
 On a cluster ``spark.checkpoint.dir`` names a shared folder that every
-executor and the driver can reach.  Jobs that must write (model versions,
-stream checkpoints, sink folders) take a folder argument; the helpers here
-derive a fresh one from that setting when a caller has none.
+executor and the driver can reach; jobs cut lineage with ``checkpoint()``
+there and derive folders for model versions, stream checkpoints and sinks
+from it.  Only a local-mode session without the setting gets a fresh folder
+of its own; a cluster session without it is an error.
 """
 
 from __future__ import annotations
 
+import functools
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, configured on the context."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running sylva jobs")
+    return sc.getCheckpointDir()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if none is configured."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) before running this job")
-    return root.rstrip("/")
+    return ensure_checkpoint_dir(spark).rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job(fn):
+    """Mark a ``(spark, folder, ...)`` job: make sure it has a checkpoint folder."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        ensure_checkpoint_dir(spark)
+        return fn(spark, *args, **kwargs)
+
+    return run
