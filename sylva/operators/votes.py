@@ -49,15 +49,6 @@ def dedupe_votes(votes: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def weighted_score(weight: Column, vote: Column) -> tuple[Column, Column]:
-    """Aggregates for ``score``: Σw·v / Σw, or the plain mean when Σw is 0."""
-    return F.sum(weight * vote).alias("_wv"), F.sum(weight).alias("_w")
-
-
-def _finish_score(mean_vote: Column) -> Column:
-    return F.when(F.col("_w") > 0, F.col("_wv") / F.col("_w")).otherwise(mean_vote)
-
-
 def combine_votes(
     counted: DataFrame,
     keys: tuple[str, ...] = ("record_id",),
@@ -65,22 +56,31 @@ def combine_votes(
     vote: str = "prediction",
     *extra_aggs: Column,
 ) -> DataFrame:
-    """Decisions: per key, purpose and label of the lowest tree's vote, n_votes, score, prediction."""
-    first = F.min(F.struct(F.col("tree_id"), F.col("purpose"), F.col("label"))).alias("_first")
-    agg = counted.groupBy(*keys).agg(
-        first,
-        F.count(F.lit(1)).cast("int").alias("n_votes"),
-        *weighted_score(F.col("weight"), F.col(vote)),
-        F.avg(F.col(vote)).alias("_mean"),
-        *extra_aggs,
-    )
-    score = _finish_score(F.col("_mean"))
+    """Decisions: per key, purpose and label of the lowest tree's vote,
+    ``n_votes``, ``score`` and ``prediction = score >= threshold``.
+
+    ``score = Σ weight·vote / Σ weight`` (the plain mean when the weights sum
+    to 0), summed in tree order so equal vote patterns give bit-identical
+    scores whatever the partitioning.  A key holds one vote per tree, so the
+    per-key list is bounded by the forest size.
+    """
+    votes = F.array_sort(
+        F.collect_list(F.struct(F.col("tree_id"), F.col("weight").alias("w"), F.col(vote).alias("v"),
+                                F.col("purpose"), F.col("label")))
+    ).alias("_votes")
+    agg = counted.groupBy(*keys).agg(votes, *extra_aggs)
+    zero = F.lit(0.0)
+    wv = F.aggregate("_votes", zero, lambda acc, x: acc + x["w"] * x["v"])
+    w = F.aggregate("_votes", zero, lambda acc, x: acc + x["w"])
+    mean = F.aggregate("_votes", zero, lambda acc, x: acc + x["v"]) / F.size("_votes")
+    score = F.when(w > 0, wv / w).otherwise(mean)
     return (
         agg.withColumn("score", score)
         .withColumn("prediction", (F.col("score") >= F.lit(threshold)).cast("int"))
-        .withColumn("purpose", F.col("_first.purpose"))
-        .withColumn("label", F.col("_first.label"))
-        .drop("_first", "_wv", "_w", "_mean")
+        .withColumn("n_votes", F.size("_votes").cast("int"))
+        .withColumn("purpose", F.col("_votes")[0]["purpose"])
+        .withColumn("label", F.col("_votes")[0]["label"])
+        .drop("_votes")
     )
 
 

@@ -10,6 +10,7 @@ from sylva.operators import metrics
 from sylva.operators import model as mdl
 from sylva.operators import records as rec
 from sylva.operators.votes import combine_votes
+from sylva.plans.transactions import NEWEST_TREES_CTE, VALID_TX_CTE
 from sylva.session import fresh_folder, job
 from sylva.sources.model_store import ModelStore
 from sylva.sources.tables import read_table
@@ -112,3 +113,81 @@ def tree_weights(spark: SparkSession, folder: str) -> DataFrame:
     votes = mdl.tree_votes(train, forest)
     scored = votes.select("tree_id", "day", (F.col("vote") == F.col("label")).alias("correct"))
     return metrics.prequential_accuracy(scored)
+
+
+# Reference SQL (DuckDB) used by the tests: a recursive walk of every
+# (record, tree) pair down the newest version's nodes.
+
+ROUTED_CTE = VALID_TX_CTE + ", " + NEWEST_TREES_CTE + """,
+newest_nodes AS (
+  SELECT * FROM forest_nodes WHERE version = (SELECT max(version) FROM forest_trees)
+), walk AS (
+  WITH RECURSIVE w(record_id, tree_id, node_id) AS (
+    SELECT v.record_id, t.tree_id, 1::BIGINT FROM valid v, newest_trees t
+    UNION ALL
+    SELECT w.record_id, w.tree_id,
+           CASE WHEN v.features[n.feature_id + 1] >= n.threshold THEN 2 * w.node_id ELSE 2 * w.node_id + 1 END
+    FROM w
+    JOIN newest_nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND n.feature_id IS NOT NULL
+    JOIN valid v ON v.record_id = w.record_id
+    WHERE EXISTS (
+      SELECT 1 FROM newest_nodes c WHERE c.tree_id = w.tree_id AND c.node_id =
+        CASE WHEN v.features[n.feature_id + 1] >= n.threshold THEN 2 * w.node_id ELSE 2 * w.node_id + 1 END)
+  )
+  SELECT record_id, tree_id, max(node_id) AS node_id FROM w GROUP BY ALL
+), routed AS (
+  SELECT w.record_id, w.tree_id, w.node_id, n.depth, coalesce(n.prediction, 0) AS vote, t.weight,
+         v.purpose, v.label, v.event_time
+  FROM walk w JOIN valid v USING (record_id) JOIN newest_trees t USING (tree_id)
+  LEFT JOIN newest_nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+)"""
+
+LEAF_OF_EACH_TREE_SQL = "WITH " + ROUTED_CTE + """
+SELECT record_id, tree_id, node_id, depth FROM routed"""
+
+VOTES_PER_TREE_SQL = "WITH " + ROUTED_CTE + """
+SELECT record_id, vote AS prediction, CASE WHEN purpose = -5 THEN label ELSE -1 END AS label,
+       purpose, tree_id, weight
+FROM routed WHERE purpose IN (-5, -10)"""
+
+WEIGHTED_DECISIONS_SQL = "WITH " + ROUTED_CTE + """, d AS (
+SELECT record_id, purpose, CASE WHEN purpose = -5 THEN any_value(label) ELSE -1 END AS label,
+       CASE WHEN list_reduce(list(weight ORDER BY tree_id), lambda a, b: a + b) > 0
+            THEN list_reduce(list(weight * vote ORDER BY tree_id), lambda a, b: a + b)
+                 / list_reduce(list(weight ORDER BY tree_id), lambda a, b: a + b)
+            ELSE avg(vote) END AS score,
+       count(*) AS n_votes
+FROM routed WHERE purpose IN (-5, -10) GROUP BY record_id, purpose
+)
+SELECT *, CASE WHEN score >= 0.5 THEN 1 ELSE 0 END AS prediction FROM d"""
+
+LEAF_CLASS_COUNTS_SQL = "WITH " + ROUTED_CTE + """
+SELECT tree_id, node_id, count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1,
+       CASE WHEN count(*) FILTER (WHERE label = 0) > count(*) FILTER (WHERE label = 1) THEN 0 ELSE 1 END
+         AS prediction
+FROM routed WHERE purpose = 5 GROUP BY tree_id, node_id"""
+
+DAILY_PREQUENTIAL_SQL = "WITH " + ROUTED_CTE + """,
+daily AS (
+  SELECT tree_id, CAST(event_time AS DATE) AS day, count(*) AS n, count(*) FILTER (WHERE vote = label) AS k
+  FROM routed WHERE purpose = 5 GROUP BY ALL
+)
+SELECT tree_id, day,
+       sum(n) OVER w AS n_scored, sum(k) OVER w AS n_correct, (sum(k) OVER w) / (sum(n) OVER w) AS weight
+FROM daily WINDOW w AS (PARTITION BY tree_id ORDER BY day ROWS UNBOUNDED PRECEDING)"""
+
+FOREST_SUMMARY_SQL = """
+SELECT t.version, t.tree_id, t.feature_ids, t.weight,
+       count(n.node_id) AS n_nodes, count(n.node_id) FILTER (WHERE n.feature_id IS NULL) AS n_leaves,
+       CAST(coalesce(max(n.depth) + 1, 0) AS INTEGER) AS height,
+       coalesce(max(CASE WHEN n.node_id = 1 THEN n.n0 + n.n1 END), 0) AS n_train
+FROM forest_trees t LEFT JOIN forest_nodes n ON n.version = t.version AND n.tree_id = t.tree_id
+GROUP BY t.version, t.tree_id, t.feature_ids, t.weight"""
+
+RESET_TREE_NODES_SQL = """
+WITH v AS (SELECT max(version) AS v FROM forest_trees)
+SELECT (SELECT v FROM v) + 1 AS version, tree_id, node_id, depth, feature_id, threshold, gain, n0, n1, prediction
+FROM forest_nodes WHERE version = (SELECT v FROM v) AND tree_id <> 2
+UNION ALL
+SELECT (SELECT v FROM v) + 1, tree_id, 1, 0, NULL, NULL, NULL, 0, 0, 0
+FROM forest_trees WHERE version = (SELECT v FROM v) AND tree_id = 2"""

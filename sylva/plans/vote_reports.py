@@ -112,3 +112,122 @@ def pr_auc(spark: SparkSession, folder: str) -> DataFrame:
 def batch_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch decisions, as a database sink keyed by batch stores them."""
     return vt.decisions_by_batch(_log(spark, folder))
+
+
+# Reference SQL (DuckDB) used by the tests.
+COUNTED_VOTES_CTE = """
+counted AS (
+  SELECT * FROM vote_log
+  QUALIFY row_number() OVER (
+    PARTITION BY record_id, tree_id
+    ORDER BY batch_id DESC, weight DESC, prediction DESC, label DESC, purpose DESC, emitted_at DESC) = 1
+), decisions AS (
+  SELECT record_id,
+         arg_min(purpose, tree_id) AS purpose, arg_min(label, tree_id) AS label,
+         count(*) AS n_votes,
+         CASE WHEN list_reduce(list(weight ORDER BY tree_id), lambda a, b: a + b) > 0
+              THEN list_reduce(list(weight * prediction ORDER BY tree_id), lambda a, b: a + b)
+                   / list_reduce(list(weight ORDER BY tree_id), lambda a, b: a + b)
+              ELSE avg(prediction) END AS score,
+         max(emitted_at) AS emitted_at
+  FROM counted GROUP BY record_id
+), tests AS (
+  SELECT *, CASE WHEN score >= 0.5 THEN 1 ELSE 0 END AS prediction FROM decisions WHERE label IN (0, 1)
+)"""
+
+COUNTED_VOTES_SQL = "WITH " + COUNTED_VOTES_CTE + """
+SELECT record_id, tree_id, prediction, label, purpose, weight, batch_id FROM counted"""
+
+WEIGHTED_VOTE_SQL = "WITH " + COUNTED_VOTES_CTE + """
+SELECT record_id, purpose, label, score, CASE WHEN score >= 0.5 THEN 1 ELSE 0 END AS prediction, n_votes
+FROM decisions"""
+
+VOTE_CSV_ROWS_SQL = "WITH " + COUNTED_VOTES_CTE + """
+SELECT record_id, prediction, label, purpose, tree_id, weight FROM counted"""
+
+CONFUSION_SQL = "WITH " + COUNTED_VOTES_CTE + """
+SELECT count(*) FILTER (WHERE prediction = 1 AND label = 1) AS tp,
+       count(*) FILTER (WHERE prediction = 1 AND label = 0) AS fp,
+       count(*) FILTER (WHERE prediction = 0 AND label = 1) AS fn,
+       count(*) FILTER (WHERE prediction = 0 AND label = 0) AS tn
+FROM tests"""
+
+RATIOS_SQL = "WITH " + COUNTED_VOTES_CTE + """, c AS (
+  SELECT count(*) FILTER (WHERE prediction = 1 AND label = 1)::DOUBLE AS tp,
+         count(*) FILTER (WHERE prediction = 1 AND label = 0)::DOUBLE AS fp,
+         count(*) FILTER (WHERE prediction = 0 AND label = 1)::DOUBLE AS fn,
+         count(*) FILTER (WHERE prediction = 0 AND label = 0)::DOUBLE AS tn
+  FROM tests
+), r AS (
+  SELECT (tp + tn) / nullif(tp + fp + fn + tn, 0) AS accuracy, tp / nullif(tp + fn, 0) AS sensitivity,
+         tn / nullif(tn + fp, 0) AS specificity, tp / nullif(tp + fp, 0) AS precision
+  FROM c
+)
+SELECT *, 2 * precision * sensitivity / nullif(precision + sensitivity, 0) AS f1 FROM r"""
+
+PER_TREE_CONFUSION_SQL = "WITH " + COUNTED_VOTES_CTE + """
+SELECT tree_id,
+       count(*) FILTER (WHERE prediction = 1 AND label = 1) AS tp,
+       count(*) FILTER (WHERE prediction = 1 AND label = 0) AS fp,
+       count(*) FILTER (WHERE prediction = 0 AND label = 1) AS fn,
+       count(*) FILTER (WHERE prediction = 0 AND label = 0) AS tn,
+       count(*) AS n_votes,
+       count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy,
+       avg(weight) AS mean_weight
+FROM counted WHERE label IN (0, 1) GROUP BY tree_id"""
+
+DAILY_QUALITY_SQL = "WITH " + COUNTED_VOTES_CTE + """, c AS (
+  SELECT CAST(emitted_at AS DATE) AS day,
+         count(*) FILTER (WHERE prediction = 1 AND label = 1) AS tp,
+         count(*) FILTER (WHERE prediction = 1 AND label = 0) AS fp,
+         count(*) FILTER (WHERE prediction = 0 AND label = 1) AS fn,
+         count(*) FILTER (WHERE prediction = 0 AND label = 0) AS tn
+  FROM tests GROUP BY ALL
+), r AS (
+  SELECT *, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall FROM c
+)
+SELECT *, 2 * precision * recall / nullif(precision + recall, 0) AS f1 FROM r"""
+
+CURVE_CTE = """, curve AS (
+  SELECT s.score AS threshold,
+         count(*) FILTER (WHERE t.score >= s.score AND t.label = 1) AS tp,
+         count(*) FILTER (WHERE t.score >= s.score AND t.label = 0) AS fp,
+         count(*) FILTER (WHERE t.score < s.score AND t.label = 1) AS fn
+  FROM (SELECT DISTINCT score FROM tests) s, tests t GROUP BY s.score
+), pr AS (
+  SELECT *, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall FROM curve
+), f AS (
+  SELECT *, 2 * precision * recall / nullif(precision + recall, 0) AS f1 FROM pr
+)"""
+
+PRECISION_RECALL_CURVE_SQL = "WITH " + COUNTED_VOTES_CTE + CURVE_CTE + """
+SELECT threshold, tp, fp, fn, precision, recall, f1 FROM f"""
+
+BEST_F1_THRESHOLD_SQL = "WITH " + COUNTED_VOTES_CTE + CURVE_CTE + """
+SELECT threshold, precision, recall, f1 FROM f WHERE f1 IS NOT NULL
+ORDER BY f1 DESC, threshold DESC LIMIT 1"""
+
+AVERAGE_PRECISION_SQL = "WITH " + COUNTED_VOTES_CTE + CURVE_CTE + """,
+steps AS (
+  SELECT recall - coalesce(lag(recall) OVER (ORDER BY threshold DESC), 0) AS d_recall, precision FROM pr
+)
+SELECT (SELECT sum(d_recall * precision) FROM steps WHERE (SELECT count(*) FILTER (WHERE label = 1) FROM tests) > 0)
+         AS area,
+       (SELECT count(*) FROM tests) AS n_test,
+       (SELECT count(*) FILTER (WHERE label = 1) FROM tests) AS n_fraud"""
+
+BATCH_DECISIONS_SQL = """
+WITH counted AS (
+  SELECT * FROM vote_log
+  QUALIFY row_number() OVER (
+    PARTITION BY batch_id, record_id, tree_id ORDER BY weight DESC, prediction DESC, label DESC, purpose DESC) = 1
+), d AS (
+  SELECT batch_id, record_id, arg_min(label, tree_id) AS label, arg_min(purpose, tree_id) AS purpose,
+         count(*) AS n_votes,
+         CASE WHEN list_reduce(list(weight ORDER BY tree_id), lambda a, b: a + b) > 0
+              THEN list_reduce(list(weight * prediction ORDER BY tree_id), lambda a, b: a + b)
+                   / list_reduce(list(weight ORDER BY tree_id), lambda a, b: a + b)
+              ELSE avg(prediction) END AS score
+  FROM counted GROUP BY batch_id, record_id
+)
+SELECT *, CASE WHEN score >= 0.5 THEN 1 ELSE 0 END AS prediction FROM d"""
