@@ -96,7 +96,8 @@ def learn_batch(
     Each training record is first scored by the current trees (a tree counts
     it only once it has seen training data), then inserted into every tree
     with its Poisson weight; leaves whose buffers justify it split, and their
-    buffers are dropped.
+    buffers are dropped.  Intermediates are checkpointed, which keeps every
+    plan short and the step restartable.
     """
     v1 = forest.version + 1
     routed = routed_training(train, forest, params).checkpoint(eager=True)
@@ -106,14 +107,12 @@ def learn_batch(
     trees_next = _scored_trees(forest.trees, routed.select("tree_id", "vote", "label"), trained, v1)
     nodes_counted = _with_counts(forest.nodes, path_counts(routed), add=True).checkpoint(eager=True)
     fresh = sp.leaf_statistics(weighted_samples(routed), "w")
-    merged = sp.merge_statistics(stats, fresh) if stats is not None else fresh
-    merged = merged.checkpoint(eager=True)
+    merged = (sp.merge_statistics(stats, fresh) if stats is not None else fresh).checkpoint(eager=True)
     decided = sp.search_splits(merged, params.n_min, params.delta, params.tau).checkpoint(eager=True)
     counted = mdl.Forest(forest.version, forest.trees, nodes_counted, forest.tree_rows, forest.n_nodes, forest.max_depth)
     nodes_next, split_leaves = grow(counted, decided, params.max_depth)
-    split_leaves = split_leaves.checkpoint(eager=True)
-    stats_next = merged.join(F.broadcast(split_leaves) if forest.n_nodes <= mdl.BROADCAST_NODE_LIMIT else split_leaves,
-                             list(LEAF), "left_anti")
+    bounded = forest.n_nodes <= mdl.BROADCAST_NODE_LIMIT
+    stats_next = merged.join(F.broadcast(split_leaves) if bounded else split_leaves, list(LEAF), "left_anti")
     return trees_next, nodes_next, stats_next
 
 

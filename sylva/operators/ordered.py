@@ -15,6 +15,10 @@ a threshold curve is one group).  Instead:
    ``groups + partitions`` rows, with a window over slice id.
 
 Input rows must be unique in ``(group, value)``: aggregate first.
+
+Inputs of at most :data:`WINDOW_ROW_LIMIT` rows in total take a plain
+window instead: no group can then exceed that bound, and the sampling,
+checkpoint and join of the sliced path cost more than they save.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ from pyspark.sql import types as T
 
 SLICE = "_slice"
 
+#: Largest input (rows, after aggregation) summed with a plain window.
+WINDOW_ROW_LIMIT = 2_000_000
+
 
 def _slice_cumsum(keys: Sequence[str], sums: Sequence[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -70,8 +77,16 @@ def running_totals(
     """Add ``cum_<s>`` (inclusive running sum in ``order`` within ``keys``) and
     ``tot_<s>`` (the group total) for each column ``s`` of ``sums``."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_col = F.col(order).desc() if descending else F.col(order).asc()
+    if df.count() <= WINDOW_ROW_LIMIT:
+        w_run = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        w_all = Window.partitionBy(*keys)
+        return df.select(
+            *df.columns,
+            *[F.sum(s).over(w_run).cast(df.schema[s].dataType).alias("cum_" + s) for s in sums],
+            *[F.sum(s).over(w_all).cast(df.schema[s].dataType).alias("tot_" + s) for s in sums],
+        )
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(k) for k in keys] + [order_col]
     ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
     out_schema = T.StructType(
