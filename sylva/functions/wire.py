@@ -42,43 +42,55 @@ def parse_decimal(text: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
-def parse_line(value: Column, n_features: int = 8) -> Column:
-    """Parse one wire-format line into a struct.
+def with_parsed_line(df: DataFrame, value: str, n_features: int = 8, name: str = "parsed") -> DataFrame:
+    """Add a struct column ``name`` parsing the wire-format line in ``value``.
 
     Fields: ``reason`` (NULL when accepted, else the first of
     :data:`REJECT_REASONS` that applies), ``record_id``, ``purpose``,
     ``label`` (NULL for predict lines) and ``features`` (``n_features``
     doubles).  Field values are only meaningful when ``reason`` is NULL.
+
+    The steps are separate projections so that the split of a long line and
+    each parsed field are computed once per row and reused.
     """
-    trimmed = trim_line(value)
-    fields = F.split(trimmed, ",", -1)
-    n = F.size(fields)
-    purpose_text = F.when(n >= 2, F.element_at(fields, n - 1))
-    purpose_num = parse_integer(purpose_text)
-    purpose = F.when(purpose_num.isin(*PURPOSES), purpose_num.cast("int"))
-    labelled = purpose.isin(TRAIN, TEST)
+    raw = F.col(value)
+    trimmed = df.withColumn("_t", trim_line(raw))
+    split = trimmed.withColumn("_f", F.split(F.col("_t"), ",", -1)).withColumn("_n", F.size("_f"))
+    f, n = F.col("_f"), F.col("_n")
+    fields = (
+        split.withColumn("_p", parse_integer(F.when(n >= 2, F.element_at(f, n - 1))))
+        .withColumn("_x", F.array(*[parse_decimal(F.try_element_at(f, F.lit(i))) for i in range(1, n_features + 1)]))
+        .withColumn("_l", parse_integer(F.try_element_at(f, F.lit(n_features + 1))))
+        .withColumn("_k", parse_integer(F.try_element_at(f, F.lit(-1))))
+    )
+    purpose = F.when(F.col("_p").isin(*PURPOSES), F.col("_p").cast("int"))
+    typed = fields.withColumn("_purpose", purpose)
+    labelled = F.col("_purpose").isin(TRAIN, TEST)
     expected = F.when(labelled, F.lit(n_features + 3)).otherwise(F.lit(n_features + 2))
-    feature_values = F.transform(F.slice(fields, 1, n_features), parse_decimal)
-    features_ok = F.forall(feature_values, lambda x: x.isNotNull())
-    label_num = parse_integer(F.element_at(fields, F.lit(n_features + 1)))
-    label = F.when(labelled, label_num.cast("int"))
-    label_ok = ~labelled | label_num.isin(0, 1)
-    key = parse_integer(F.element_at(fields, -1))
+    features_ok = F.lit(True)
+    for i in range(n_features):
+        features_ok = features_ok & F.col("_x")[i].isNotNull()
+    label_ok = ~labelled | F.col("_l").isin(0, 1)
     reason = (
-        F.when(value.isNull() | (F.length(trimmed) == 0), F.lit("empty"))
-        .when(purpose.isNull(), F.lit("purpose"))
+        F.when(raw.isNull() | (F.length("_t") == 0), F.lit("empty"))
+        .when(F.col("_purpose").isNull(), F.lit("purpose"))
         .when(n != expected, F.lit("field_count"))
         .when(~features_ok, F.lit("feature"))
         .when(~label_ok, F.lit("label"))
-        .when(key.isNull(), F.lit("key"))
+        .when(F.col("_k").isNull(), F.lit("key"))
     )
-    return F.struct(
+    parsed = F.struct(
         reason.alias("reason"),
-        key.alias("record_id"),
-        purpose.alias("purpose"),
-        label.alias("label"),
-        feature_values.alias("features"),
+        F.col("_k").alias("record_id"),
+        F.col("_purpose").alias("purpose"),
+        F.when(labelled, F.col("_l").cast("int")).alias("label"),
+        F.col("_x").alias("features"),
     )
+    # The struct comes out of a one-row generator: a filter on its fields then
+    # stays above it instead of being pushed down and re-deriving every step.
+    scratch = ["_t", "_f", "_n", "_p", "_x", "_l", "_k", "_purpose"]
+    kept = [c for c in df.columns if c != name]
+    return typed.select(*kept, *scratch, F.explode(F.array(parsed)).alias(name)).drop(*scratch)
 
 
 def with_double_text(df: DataFrame, source: str, target: str) -> DataFrame:

@@ -16,14 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.time import epoch_micros, utc_day
-from sylva.functions.wire import PREDICT, PURPOSES, TEST, TRAIN, parse_line
+from sylva.functions.wire import PREDICT, PURPOSES, TEST, TRAIN, with_parsed_line
 
 RECORD_COLUMNS = ("record_id", "purpose", "label", "features")
 
 
 def parse_lines(lines: DataFrame, value: str = "value", n_features: int = 8) -> DataFrame:
     """Add a ``parsed`` struct (reason, record_id, purpose, label, features)."""
-    return lines.withColumn("parsed", parse_line(F.col(value), n_features))
+    return with_parsed_line(lines, value, n_features)
 
 
 def accepted(parsed: DataFrame, *keep: str) -> DataFrame:
