@@ -71,6 +71,16 @@ def unsigned_zero(features: Column) -> Column:
     return F.transform(features, lambda x: x + F.lit(0.0))
 
 
+def usable_rows(tx: DataFrame, n_features: int = 8) -> DataFrame:
+    """Rows that pass the row-level checks (purpose, features, label), before
+    re-sends of a key are settled."""
+    return tx.filter(
+        F.col("purpose").isin(*PURPOSES)
+        & finite_features(F.col("features"), n_features)
+        & ((F.col("purpose") == PREDICT) | F.col("label").isin(0, 1))
+    )
+
+
 def valid_transactions(tx: DataFrame, n_features: int = 8) -> DataFrame:
     """Clean ``tx_records``: one row per usable ``record_id``.
 
@@ -84,11 +94,7 @@ def valid_transactions(tx: DataFrame, n_features: int = 8) -> DataFrame:
     smallest row content at the latest time are compared, so a key with any
     number of copies is settled map-side without collecting its rows.
     """
-    usable = tx.filter(
-        F.col("purpose").isin(*PURPOSES)
-        & finite_features(F.col("features"), n_features)
-        & ((F.col("purpose") == PREDICT) | F.col("label").isin(0, 1))
-    )
+    usable = usable_rows(tx, n_features)
     content = F.struct(
         F.col("purpose"),
         F.coalesce(F.col("label"), F.lit(-1)).alias("label_key"),

@@ -65,6 +65,7 @@ def feature_bin_edges(train: DataFrame, n_bins: int = N_BINS, accuracy: int = 10
     """``(feature_id, k, edge)`` for ``k = 1 .. n_bins - 1``: approximate ``k / n_bins``
     quantiles from a mergeable sketch (rank error at most ``N / accuracy``)."""
     probs = [k / n_bins for k in range(1, n_bins)]
+    accuracy = max(accuracy, 10 * n_bins)
     per_feature = _long_features(train).groupBy("feature_id").agg(
         F.percentile_approx("x", probs, accuracy).alias("edges")
     )

@@ -1,0 +1,265 @@
+"""One forest per key (e.g. merchant), learned record by record in event order.
+
+``groupBy(key).applyInPandasWithState`` keeps each key's forest in the
+checkpointed state store.  Within a key, a micro-batch's records are sorted
+by event time and processed one at a time: test and predict records get one
+vote per tree from the current forest; a training record is first scored
+(test-then-train accuracy) and then inserted into every tree with its
+Poisson weight.  A leaf attempts a split each time ``n_min`` weight has
+arrived since its last attempt, using the Hoeffding test.
+
+State is bounded: feature values are binned against fixed edges fitted once
+on the training data, so a leaf holds ``m x bins x 2`` counts, and trees stop
+at ``max_depth``.  Keys are spread over tasks by Spark's hash partitioning;
+one key's records are necessarily sequential, so a micro-batch bounds how
+much of a hot key one task handles at a time.
+"""
+
+from __future__ import annotations
+
+import bisect
+import hashlib
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from sylva.functions.hashing import poisson_cuts
+
+
+@dataclass
+class KeyedParams:
+    n_trees: int = 5
+    n_features: int = 8
+    m: int = 5
+    n_min: int = 5
+    delta: float = 0.9
+    tau: float = 0.15
+    lam: float = 6.0
+    max_depth: int = 8
+    seed: int = 42
+
+
+VOTE_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.LongType()),
+        T.StructField("record_id", T.LongType()),
+        T.StructField("event_time", T.TimestampNTZType()),
+        T.StructField("tree_id", T.IntegerType()),
+        T.StructField("prediction", T.IntegerType()),
+        T.StructField("label", T.IntegerType()),
+        T.StructField("purpose", T.IntegerType()),
+        T.StructField("weight", T.DoubleType()),
+    ]
+)
+
+#: Per key: tree counters and one entry per node, as flat typed arrays.
+#: ``hist`` holds each leaf's ``m * bins * 2`` class counts at ``hist_at``
+#: (-1 for split nodes).
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("scored", T.ArrayType(T.LongType())),
+        T.StructField("correct", T.ArrayType(T.LongType())),
+        T.StructField("tree", T.ArrayType(T.IntegerType())),
+        T.StructField("node", T.ArrayType(T.LongType())),
+        T.StructField("depth", T.ArrayType(T.IntegerType())),
+        T.StructField("feature", T.ArrayType(T.IntegerType())),
+        T.StructField("split_bin", T.ArrayType(T.IntegerType())),
+        T.StructField("n0", T.ArrayType(T.LongType())),
+        T.StructField("n1", T.ArrayType(T.LongType())),
+        T.StructField("pred", T.ArrayType(T.IntegerType())),
+        T.StructField("since", T.ArrayType(T.LongType())),
+        T.StructField("hist_at", T.ArrayType(T.IntegerType())),
+        T.StructField("hist", T.ArrayType(T.LongType())),
+    ]
+)
+
+
+def keyed_learner(params: KeyedParams, edges: list[list[float]]):
+    """The state function, built as a closure so it ships to workers by value."""
+    columns = VOTE_SCHEMA.fieldNames()
+    # Plain values only: the closure must not need this package on the workers.
+    n_trees, n_features, m, n_min = params.n_trees, params.n_features, params.m, params.n_min
+    tau, lam, max_depth, seed = params.tau, params.lam, params.max_depth, params.seed
+    log_inv_delta = math.log(1.0 / params.delta)
+
+    def _h52(text: str) -> int:
+        return int(hashlib.md5(text.encode("utf-8")).hexdigest()[:13], 16)
+
+    def _entropy(a: float, b: float) -> float:
+        n = a + b
+        if n <= 0:
+            return 0.0
+        out = 0.0
+        for k in (a, b):
+            if k > 0:
+                p = k / n
+                out -= p * math.log2(p)
+        return out
+
+    n_bins = len(edges[0]) + 1
+    cuts = poisson_cuts(lam)
+    subsets = []
+    for t in range(n_trees):
+        ranked = sorted(range(n_features), key=lambda f: (_h52(f"{seed}:feat:{t}:{f}"), f))
+        subsets.append(sorted(ranked[: m]))
+    width = m * n_bins * 2
+
+    def new_leaf(tree, node, depth, pred):
+        return {"tree": tree, "node": node, "depth": depth, "feature": -1, "split_bin": -1, "n0": 0, "n1": 0,
+                "pred": pred, "since": 0, "hist": [0] * width}
+
+    def load(state: GroupState):
+        if not state.exists:
+            nodes = {(t, 1): new_leaf(t, 1, 0, 0) for t in range(n_trees)}
+            return [0] * n_trees, [0] * n_trees, nodes
+        s = state.get
+        scored, correct = list(s[0]), list(s[1])
+        nodes = {}
+        hist = s[12]
+        for i in range(len(s[2])):
+            at = s[11][i]
+            nodes[(s[2][i], s[3][i])] = {
+                "tree": s[2][i], "node": s[3][i], "depth": s[4][i], "feature": s[5][i], "split_bin": s[6][i],
+                "n0": s[7][i], "n1": s[8][i], "pred": s[9][i], "since": s[10][i],
+                "hist": list(hist[at:at + width]) if at >= 0 else None,
+            }
+        return scored, correct, nodes
+
+    def save(state: GroupState, scored, correct, nodes) -> None:
+        cols = [[] for _ in range(11)]
+        hist: list[int] = []
+        for (t, n) in sorted(nodes):
+            d = nodes[(t, n)]
+            for i, k in enumerate(("tree", "node", "depth", "feature", "split_bin", "n0", "n1", "pred", "since")):
+                cols[i].append(d[k])
+            if d["hist"] is None:
+                cols[9].append(-1)
+            else:
+                cols[9].append(len(hist))
+                hist.extend(d["hist"])
+        state.update((scored, correct, *cols[:9], cols[9], hist))
+
+    def leaf_of(nodes, t, bins):
+        node = 1
+        while True:
+            d = nodes[(t, node)]
+            if d["feature"] < 0:
+                return d
+            child = 2 * node if bins[d["feature"]] >= d["split_bin"] else 2 * node + 1
+            if (t, child) not in nodes:
+                return d
+            node = child
+
+    def try_split(nodes, d) -> None:
+        n = d["n0"] + d["n1"]
+        if d["depth"] >= max_depth or d["n0"] == 0 or d["n1"] == 0 or n < n_min:
+            return
+        h = d["hist"]
+        best = []
+        for j, f in enumerate(subsets[d["tree"]]):
+            c0 = [h[(j * n_bins + b) * 2] for b in range(n_bins)]
+            c1 = [h[(j * n_bins + b) * 2 + 1] for b in range(n_bins)]
+            total0, total1 = sum(c0), sum(c1)
+            total = total0 + total1
+            if total == 0:
+                continue
+            cum, acc = [], 0
+            for b in range(n_bins):
+                acc += c0[b] + c1[b]
+                cum.append(acc)
+            top = None
+            for q in (1, 2, 3):
+                rank = min(max(math.ceil((total + 1) * q / 4.0), 1), total)
+                b = bisect.bisect_left(cum, rank)
+                left0, left1 = sum(c0[b:]), sum(c1[b:])
+                right0, right1 = total0 - left0, total1 - left1
+                gain = _entropy(total0, total1) - ((left0 + left1) / total) * _entropy(left0, left1) - (
+                    (right0 + right1) / total) * _entropy(right0, right1)
+                cand = (round(gain, 12), -q, b, gain, left0, left1, right0, right1)
+                if top is None or cand > top:
+                    top = cand
+            best.append((top[0], -f, f, top))
+        if not best:
+            return
+        best.sort(reverse=True)
+        g1 = best[0][3][3]
+        g2 = best[1][3][3] if len(best) > 1 else 0.0
+        eps = math.sqrt(log_inv_delta / (2.0 * n))
+        if not (g1 > 0 and (g1 - g2 > eps or eps < tau)):
+            return
+        _, _, f, (_, _, b, _, l0, l1, r0, r1) = best[0]
+        t, node = d["tree"], d["node"]
+        d["feature"], d["split_bin"], d["hist"] = f, b, None
+        nodes[(t, 2 * node)] = new_leaf(t, 2 * node, d["depth"] + 1, 0 if l0 > l1 else 1)
+        nodes[(t, 2 * node + 1)] = new_leaf(t, 2 * node + 1, d["depth"] + 1, 0 if r0 > r1 else 1)
+
+    def learn(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (k,) = key
+        batch = pd.concat(list(chunks), ignore_index=True).sort_values(["event_time", "record_id"], kind="stable")
+        scored, correct, nodes = load(state)
+        out = []
+        for rid, ts, purpose, label, feats in zip(
+            batch["record_id"], batch["event_time"], batch["purpose"], batch["label"], batch["features"]
+        ):
+            bins = [bisect.bisect_right(edges[f], feats[f]) for f in range(n_features)]
+            if purpose != 5:
+                out_label = int(label) if purpose == -5 else -1
+                for t in range(n_trees):
+                    w = correct[t] / scored[t] if scored[t] > 0 else 1.0
+                    out.append((k, int(rid), ts, t, int(leaf_of(nodes, t, bins)["pred"]), out_label, int(purpose), w))
+                continue
+            y = int(label)
+            for t in range(n_trees):
+                root = nodes[(t, 1)]
+                leaf = leaf_of(nodes, t, bins)
+                if root["n0"] + root["n1"] > 0:
+                    scored[t] += 1
+                    correct[t] += int(leaf["pred"] == y)
+                w = bisect.bisect_right(cuts, _h52(f"{seed}:bag:{t}:{int(rid)}"))
+                if w == 0:
+                    continue
+                node = 1
+                while True:
+                    d = nodes[(t, node)]
+                    d["n1" if y else "n0"] += w
+                    if d is leaf:
+                        break
+                    node = 2 * node if bins[d["feature"]] >= d["split_bin"] else 2 * node + 1
+                leaf["pred"] = 0 if leaf["n0"] > leaf["n1"] else 1
+                for j, f in enumerate(subsets[t]):
+                    leaf["hist"][(j * n_bins + bins[f]) * 2 + y] += w
+                leaf["since"] += w
+                if leaf["since"] >= n_min:
+                    leaf["since"] = 0
+                    try_split(nodes, leaf)
+        save(state, scored, correct, nodes)
+        yield pd.DataFrame(out, columns=columns)
+
+    return learn
+
+
+def keyed_votes(records: DataFrame, key: str, edges: list[list[float]], params: KeyedParams | None = None) -> DataFrame:
+    """Votes of per-key forests for a stream of valid records.
+
+    ``records`` has ``record_id, event_time, purpose, label, features`` and the
+    key column; ``edges`` holds each feature's fixed bin edges.
+    """
+    params = params or KeyedParams()
+    rows = records.select(F.col(key).cast("long").alias("_key"), "record_id", "event_time", "purpose", "label", "features")
+    return rows.groupBy("_key").applyInPandasWithState(
+        keyed_learner(params, edges), VOTE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def fitted_edges(bin_edges: DataFrame, n_features: int) -> list[list[float]]:
+    """Edge lists per feature from ``(feature_id, k, edge)`` rows (a few per feature)."""
+    per = {f: [] for f in range(n_features)}
+    for r in bin_edges.orderBy("feature_id", "k").collect():
+        per[int(r["feature_id"])].append(float(r["edge"]))
+    return [per[f] for f in range(n_features)]
