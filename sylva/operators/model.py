@@ -15,7 +15,7 @@ The node table is broadcast only after its row count is checked against
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +44,21 @@ class Forest:
     tree_rows: list
     n_nodes: int
     max_depth: int
+    _side: DataFrame | None = field(default=None, repr=False)
 
     @property
     def tree_ids(self) -> list[int]:
         return [r["tree_id"] for r in self.tree_rows]
 
     def node_side(self) -> DataFrame:
-        """The node table prepared for routing, broadcast when small enough."""
-        side = routing_table(self.nodes)
-        return F.broadcast(side) if self.n_nodes <= BROADCAST_NODE_LIMIT else side
+        """The node table prepared for routing, broadcast when small enough.
+
+        It is built and checkpointed once per model version, so every level of
+        a walk reuses one broadcast of the same small table.
+        """
+        if self._side is None:
+            self._side = routing_table(self.nodes).checkpoint(eager=True)
+        return F.broadcast(self._side) if self.n_nodes <= BROADCAST_NODE_LIMIT else self._side
 
 
 def newest_version(trees: DataFrame) -> int | None:
