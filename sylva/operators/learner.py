@@ -108,7 +108,7 @@ def learn_batch(
     nodes_counted = _with_counts(forest.nodes, path_counts(routed), add=True).checkpoint(eager=True)
     fresh = sp.leaf_statistics(weighted_samples(routed), "w")
     merged = (sp.merge_statistics(stats, fresh) if stats is not None else fresh).checkpoint(eager=True)
-    decided = sp.search_splits(merged, params.n_min, params.delta, params.tau).checkpoint(eager=True)
+    decided = sp.search_splits(merged, params.n_min, params.delta, params.tau, params.rule).checkpoint(eager=True)
     counted = mdl.Forest(forest.version, forest.trees, nodes_counted, forest.tree_rows, forest.n_nodes, forest.max_depth)
     nodes_next, split_leaves = grow(counted, decided, params.max_depth)
     bounded = forest.n_nodes <= mdl.BROADCAST_NODE_LIMIT
@@ -154,7 +154,7 @@ def fit(
     for level in range(params.max_depth):
         active = rows.filter(F.col("depth") == level)
         stats = sp.leaf_statistics(weighted_samples(active), "w")
-        decided = sp.search_splits(stats, params.n_min, params.delta, params.tau).checkpoint(eager=True)
+        decided = sp.search_splits(stats, params.n_min, params.delta, params.tau, params.rule).checkpoint(eager=True)
         if decided.filter(F.col("should_split")).isEmpty():
             break
         current = mdl.Forest(level, trees, nodes, forest.tree_rows, forest.n_nodes, level)

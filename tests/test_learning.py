@@ -114,3 +114,21 @@ def test_fit_learns_the_planted_signal(spark, data_dir):
               F.count_if((F.col("prediction") == 0) & (F.col("label") == 1)).alias("fn")).first()
     f1 = 2 * c["tp"] / (2 * c["tp"] + c["fp"] + c["fn"])
     assert f1 > 0.8
+
+
+def test_score_with_a_saved_mllib_forest(spark, data_dir, scratch):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.functions import array_to_vector
+
+    from sylva.operators.mllib import score_with_mllib
+
+    view = _transactions(spark, data_dir / "sf0.001")
+    train = view.filter("purpose = 5").withColumn("features_vec", array_to_vector("features"))
+    forest = RandomForestClassifier(featuresCol="features_vec", labelCol="label", numTrees=5, seed=42)
+    Pipeline(stages=[forest]).fit(train.withColumn("label", F.col("label").cast("double"))).save(f"{scratch}/rf")
+    scored = score_with_mllib(view.filter("purpose IN (-5, -10)"), f"{scratch}/rf")
+    rows = scored.collect()
+    assert len(rows) == view.filter("purpose IN (-5, -10)").count()
+    assert all(0.0 <= r["score"] <= 1.0 and r["prediction"] in (0, 1) for r in rows)
+    assert all(r["label"] == -1 for r in rows if r["purpose"] == -10)
