@@ -238,7 +238,8 @@ def init_forest(spark: SparkSession, n_trees: int, n_features: int, m: int, seed
     """A fresh forest: a seeded feature subset and an empty root per tree."""
     from sylva.operators.sampling import sample_subspaces
 
-    subsets = sample_subspaces(spark, n_trees, n_features, m, seed)
+    # One small row per tree, materialised once for every later use.
+    subsets = sample_subspaces(spark, n_trees, n_features, m, seed).checkpoint(eager=True)
     trees = subsets.select(
         F.lit(version).cast("bigint").alias("version"),
         "tree_id",
