@@ -106,7 +106,7 @@ def learn_batch(
     )
     trees_next = _scored_trees(forest.trees, routed.select("tree_id", "vote", "label"), trained, v1)
     nodes_counted = _with_counts(forest.nodes, path_counts(routed), add=True).checkpoint(eager=True)
-    fresh = sp.leaf_statistics(weighted_samples(routed), "w")
+    fresh = sp.leaf_statistics(weighted_samples(routed, forest), "w")
     merged = (sp.merge_statistics(stats, fresh) if stats is not None else fresh).checkpoint(eager=True)
     decided = sp.search_splits(merged, params.n_min, params.delta, params.tau, params.rule).checkpoint(eager=True)
     counted = mdl.Forest(forest.version, forest.trees, nodes_counted, forest.tree_rows, forest.n_nodes, forest.max_depth)
@@ -116,19 +116,27 @@ def learn_batch(
     return trees_next, nodes_next, stats_next
 
 
-def _advance(rows: DataFrame, splits: DataFrame, bounded: bool) -> DataFrame:
-    """Move rows sitting in a just-split leaf down to the child they belong to."""
-    side = splits.select(*LEAF, F.col("feature_id").alias("s_f"), F.col("threshold").alias("s_t"))
+def _advance(rows: DataFrame, splits: DataFrame, forest: mdl.Forest, bounded: bool) -> DataFrame:
+    """Move rows sitting in a just-split leaf down to the child they belong to.
+
+    Rows carry only their tree's feature values, so the split table holds the
+    split feature's position in the tree's subset.
+    """
+    side = splits.select(
+        *LEAF,
+        F.array_position(mdl.subset_of(forest, F.col("tree_id")), F.col("feature_id")).cast("int").alias("s_pos"),
+        F.col("threshold").alias("s_t"),
+    )
     side = F.broadcast(side) if bounded else side
     j = rows.join(side, list(LEAF), "left")
-    x = F.try_element_at(F.col("features"), (F.col("s_f") + 1).cast("int"))
-    moved = F.col("s_f").isNotNull()
+    x = F.try_element_at(F.col("values"), F.col("s_pos"))
+    moved = F.col("s_pos").isNotNull()
     return j.withColumn(
         "node_id",
         F.when(moved, F.when(x >= F.col("s_t"), F.col("node_id") * 2).otherwise(F.col("node_id") * 2 + 1)).otherwise(
             F.col("node_id")
         ),
-    ).withColumn("depth", F.when(moved, F.col("depth") + 1).otherwise(F.col("depth"))).drop("s_f", "s_t")
+    ).withColumn("depth", F.when(moved, F.col("depth") + 1).otherwise(F.col("depth"))).drop("s_pos", "s_t")
 
 
 def fit(
@@ -146,6 +154,9 @@ def fit(
     trees, nodes = mdl.init_forest(spark, params.n_trees, params.n_features, params.m, params.seed, 0)
     forest = mdl.forest_at(trees, nodes, 0)
     rows = mdl.attach_trees(train.select("record_id", "label", "features"), forest, with_features=True)
+    rows = rows.select(
+        "record_id", "label", "tree_id", mdl.project_values(F.col("features"), F.col("feature_ids")).alias("values")
+    )
     rows = bag(rows, params.lam, params.seed).withColumn("node_id", F.lit(1).cast("bigint")).withColumn(
         "depth", F.lit(0)
     )
@@ -153,7 +164,7 @@ def fit(
     nodes = forest.nodes.checkpoint(eager=True)
     for level in range(params.max_depth):
         active = rows.filter(F.col("depth") == level)
-        stats = sp.leaf_statistics(weighted_samples(active), "w")
+        stats = sp.leaf_statistics(weighted_samples(active, forest), "w")
         decided = sp.search_splits(stats, params.n_min, params.delta, params.tau, params.rule).checkpoint(eager=True)
         if decided.filter(F.col("should_split")).isEmpty():
             break
@@ -163,7 +174,7 @@ def fit(
         n_nodes = nodes.count()
         bounded = n_nodes <= mdl.BROADCAST_NODE_LIMIT
         just_split = nodes.join(split_leaves, list(LEAF), "left_semi")
-        rows = _advance(rows, just_split, bounded).checkpoint(eager=True)
+        rows = _advance(rows, just_split, forest, bounded).checkpoint(eager=True)
         forest = mdl.Forest(level + 1, trees, nodes, forest.tree_rows, n_nodes, level + 1)
     finished = _with_counts(nodes, path_counts(rows), add=False, balanced=params.balanced)
     finished = finished.withColumn("version", F.lit(version).cast("bigint")).checkpoint(eager=True)
@@ -186,8 +197,11 @@ def root_splits(train: DataFrame, params: LearnerParams, spark: SparkSession) ->
     trees, nodes = mdl.init_forest(spark, params.n_trees, params.n_features, params.m, params.seed, 0)
     forest = mdl.forest_at(trees, nodes, 0)
     rows = mdl.attach_trees(train.select("record_id", "label", "features"), forest, with_features=True)
+    rows = rows.select(
+        "record_id", "label", "tree_id", mdl.project_values(F.col("features"), F.col("feature_ids")).alias("values")
+    )
     rows = with_bag_weight(rows, params.lam, params.seed).withColumn("node_id", F.lit(1).cast("bigint"))
-    stats = sp.leaf_statistics(weighted_samples(rows), "w")
+    stats = sp.leaf_statistics(weighted_samples(rows, forest), "w")
     gains = sp.information_gain(stats, sp.quartile_candidates(stats))
     best = sp.best_splits(gains, None)
     return best.select("tree_id", "feature_id", "threshold", F.col("g1").alias("gain"))

@@ -128,6 +128,21 @@ def attach_trees(records: DataFrame, forest: Forest, with_features: bool = False
     return exploded.select(*[c for c in records.columns], *[F.col(c) for c in cols])
 
 
+def subset_of(forest: Forest, tree_id) -> object:
+    """The tree's ``feature_ids`` looked up in a literal map (one entry per tree)."""
+    pairs = []
+    for r in forest.tree_rows:
+        pairs += [F.lit(int(r["tree_id"])), F.array(*[F.lit(int(i)) for i in r["feature_ids"]]).cast("array<int>")]
+    if not pairs:
+        return F.lit(None).cast("array<int>")
+    return F.element_at(F.create_map(*pairs), tree_id)
+
+
+def project_values(features, feature_ids) -> object:
+    """The tree's own feature values, in ``feature_ids`` order."""
+    return F.transform(feature_ids, lambda i: F.element_at(features, i + 1))
+
+
 def route(rows: DataFrame, forest: Forest, features: str = "features") -> DataFrame:
     """Add ``node_id``: the node where each (record, tree) row stops.
 
