@@ -267,9 +267,13 @@ def decide_splits(
 def search_splits(
     stats: DataFrame, n_min: int = 5, delta: float = 0.9, tau: float = 0.15, rule: str = "ours"
 ) -> DataFrame:
-    """The whole search over statistics: decided splits of splittable leaves."""
-    leaves = splittable_leaves(stats, n_min)
-    s = stats.join(leaves.select(*LEAF), list(LEAF), "left_semi")
+    """The whole search over statistics: decided splits of splittable leaves.
+
+    The statistics of the splittable leaves are checkpointed once: the rank
+    pass, the gain pass and the size checks all read them.
+    """
+    leaves = splittable_leaves(stats, n_min).checkpoint(eager=True)
+    s = stats.join(leaves.select(*LEAF), list(LEAF), "left_semi").checkpoint(eager=True)
     gains = information_gain(s, quartile_candidates(s))
     return decide_splits(best_splits(gains, leaves, rule), leaves, delta, tau, rule)
 

@@ -58,7 +58,7 @@ VOTE_STATE_SCHEMA = T.StructType(
     ]
 )
 
-def _vote_merger():
+def _vote_merger(expire_ms: int | None = None):
     """The state function of :func:`vote_consumer`, built as a closure so it
     ships to Python workers by value."""
 
@@ -66,8 +66,12 @@ def _vote_merger():
         """Fold a record's new votes into its stored votes and emit its decision.
 
         Per tree the vote with the greatest (batch_id, weight, prediction) counts.
+        A record idle for ``expire_ms`` leaves the state; its decision stays.
         """
         (record_id,) = key
+        if state.hasTimedOut:
+            state.remove()
+            return
         best: dict[int, tuple] = {}
         if state.exists:
             for t, b, w, p, lab, pur in zip(*state.get):
@@ -82,6 +86,8 @@ def _vote_merger():
                     best[t] = cand
         trees = sorted(best)
         state.update(tuple([list(trees)] + [[best[t][i] for t in trees] for i in range(5)]))
+        if expire_ms:
+            state.setTimeoutDuration(expire_ms)
         wv, ws = 0.0, 0.0
         for t in trees:
             wv += best[t][1] * best[t][2]
@@ -102,17 +108,22 @@ def _vote_merger():
     return merge
 
 
-def vote_consumer(votes: DataFrame, decisions_log: str, checkpoint: str) -> StreamingQuery:
+def vote_consumer(
+    votes: DataFrame, decisions_log: str, checkpoint: str, expire_ms: int | None = None
+) -> StreamingQuery:
     """Consume the vote stream and upsert one decision per record.
 
     Each record's counted votes (one per tree, so bounded) are kept in
     checkpointed state keyed by ``record_id``; every batch emits the new
     decision of each record it touched.  Emitted decisions land in the
     ``batch_id`` partition of ``decisions_log``; :func:`current_decisions`
-    reads the latest one per record.
+    reads the latest one per record.  With ``expire_ms`` a record untouched
+    that long is dropped from the state, which bounds it on an endless
+    stream (a vote arriving later starts the record afresh).
     """
+    timeout = GroupStateTimeout.ProcessingTimeTimeout if expire_ms else GroupStateTimeout.NoTimeout
     decided = votes.groupBy("record_id").applyInPandasWithState(
-        _vote_merger(), DECISION_SCHEMA, VOTE_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        _vote_merger(expire_ms), DECISION_SCHEMA, VOTE_STATE_SCHEMA, "update", timeout
     )
     return (
         decided.writeStream.outputMode("update")
