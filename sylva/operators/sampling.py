@@ -8,7 +8,7 @@ executor, on every retry and in every replay of a micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylva.functions.hashing import inverse_cdf, keyed_hash, poisson_cuts
@@ -77,27 +77,22 @@ def class_weights(train: DataFrame) -> DataFrame:
     fraud class is scaled up and the common class down.
     """
     counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_rows"))
+    # One row per class label, so a window over the whole aggregate is tiny.
+    everything = Window.partitionBy(F.lit(0))
     return counts.select(
         "label",
         "n_rows",
-        (F.sum("n_rows").over(_whole()) / (2.0 * F.col("n_rows"))).alias("weight"),
+        (F.sum("n_rows").over(everything) / (2.0 * F.col("n_rows"))).alias("weight"),
     )
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    # At most one row per class label: a window over the whole (tiny) table.
-    return Window.partitionBy(F.lit(0))
-
-
 def class_weighted_bag(
     train: DataFrame, n_trees: int = DEFAULT_TREES, lam: float = DEFAULT_LAMBDA, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Bagging whose Poisson mean is ``lam * class_weight`` of the record's label.
 
     The class weights are a two-row aggregate; their cut tables are built on
-    the driver, like any other model parameter, and applied as a ``CASE``.
+    the driver, like any other model parameter, and applied per row.
     """
     weights = {int(r["label"]): float(r["weight"]) for r in class_weights(train).collect()}
     draw = F.col("_draw")

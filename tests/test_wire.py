@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from sylva.functions.wire import with_double_text
 from sylva.operators import records as rec
