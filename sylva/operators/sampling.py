@@ -86,6 +86,27 @@ def class_weights(train: DataFrame) -> DataFrame:
     )
 
 
+def fitted_class_weights(train: DataFrame) -> dict[int, float]:
+    """The balanced class weights as a ``{label: weight}`` dict: a two-row aggregate."""
+    return {int(r["label"]): float(r["weight"]) for r in class_weights(train).collect()}
+
+
+def with_class_bag_weight(
+    rows: DataFrame, weights: dict[int, float], lam: float = DEFAULT_LAMBDA, seed: int = DEFAULT_SEED, name: str = "w"
+) -> DataFrame:
+    """Add the Poisson(``lam * weights[label]``) weight ``name`` of each (record_id, tree_id, label) row.
+
+    The same hash as :func:`with_bag_weight` is read through the cut table of
+    the row's class, so it needs no join and keeps every row.
+    """
+    draw = F.col("_draw")
+    w = F.lit(0)
+    for label, c in sorted(weights.items()):
+        w = F.when(F.col("label") == label, inverse_cdf(draw, poisson_cuts(lam * c))).otherwise(w)
+    drawn = rows.withColumn("_draw", bag_draw(F.col("record_id"), F.col("tree_id"), seed))
+    return drawn.withColumn(name, w.cast("int")).drop("_draw")
+
+
 def class_weighted_bag(
     train: DataFrame, n_trees: int = DEFAULT_TREES, lam: float = DEFAULT_LAMBDA, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -94,15 +115,9 @@ def class_weighted_bag(
     The class weights are a two-row aggregate; their cut tables are built on
     the driver, like any other model parameter, and applied per row.
     """
-    weights = {int(r["label"]): float(r["weight"]) for r in class_weights(train).collect()}
-    draw = F.col("_draw")
-    w = F.lit(0)
-    for label, c in sorted(weights.items()):
-        w = F.when(F.col("label") == label, inverse_cdf(draw, poisson_cuts(lam * c))).otherwise(w)
+    rows = train.select("record_id", "label", F.explode(tree_ids_column(n_trees)).alias("tree_id"))
     return (
-        train.select("record_id", "label", F.explode(tree_ids_column(n_trees)).alias("tree_id"))
-        .withColumn("_draw", keyed_hash(seed, "bag", F.col("tree_id"), F.col("record_id")))
-        .withColumn("w", w.cast("int"))
+        with_class_bag_weight(rows, fitted_class_weights(train), lam, seed)
         .filter(F.col("w") > 0)
         .select("record_id", "tree_id", "label", "w")
     )

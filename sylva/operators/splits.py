@@ -108,6 +108,12 @@ def quartile_candidates(stats: DataFrame) -> DataFrame:
 
 
 def _broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
+    """Materialise ``df`` once in the checkpoint folder, then broadcast it if its rows are within ``limit``.
+
+    The count and the join both read the checkpoint, so the plan behind
+    ``df`` runs once.
+    """
+    df = df.checkpoint(eager=True)
     return F.broadcast(df) if df.count() <= limit else df
 
 

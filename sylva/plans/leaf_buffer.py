@@ -85,7 +85,9 @@ def apply_splits(spark: SparkSession, folder: str, store: str | None = None) ->
     decided = sp.search_splits(stats, N_MIN, DELTA, TAU).checkpoint(eager=True)
     nodes, split_leaves = growth.grow(forest, decided, MAX_DEPTH)
     trees = forest.trees.withColumn("version", F.lit(forest.version + 1).cast("bigint"))
-    remaining = samples.join(F.broadcast(split_leaves), list(sp.LEAF), "left_anti")
+    # Split leaves are at most the model's nodes; broadcast them only within the node limit.
+    split_side = F.broadcast(split_leaves) if forest.n_nodes <= mdl.BROADCAST_NODE_LIMIT else split_leaves
+    remaining = samples.join(split_side, list(sp.LEAF), "left_anti")
     model_store = ModelStore(spark, store or fresh_folder(spark, "apply_splits"))
     model_store.write(forest.version + 1, trees.select(*mdl.TREE_COLUMNS), nodes, remaining)
     _, written, _ = model_store.read(forest.version + 1)
