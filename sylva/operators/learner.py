@@ -7,7 +7,8 @@ Both learners keep the model as tables and the data distributed:
   statistics, one round of split search) and returns the next version;
 * :func:`fit` grows a forest from a static table one level per pass; after
   each pass only the rows sitting in the leaves that split move down one
-  node, through a broadcast join on the split table.
+  node, through a broadcast join on the split table, and only those rows
+  are written again.
 
 Every pass ends in ``checkpoint()``, which writes to the session's shared
 checkpoint folder, so plans do not grow with the depth and a lost executor
@@ -160,10 +161,14 @@ def fit(
     rows = bag(rows, params.lam, params.seed).withColumn("node_id", F.lit(1).cast("bigint")).withColumn(
         "depth", F.lit(0)
     )
-    rows = rows.checkpoint(eager=True)
+    # ``active`` holds only the rows in leaves of the current level; rows whose
+    # leaf did not split never move again and stay as views over the
+    # checkpoint they were written in, so each level writes only the rows
+    # that moved into a newly split leaf.
+    active = rows.checkpoint(eager=True)
+    settled: list[DataFrame] = []
     nodes = forest.nodes.checkpoint(eager=True)
     for level in range(params.max_depth):
-        active = rows.filter(F.col("depth") == level)
         stats = sp.leaf_statistics(weighted_samples(active, forest), "w")
         decided = sp.search_splits(stats, params.n_min, params.delta, params.tau, params.rule).checkpoint(eager=True)
         if decided.filter(F.col("should_split")).isEmpty():
@@ -174,8 +179,13 @@ def fit(
         n_nodes = nodes.count()
         bounded = n_nodes <= mdl.BROADCAST_NODE_LIMIT
         just_split = nodes.join(split_leaves, list(LEAF), "left_semi")
-        rows = _advance(rows, just_split, forest, bounded).checkpoint(eager=True)
+        moved = _advance(active, just_split, forest, bounded)
+        settled.append(moved.filter(F.col("depth") == level))
+        active = moved.filter(F.col("depth") == level + 1).checkpoint(eager=True)
         forest = mdl.Forest(level + 1, trees, nodes, forest.tree_rows, n_nodes, level + 1)
+    rows = active
+    for part in settled:
+        rows = rows.unionByName(part)
     finished = _with_counts(nodes, path_counts(rows), add=False, balanced=params.balanced)
     finished = finished.withColumn("version", F.lit(version).cast("bigint")).checkpoint(eager=True)
     side = finished.select(*LEAF, F.col("prediction").alias("vote"))
