@@ -211,7 +211,8 @@ def root_splits(train: DataFrame, params: LearnerParams, spark: SparkSession) ->
         "record_id", "label", "tree_id", mdl.project_values(F.col("features"), F.col("feature_ids")).alias("values")
     )
     rows = with_bag_weight(rows, params.lam, params.seed).withColumn("node_id", F.lit(1).cast("bigint"))
-    stats = sp.leaf_statistics(weighted_samples(rows, forest), "w")
+    # Written once: the rank pass, its size check and the gain pass all read it.
+    stats = sp.leaf_statistics(weighted_samples(rows, forest), "w").checkpoint(eager=True)
     gains = sp.information_gain(stats, sp.quartile_candidates(stats))
     best = sp.best_splits(gains, None)
     return best.select("tree_id", "feature_id", "threshold", F.col("g1").alias("gain"))
