@@ -34,14 +34,21 @@ def splittable_leaves(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def quartile_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Three quartile thresholds per leaf and feature by the averaging rule."""
-    return sp.quartile_candidates(_stats(spark, folder))
+    """Three quartile thresholds per leaf and feature by the averaging rule.
+
+    The statistics are written once: the size check and the running sums of
+    the rank pass both read them.
+    """
+    return sp.quartile_candidates(_stats(spark, folder).checkpoint(eager=True))
 
 
 @job
 def information_gain(spark: SparkSession, folder: str) -> DataFrame:
-    """Information gain of every quartile candidate of every leaf and feature."""
-    stats = _stats(spark, folder)
+    """Information gain of every quartile candidate of every leaf and feature.
+
+    The statistics are written once for the rank pass and the gain pass.
+    """
+    stats = _stats(spark, folder).checkpoint(eager=True)
     gains = sp.information_gain(stats, sp.quartile_candidates(stats))
     return gains.select(*sp.LEAF_FEATURE, "q", "threshold", "n_left", "n_right", "entropy", "gain")
 
