@@ -14,11 +14,12 @@ segments finds them.  Sets meet in size bands, each with its own segment count.
    its Hamming distance, which is again a lower bound.
 3. The shingle sets of the remaining pairs are compared exactly.
 
-A segment that many classes share first links each class to the segment's
-smallest class only.  What is still unconnected after that is compared pair by
-pair, except where the class has enough rarer segments to find all its
-partners; so large groups of near copies and passages that many documents
-quote cost about linear work.
+All classes of a segment are first compared with its smallest class only, which
+joins most groups of near copies in linear work.  Classes that share a segment
+but are still unconnected are then compared among themselves, in tiles of
+bounded size.  A segment that very many classes share (a line that many
+documents quote) takes part in that only for classes that have too few rarer
+segments to find all their partners.
 """
 
 from __future__ import annotations
@@ -36,12 +37,12 @@ from sylva.llm.graph import connected_components
 from sylva.llm.storage import stored
 from sylva.llm.words import mix, shingle_sets
 
-#: Similar sets agree in this many segments on average, even at the lowest similarity.
-EXPECTED_AGREEMENTS = 24
-#: Fewest segments of a sketch; keeps the few shingles of a short text in segments of their own.
-FEWEST_SEGMENTS = 128
+#: Chance to overlook a pair with the lowest accepted similarity and the most unequal sizes.
+MISS_CHANCE = 1e-6
 #: A segment held by more classes is a frequent one.
-FREQUENT_CLASSES = 24
+FREQUENT_CLASSES = 200
+#: Classes compared with each other in one tile of a segment.
+TILE_CLASSES = 2000
 #: Document ids up to this number (8 bytes each) are broadcast to pick texts; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 #: Tasks that may share the partners of one document.
@@ -50,19 +51,22 @@ SALTS = 16
 
 @lru_cache(maxsize=None)
 def segment_count(band: int, percent: int) -> int:
-    """Segments for pairs whose smaller set has 2**band to 2**(band+1)-1 shingles."""
-    least = 1 << band
-    for count in range(FEWEST_SEGMENTS, 1 << 40, 1):
-        enough = True
-        for size in (least, 2 * least - 1):
-            partner = size * 100 / percent
-            common = (size + partner) * percent / (100 + percent)
-            differing = size + partner - 2 * common
-            agreements = count * math.exp(-differing / count) * -math.expm1(-common / count)
-            enough &= agreements >= min(EXPECTED_AGREEMENTS, 0.6 * common)
-        if enough:
+    """Segments for pairs whose smaller set has 2**band to 2**(band+1)-1 shingles.
+
+    A pair is overlooked if each segment that holds common shingles also holds
+    a differing one.
+    """
+    count = 16
+    while True:
+        chances = []
+        for size in (1 << band, (2 << band) - 1):
+            both = size + size * 100 / percent
+            common = both * percent / (100 + percent)
+            untouched = math.exp(-(both - 2 * common) / count)
+            chances.append((1 - untouched) ** (count * -math.expm1(-common / count)))
+        if max(chances) <= MISS_CHANCE:
             return count
-    raise ValueError("no segment count fits")
+        count += 1 + count // 50
 
 
 def bands(size: int, percent: int) -> list[int]:
@@ -91,11 +95,15 @@ def bit_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits((np.bincount(position.astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
 
 
+def fold(sketch: bytes, length: int) -> np.ndarray:
+    """The sketch with ``length`` bytes, as if it had been made with so few segments."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, length), axis=0)
+
+
 def sketch_distance(one: bytes, other: bytes) -> int:
-    """Hamming distance after folding the longer sketch to the length of the shorter."""
-    short, long = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
-    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
-    return int(np.bitwise_count(folded ^ short).sum())
+    """Number of differing parities; at most the size of the symmetric difference."""
+    length = min(len(one), len(other))
+    return int(np.bitwise_count(fold(one, length) ^ fold(other, length)).sum())
 
 
 def _set_class(shingles: np.ndarray) -> int:
@@ -103,18 +111,21 @@ def _set_class(shingles: np.ndarray) -> int:
     return int(total.view(np.int64)[0])
 
 
-def _sign(width: int):
+def _sign(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [
-                (len(s), _set_class(s), bit_sketch(s)) if len(s) else (0, None, None)
+            signed = [
+                (len(s), _set_class(s), bit_sketch(s), len(segment_keys(s, percent))) if len(s) else (0, None, None, 0)
                 for s in shingle_sets(batch["text"], width)
             ]
-            sizes, classes, sketches = zip(*sets, strict=True) if sets else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(sketches, pa.binary())],
-                ["id", "size", "class", "sketch"],
-            )
+            sizes, classes, sketches, segments = zip(*signed, strict=True) if signed else ((), (), (), ())
+            columns = [
+                pa.array(sizes, pa.int64()),
+                pa.array(classes, pa.int64()),
+                pa.array(sketches, pa.binary()),
+                pa.array(segments, pa.int64()),
+            ]
+            yield pa.RecordBatch.from_arrays([batch["id"], *columns], ["id", "size", "class", "sketch", "segments"])
 
     return run
 
@@ -173,7 +184,33 @@ def _within_distance(percent: int):
             most = (size_a + size_b) * (100 - percent) // (100 + percent)
             sketches = zip(batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist(), most, strict=True)
             keep = pa.array([sketch_distance(a, b) <= limit for a, b, limit in sketches], pa.bool_())
-            yield batch.select(["a", "b", "id_a", "id_b"]).filter(keep)
+            yield batch.select(["a", "b"]).filter(keep)
+
+    return run
+
+
+def _close_in_tile(percent: int):
+    """Pairs of one tile's classes in different components whose sizes and sketches allow the similarity."""
+
+    def run(key: tuple, tile: pa.Table) -> pa.Table:
+        size, root, name = (tile[c].to_numpy() for c in ("size", "root", "class"))
+        sketches = tile["sketch"].to_pylist()
+        order = np.argsort(size, kind="stable")
+        pairs = [np.zeros((0, 2), np.int64)]
+        folded, length = None, 0
+        for at, i in enumerate(order[:-1]):
+            if len(sketches[i]) != length:
+                # Sketches grow with the sets, so all later ones are at least as long.
+                length = len(sketches[i])
+                folded = np.stack([fold(sketches[j], length) for j in order[at:]])
+                first = at
+            end = int(np.searchsorted(size[order], size[i] * 100 // percent, side="right"))
+            others = order[at + 1 : end]
+            distance = np.bitwise_count(folded[at + 1 - first : end - first] ^ folded[at - first]).sum(axis=1)
+            near = (distance <= (size[i] + size[others]) * (100 - percent) // (100 + percent)) & (root[others] != root[i])
+            pairs.append(np.stack([np.full(near.sum(), name[i]), name[others[near]]], axis=1))
+        found = np.sort(np.concatenate(pairs), axis=1)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     return run
 
@@ -197,60 +234,59 @@ def _compare_with_first(width: int, percent: int):
     return run
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of classes whose shingle sets are similar, checked on the texts themselves."""
-    sides = pairs
+def _compared_with_head(runs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a segment's first class and another of its classes that their sketches allow to be similar."""
+    pairs = runs.where("class != head").select(F.col("head").alias("a"), F.col("class").alias("b")).distinct()
     for side in ("a", "b"):
         named = classes.select(
-            F.col("class").alias(side),
-            F.col("size").alias(f"size_{side}"),
-            F.col("id").alias(f"id_{side}"),
-            F.col("sketch").alias(f"sketch_{side}"),
+            F.col("class").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")
         )
-        sides = sides.join(named, side)
-    close = sides.where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)").mapInArrow(
-        _within_distance(percent), "a long, b long, id_a long, id_b long"
-    )
-    close = stored(close.withColumn("salt", F.pmod(F.hash("b"), F.lit(SALTS))), "pairs")
-    wanted = close.select(F.col("id_a").alias("id")).union(close.select("id_b")).distinct()
-    few = wanted.count() <= BROADCAST_IDS
-    texts = texts.join(F.broadcast(wanted) if few else wanted, "id", "left_semi")
-    leading = close.select("a", "salt", F.col("id_a").alias("id"), F.lit(None).cast("long").alias("b")).distinct()
-    partners = close.select("a", "salt", F.col("id_b").alias("id"), "b")
-    rows = leading.unionByName(partners).join(texts, "id").select("a", "salt", "b", "text")
-    checked = rows.repartition("a", "salt").sortWithinPartitions("a", "salt", F.col("b").asc_nulls_first())
-    return stored(checked.mapInArrow(_compare_with_first(width, percent), "a long, b long"), "similar")
+        pairs = pairs.join(named, side)
+    fitting = pairs.where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+    return fitting.mapInArrow(_within_distance(percent), "a long, b long")
 
 
-def _unresolved_pairs(runs: DataFrame, roots: DataFrame, classes: DataFrame) -> DataFrame:
-    """Classes that share a segment but are in different components and were not compared yet."""
+def _compared_in_tiles(runs: DataFrame, roots: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes that share a segment, are in different components and may be similar by their sketches."""
     placed = runs.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "root", F.coalesce("root", "class")
     )
-    keys = (
-        placed.groupBy("key")
-        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("classes"))
-        .where("low != high")
-        .select("key", (F.col("classes") > FREQUENT_CLASSES).alias("frequent"))
-    )
-    open_rows = stored(placed.join(keys, "key"), "open")
-    # Of a class with n shingles about half its segments or more must be rare for these to suffice.
-    crowded = (
-        open_rows.where("frequent")
+    held_by = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("held"))
+    unsettled = held_by.where("low != high and held > 2").select("key", (F.col("held") > FREQUENT_CLASSES).alias("frequent"))
+    rows = stored(placed.where("class != head").join(unsettled, "key").select("key", "class", "root", "frequent"), "open")
+    few_rare = (
+        rows.where("frequent")
         .groupBy("class")
-        .agg(F.count("*").alias("held"))
-        .join(classes.select("class", "size"), "class")
-        .where(F.col("held") * 4 > F.least("size", F.sqrt("size") * 8))
+        .agg(F.count("*").alias("crowded"))
+        .join(classes.select("class", "segments"), "class")
+        .where("4 * crowded > segments")
         .select("class")
     )
-    rare = open_rows.where("not frequent")
-    compared = rare.unionByName(open_rows.where("frequent").join(crowded, "class", "left_semi").select(*rare.columns))
-    one, other = compared.alias("x"), compared.alias("y")
-    return (
-        one.join(other, F.expr("x.key = y.key and x.class < y.class and x.root != y.root and x.class != x.head"))
-        .select(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
-        .distinct()
+    rows = rows.where("not frequent").unionByName(rows.where("frequent").join(few_rare, "class", "left_semi").select(*rows.columns))
+    sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / TILE_CLASSES).alias("blocks"), F.min("root").alias("low"), F.max("root").alias("high"))
+    block, other = F.pmod(F.hash("class"), F.col("blocks")), F.explode(F.expr("sequence(0L, blocks - 1)"))
+    tiled = (
+        rows.join(sizes.where("low != high").select("key", "blocks"), "key")
+        .select("key", "class", "root", block.alias("block"), other.alias("other"))
+        .select("key", "class", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .join(classes.select("class", "size", "sketch"), "class")
     )
+    return tiled.groupBy("key", "i", "j").applyInArrow(_close_in_tile(percent), "a long, b long").distinct()
+
+
+def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of classes whose shingle sets are similar, checked on the texts themselves."""
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("id").alias(f"id_{side}")), side)
+    pairs = stored(pairs.withColumn("salt", F.pmod(F.hash("b"), F.lit(SALTS))), "pairs")
+    wanted = pairs.select(F.col("id_a").alias("id")).union(pairs.select("id_b")).distinct()
+    few = wanted.count() <= BROADCAST_IDS
+    texts = texts.join(F.broadcast(wanted) if few else wanted, "id", "left_semi")
+    leading = pairs.select("a", "salt", F.col("id_a").alias("id"), F.lit(None).cast("long").alias("b")).distinct()
+    partners = pairs.select("a", "salt", F.col("id_b").alias("id"), "b")
+    rows = leading.unionByName(partners).join(texts, "id").select("a", "salt", "b", "text")
+    checked = rows.repartition("a", "salt").sortWithinPartitions("a", "salt", F.col("b").asc_nulls_first())
+    return stored(checked.mapInArrow(_compare_with_first(width, percent), "a long, b long"), "similar")
 
 
 def similar_document_groups(
@@ -265,15 +301,15 @@ def similar_document_groups(
     no shingles and link with nothing; a row whose id is null is dropped, as
     nothing could refer to it.  Other columns of ``docs`` are ignored.
 
-    Similar texts of any size agree in 24 segments on average, so the chance
-    to overlook a pair of the lowest accepted similarity is below 1e-9.
+    A pair of the lowest accepted similarity is overlooked with a chance of
+    about one in a million, a more similar one with a much smaller chance.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    signed = stored(texts.mapInArrow(_sign(width), "id long, size long, class long, sketch binary"), "signed")
+    signed = stored(texts.mapInArrow(_sign(width, percent), "id long, size long, class long, sketch binary, segments long"), "signed")
     classes = stored(
         signed.where("size > 0")
         .groupBy("class")
-        .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")),
+        .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.first("segments").alias("segments")),
         "classes",
     )
     runs = stored(
@@ -283,10 +319,9 @@ def similar_document_groups(
         .mapInArrow(_shared_runs, "key long, class long, head long"),
         "runs",
     )
-    first_pairs = runs.where("class != head").select(F.col("head").alias("a"), F.col("class").alias("b")).distinct()
-    links = _similar(first_pairs, classes, texts, width, percent)
+    links = _similar(_compared_with_head(runs, classes, percent), classes, texts, width, percent)
     roots = connected_components(links)
-    more = _similar(_unresolved_pairs(runs, roots, classes), classes, texts, width, percent)
+    more = _similar(_compared_in_tiles(runs, roots, classes, percent), classes, texts, width, percent)
     roots = connected_components(links.unionByName(more))
     # A component is named by its smallest document, a class by its hash.
     grouped = classes.select("class", "id").join(roots.withColumnRenamed("node", "class"), "class", "left")
