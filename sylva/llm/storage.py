@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from sylva.session import fresh_folder
 
@@ -16,3 +17,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = fresh_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def extended(df: DataFrame, columns: str) -> StructType:
+    """The schema of ``df`` followed by the columns of a DDL string."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(columns).fields])

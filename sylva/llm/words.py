@@ -1,7 +1,8 @@
 """Hashes of words and word shingles, computed on the UTF-8 bytes of a whole Arrow column.
 
-A word is a maximal run of characters other than space, tab, line feed,
-vertical tab, form feed and carriage return; the letters A-Z count as a-z.
+A word is a maximal run of characters other than separators, by default space,
+tab, line feed, vertical tab, form feed and carriage return; the letters A-Z
+count as a-z.
 Texts are hashed in slices of a few megabytes, so the temporary arrays stay
 small however many rows an Arrow batch holds.
 """
@@ -15,7 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
-SEPARATOR_BYTES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
+WHITE_SPACE = np.isin(np.arange(256), (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D))
+#: Everything in ASCII but letters and digits.
+PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -31,12 +34,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 def _byte_codes() -> np.ndarray:
     codes = mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER)
     codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
-    codes[list(SEPARATOR_BYTES)] = 0
     return codes
 
 
 _BYTE_CODES = _byte_codes()
-_IS_SEPARATOR = np.isin(np.arange(256), SEPARATOR_BYTES)
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -54,9 +55,11 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[np
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_starts(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
     """Start of every word, and where each text's words begin in that list (one entry more than texts)."""
-    inside = ~_IS_SEPARATOR[data]
+    inside = ~separators[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     text_starts = offsets[:-1][offsets[:-1] < len(data)]
@@ -65,16 +68,30 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and where each text's words begin in that list."""
-    starts, word_offsets = word_spans(data, offsets)
+def word_hashes(
+    data: np.ndarray,
+    offsets: np.ndarray,
+    separators: np.ndarray = WHITE_SPACE,
+    prefixes: tuple[int | None, ...] = (None,),
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and where each text's words begin in that list.
+
+    ``prefixes`` asks for several hashes of a word (as rows of the first
+    result): of its first so many bytes, or of all for None.
+    """
+    starts, word_offsets = word_starts(data, offsets, separators)
     if not len(starts):
-        return np.zeros(0, np.uint64), word_offsets
+        return np.zeros((len(prefixes), 0), np.uint64).squeeze(axis=0 if len(prefixes) == 1 else ()), word_offsets
     lengths = np.diff(np.append(starts, len(data)))
     powers = np.cumprod(np.full(int(lengths.max()), _MULTIPLIER))
     position = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    terms = _BYTE_CODES[data[starts[0] :]] * powers[position]
-    return mix(np.add.reduceat(terms, starts - starts[0])), word_offsets
+    codes = np.where(separators, np.uint64(0), _BYTE_CODES)
+    terms = codes[data[starts[0] :]] * powers[position]
+    hashes = []
+    for prefix in prefixes:
+        kept = terms if prefix is None else np.where(position < prefix, terms, np.uint64(0))
+        hashes.append(mix(np.add.reduceat(kept, starts - starts[0])))
+    return (np.stack(hashes) if len(hashes) > 1 else hashes[0]), word_offsets
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
