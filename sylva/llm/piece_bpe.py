@@ -29,7 +29,7 @@ from sylva.llm.storage import extended
 
 SPACE_MARK = "▁"
 #: Distinct words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 
 class PieceEncoder:
@@ -60,6 +60,7 @@ class PieceEncoder:
         self.split: dict[str, tuple[str, str]] = {}
         self.compatible: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
+        self.line_end = self._word("\n")
 
     def halves(self, piece: str) -> tuple[str, str]:
         """The two pieces whose merge makes ``piece``."""
@@ -139,14 +140,24 @@ class PieceEncoder:
         """Ids of the text, without begin or end ids."""
         if not text:
             return np.zeros(0, np.int32)
-        words = re.findall(f"{SPACE_MARK}+[^{SPACE_MARK}\n]*|[^{SPACE_MARK}\n]+|\n", SPACE_MARK + text.replace(" ", SPACE_MARK))
         if len(self.words) >= REMEMBERED_WORDS:
             self.words.clear()
             self.compatible.clear()
-        for word in words:
-            if word not in self.words:
-                self.words[word] = self._word(word)
-        return np.frombuffer(b"".join([self.words[word] for word in words]), np.int32)
+        found: list[bytes] = []
+        for number, line in enumerate((SPACE_MARK + text.replace(" ", SPACE_MARK)).split("\n")):
+            if number:
+                found.append(self.line_end)
+            if SPACE_MARK * 2 in line:
+                words = re.findall(f"{SPACE_MARK}+[^{SPACE_MARK}]*|[^{SPACE_MARK}]+", line)
+            else:
+                first, *others = line.split(SPACE_MARK)
+                words = [first, *[SPACE_MARK + word for word in others]] if first else [SPACE_MARK + w for w in others]
+            for word in words:
+                ids = self.words.get(word)
+                if ids is None:
+                    ids = self.words[word] = self._word(word)
+                found.append(ids)
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids stand for; begin and end ids stand for nothing."""

@@ -6,7 +6,7 @@ A record file holds one record per document, in ascending order of the ids:
 | --- | --- |
 | 8 | length ``n`` of the payload, unsigned little-endian |
 | 4 | masked checksum of these 8 bytes |
-| n | the token ids, unsigned little-endian, 4 bytes each |
+| n | the token ids, unsigned little-endian, 2 bytes each if the vocabulary allows, else 4 |
 | 4 | masked checksum of the payload |
 
 A checksum is the CRC-32 of the bytes, rotated right by 15 bits and increased
@@ -36,9 +36,10 @@ from sylva.llm.storage import stored
 
 CHECKSUM_MASK = 0xA282EAD8
 #: Distinct words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
-MANIFEST = "part int, name string, records long, tokens long"
+REMEMBERED_WORDS = 1_000_000
+MANIFEST = "part int, name string, id_bytes int, records long, tokens long"
 _WORD_BREAK = re.compile(r"(?<=\S)(?=[ \n]\S)")
+_SPACES = re.compile(r"\s\s")
 
 
 def masked_checksum(data: bytes) -> int:
@@ -75,11 +76,19 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.words: dict[str, bytes] = {}
 
+    def pack(self, ids: list[int]) -> bytes:
+        return np.array(ids, f"<u{self.id_bytes}").tobytes()
+
     def encode(self, text: str) -> bytes:
-        """The text's ids, 4 bytes each."""
-        words = _WORD_BREAK.split(text)
+        """The text's ids, ``id_bytes`` bytes each."""
+        if _SPACES.search(text) or text[:1].isspace() or text[-1:].isspace():
+            words = _WORD_BREAK.split(text)
+        else:
+            first, *others = text.replace("\n", " \n").split(" ")
+            words = [first, *[word if word[0] == "\n" else " " + word for word in others]]
         fresh = [word for word in dict.fromkeys(words) if word not in self.words]
         if fresh:
             if len(self.words) + len(fresh) > REMEMBERED_WORDS:
@@ -87,7 +96,7 @@ class WordEncoder:
                 fresh = list(dict.fromkeys(words))
             encodings = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
             for word, encoding in zip(fresh, encodings, strict=True):
-                self.words[word] = np.array(encoding.ids, "<u4").tobytes()
+                self.words[word] = self.pack(encoding.ids)
         return b"".join([self.words[word] for word in words])
 
 
@@ -103,24 +112,24 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
     """Encode every text, append ``end_id`` and write record and index files.
 
     Returns the manifest, one row per record file in ascending order of the
-    document ids: ``part``, ``name``, ``records`` and ``tokens``.  Only files in
+    document ids: ``part``, ``name``, ``id_bytes``, ``records`` and ``tokens``.  Only files in
     the manifest count; a repeated task leaves files that nothing names.  Null
     counts as an empty text, whose record has just the end id.  Rows with a null
     id come first; their id is written as the smallest 64-bit number.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, encoder = TaskContext.get().partitionId(), word_encoder(definition)
+        end, width = encoder.pack([end_id]), encoder.id_bytes
         system, path = file_system(folder)
         name, index, offset = new_file_name(part, ".records"), [], 0
         with system.open_output_stream(f"{path}/{name}") as file:
             for batch in batches:
                 for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                     ids = encoder.encode(text.as_py() or "") + end
-                    index.append((np.iinfo(np.int64).min if doc_id is None else doc_id, offset, len(ids) // 4))
+                    index.append((np.iinfo(np.int64).min if doc_id is None else doc_id, offset, len(ids) // width))
                     offset += file.write(frame(ids))
         table = np.array(index, "<i8").reshape(-1, 3)
         with system.open_output_stream(f"{path}/{name}.index") as file:
@@ -129,6 +138,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
             {
                 "part": pa.array([part], pa.int32()),
                 "name": [name],
+                "id_bytes": pa.array([width], pa.int32()),
                 "records": [len(table)],
                 "tokens": [int(table[:, 2].sum())],
             }
@@ -143,7 +153,8 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
 def read_token_records(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``start`` (tokens in all records before it), ``n_tokens`` and ``ids``.
 
-    ``ids`` is the record's payload; both of its checksums are verified.
+    ``ids`` has 4 bytes for each token, whatever the width in the file; both
+    checksums of a record are verified.
     """
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.where("records > 0").withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
@@ -151,7 +162,11 @@ def read_token_records(spark: SparkSession, folder: str, manifest: DataFrame) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = file_system(folder)
         for batch in batches:
-            for name, base in zip(batch["name"].to_pylist(), batch["base"].to_pylist(), strict=True):
+            for name, width, base in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+
+                def widened(data: memoryview, offset: int, width: int = width) -> bytes:
+                    return np.frombuffer(unframe(data, offset), f"<u{width}").astype("<u4").tobytes()
+
                 with system.open_input_stream(f"{path}/{name}.index") as file:
                     index = np.frombuffer(file.read(), "<i8").reshape(-1, 3)
                 starts = base + np.cumsum(index[:, 2]) - index[:, 2]
@@ -159,16 +174,16 @@ def read_token_records(spark: SparkSession, folder: str, manifest: DataFrame) ->
                     for first in range(0, len(index), 1000):
                         rows = index[first : first + 1000]
                         begin = int(rows[0, 1])
-                        size = int(rows[-1, 1] + 16 + 4 * rows[-1, 2]) - begin
+                        size = int(rows[-1, 1] + 16 + width * rows[-1, 2]) - begin
                         data = memoryview(file.read_at(size, begin))
                         yield pa.RecordBatch.from_pydict(
                             {
                                 "doc_id": pa.array(rows[:, 0]),
                                 "start": pa.array(starts[first : first + 1000]),
                                 "n_tokens": pa.array(rows[:, 2]),
-                                "ids": pa.array([unframe(data, int(at) - begin) for at in rows[:, 1]], pa.binary()),
+                                "ids": pa.array([widened(data, int(at) - begin) for at in rows[:, 1]], pa.binary()),
                             }
                         )
 
-    spread = files.select("name", "base").repartition(max(1, files.count()), "name")
+    spread = files.select("name", "id_bytes", "base").repartition(max(1, files.count()), "name")
     return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
