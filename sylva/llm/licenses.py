@@ -28,7 +28,6 @@ SENTENCES = {
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     "gpl3-short": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-free": "This program is free software:",
-    "gpl-free-2": "This program is free software;",
     "gpl3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl2-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;",
     "gpl2-version": "either version 2 of the License, or (at your option) any later version.",
@@ -56,7 +55,7 @@ RULES = {
     ("mit-short",): "MIT",
     ("mit-licensed",): "MIT",
     ("gpl-free", "gpl3-later"): "GPL-3.0-or-later",
-    ("gpl-free-2", "gpl2-later", "gpl2-version"): "GPL-2.0-or-later",
+    ("gpl-free", "gpl2-later", "gpl2-version"): "GPL-2.0-or-later",
     ("gpl3-short",): "GPL-3.0-only",
     ("bsd-redistribute", "bsd-source", "bsd-binary", "bsd-endorse"): "BSD-3-Clause",
     ("bsd-redistribute", "bsd-source", "bsd-binary"): "BSD-2-Clause",
