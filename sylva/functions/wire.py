@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 TRIM_CHARS = "".join(chr(c) for c in range(0x21)) + "﻿"
 
 #: ASCII decimal with optional sign, fraction and exponent, spaces around.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 #: ASCII integer with optional sign and leading zeros, spaces around.
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 #: Purpose codes: 5 trains, -5 is a labelled test row, -10 is a row to predict.
 TRAIN, TEST, PREDICT = 5, -5, -10

@@ -4,7 +4,7 @@ Both learners keep the model as tables and the data distributed:
 
 * :func:`learn_batch` folds one batch of training records into a model
   version (test-then-train accuracy, bagging, path counts, buffered leaf
-  statistics, one round of split search) and returns the next version;
+  statistics, split search over several levels) and returns the next version;
 * :func:`fit` grows a forest from a static table one level per pass; after
   each pass only the rows sitting in the leaves that split move down one
   node, through a broadcast join on the split table, and only those rows
@@ -97,24 +97,41 @@ def learn_batch(
     Each training record is first scored by the current trees (a tree counts
     it only once it has seen training data), then inserted into every tree
     with its Poisson weight; leaves whose buffers justify it split, and their
-    buffers are dropped.  Intermediates are checkpointed, which keeps every
-    plan short and the step restartable.
+    buffers are dropped.  The batch's rows in a split leaf move on into its
+    children, which are searched in turn, so a tree can deepen by up to
+    ``params.levels_per_batch`` levels in one batch.  Intermediates are checkpointed,
+    which keeps every plan short and the step restartable.
     """
     v1 = forest.version + 1
-    routed = routed_training(train, forest, params).checkpoint(eager=True)
+    rows = routed_training(train, forest, params).withColumn("depth", F.lit(0)).checkpoint(eager=True)
     trained = forest.nodes.filter(F.col("node_id") == 1).select(
         "tree_id", ((F.col("n0") + F.col("n1")) > 0).alias("trained")
     )
-    trees_next = _scored_trees(forest.trees, routed.select("tree_id", "vote", "label"), trained, v1)
-    nodes_counted = _with_counts(forest.nodes, path_counts(routed), add=True).checkpoint(eager=True)
-    fresh = sp.leaf_statistics(weighted_samples(routed, forest), "w")
-    merged = (sp.merge_statistics(stats, fresh) if stats is not None else fresh).checkpoint(eager=True)
-    decided = sp.search_splits(merged, params.n_min, params.delta, params.tau, params.rule).checkpoint(eager=True)
-    counted = mdl.Forest(forest.version, forest.trees, nodes_counted, forest.tree_rows, forest.n_nodes, forest.max_depth)
-    nodes_next, split_leaves = grow(counted, decided, params.max_depth)
-    bounded = forest.n_nodes <= mdl.BROADCAST_NODE_LIMIT
-    stats_next = merged.join(F.broadcast(split_leaves) if bounded else split_leaves, list(LEAF), "left_anti")
-    return trees_next, nodes_next, stats_next
+    trees_next = _scored_trees(forest.trees, rows.select("tree_id", "vote", "label"), trained, v1)
+    nodes = _with_counts(forest.nodes, path_counts(rows), add=True, balanced=params.balanced).checkpoint(eager=True)
+    fresh = sp.leaf_statistics(weighted_samples(rows, forest), "w")
+    searched = (sp.merge_statistics(stats, fresh) if stats is not None else fresh).checkpoint(eager=True)
+    n_nodes, kept = forest.n_nodes, None
+    for level in range(params.levels_per_batch):
+        decided = sp.search_splits(searched, params.n_min, params.delta, params.tau, params.rule).checkpoint(eager=True)
+        current = mdl.Forest(forest.version, forest.trees, nodes, forest.tree_rows, n_nodes, forest.max_depth)
+        grown, split_leaves = grow(current, decided, params.max_depth)
+        split_leaves = split_leaves.checkpoint(eager=True)
+        bounded = n_nodes <= mdl.BROADCAST_NODE_LIMIT
+        split_side = F.broadcast(split_leaves) if bounded else split_leaves
+        rest = searched.join(split_side, list(LEAF), "left_anti")
+        kept = rest if kept is None else kept.unionByName(rest)
+        if level == params.levels_per_batch - 1 or split_leaves.isEmpty():
+            break
+        grown = grown.checkpoint(eager=True)
+        just_split = grown.join(split_side, list(LEAF), "left_semi")
+        rows = _advance(rows.join(split_side, list(LEAF), "left_semi"), just_split, forest, bounded).checkpoint(eager=True)
+        # The rows' earlier nodes have counted them already.
+        reached = path_counts(rows).join(rows.select(*LEAF).distinct(), list(LEAF), "left_semi")
+        nodes = _with_counts(grown, reached, add=True, balanced=params.balanced).checkpoint(eager=True)
+        n_nodes = nodes.count()
+        searched = sp.leaf_statistics(weighted_samples(rows, forest), "w").checkpoint(eager=True)
+    return trees_next, grown, kept
 
 
 def _advance(rows: DataFrame, splits: DataFrame, forest: mdl.Forest, bounded: bool) -> DataFrame:

@@ -255,7 +255,8 @@ def decide_splits(
 ) -> DataFrame:
     """Add ``epsilon`` and ``should_split``.
 
-    ``rule="ours"``: ``g1 > 0 and (g1 - g2 > ε or ε < τ)``.
+    ``rule="ours"``: ``g1 > 0 and (g1 - g2 > ε or ε < τ)``, with ``g1`` rounded
+    to 12 places so that rounding noise is no gain.
     ``rule="literal"``: ``(g1 - g2 > ε or g1 - g2 < τ) and g1 != H``, the
     original test, which refuses perfect splits and accepts zero gains.
     """
@@ -266,7 +267,7 @@ def decide_splits(
             F.round(F.col("g1"), GAIN_DIGITS) != F.round(F.col("entropy"), GAIN_DIGITS)
         )
     else:
-        split = (F.col("g1") > 0) & ((gap > F.col("epsilon")) | (F.col("epsilon") < F.lit(tau)))
+        split = (F.round(F.col("g1"), GAIN_DIGITS) > 0) & ((gap > F.col("epsilon")) | (F.col("epsilon") < F.lit(tau)))
     return best.join(counts.select(*LEAF, "n"), list(LEAF)).withColumn("epsilon", eps).withColumn("should_split", split)
 
 

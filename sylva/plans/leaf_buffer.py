@@ -96,7 +96,7 @@ def apply_splits(spark: SparkSession, folder: str, store: str | None = None) ->
     split_side = F.broadcast(split_leaves) if forest.n_nodes <= mdl.BROADCAST_NODE_LIMIT else split_leaves
     remaining = samples.join(split_side, list(sp.LEAF), "left_anti")
     model_store = ModelStore(spark, store or fresh_folder(spark, "apply_splits"))
-    model_store.write(forest.version + 1, trees.select(*mdl.TREE_COLUMNS), nodes, remaining)
+    model_store.write(forest.version + 1, trees, nodes, remaining)
     _, written, _ = model_store.read(forest.version + 1)
     return written.select(*mdl.NODE_COLUMNS)
 
@@ -199,7 +199,7 @@ SELECT tree_id, node_id, n, sqrt(ln(1 / 0.9) / (2 * n)) AS epsilon FROM leaf_cou
 SPLIT_DECISIONS_CTE = """,
 decided AS (
   SELECT b.*, sqrt(ln(1 / 0.9) / (2 * c.n)) AS epsilon,
-         b.g1 > 0 AND (b.g1 - b.g2 > sqrt(ln(1 / 0.9) / (2 * c.n)) OR sqrt(ln(1 / 0.9) / (2 * c.n)) < 0.15)
+         round(b.g1, 12) > 0 AND (b.g1 - b.g2 > sqrt(ln(1 / 0.9) / (2 * c.n)) OR sqrt(ln(1 / 0.9) / (2 * c.n)) < 0.15)
            AS should_split
   FROM best b JOIN leaf_counts c USING (tree_id, node_id)
   WHERE c.n >= 5 AND c.n0 > 0 AND c.n1 > 0

@@ -146,10 +146,21 @@ def decisions_to_table(votes: DataFrame, write_rows, checkpoint: str) -> Streami
 
     The batches are the scorer's own ``batch_id`` values carried by the
     votes; within one, per (record, tree) the greatest weight counts, then
-    prediction 1.
+    prediction 1.  One ``batch_id`` may arrive over several micro-batches:
+    the votes are kept beside the checkpoint, and every ``batch_id`` that a
+    micro-batch touches is decided anew from all its votes.
     """
+    kept = f"{checkpoint}-votes"
+
+    def write(batch: DataFrame, micro_batch: int) -> None:
+        batch.write.mode("overwrite").partitionBy("batch_id").parquet(f"{kept}/micro_batch={micro_batch}")
+        spark = batch.sparkSession
+        touched = spark.read.parquet(f"{kept}/micro_batch={micro_batch}").select("batch_id").distinct()
+        stored = spark.read.schema(batch.schema).option("basePath", kept).parquet(kept).select(*batch.columns)
+        write_rows(decisions_by_batch(stored.join(touched, "batch_id", "left_semi")))
+
     return (
-        votes.writeStream.foreachBatch(lambda batch, _: write_rows(decisions_by_batch(batch)))
+        votes.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
