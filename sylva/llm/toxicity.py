@@ -23,7 +23,7 @@ FEATURE_BITS = 20
 #: A word counts as a whole and by its first bytes, which inflected forms share.
 PREFIXES = (None, 4, 5, 7)
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
-#: A feature takes part if so many toxic documents of the sample have it, and this often their share is expected.
+#: A feature takes part if so many toxic documents of the sample have it, and it raises the odds of a toxic one so many times.
 FEWEST_DOCUMENTS = 4
 LEAST_LIFT = 2.0
 
@@ -75,7 +75,8 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 200, rate: float = 0.1
     toxic = labels.astype(bool)
     pairs = np.unique(features.ravel() * rows + np.tile(document[sentence], len(PREFIXES)))
     held, held_toxic = (np.bincount(pairs[keep] // rows, minlength=1 << FEATURE_BITS) for keep in (..., toxic[pairs % rows]))
-    known = (held_toxic >= FEWEST_DOCUMENTS) & (held_toxic > LEAST_LIFT * toxic.mean() * held)
+    lifted = held_toxic * (~toxic).sum() > LEAST_LIFT * toxic.sum() * (held - held_toxic)
+    known = (held_toxic >= FEWEST_DOCUMENTS) & lifted
     flat, owner = features.ravel(), np.tile(sentence, len(PREFIXES))
     keep = known[flat]
     flat, owner = flat[keep], owner[keep]
