@@ -317,8 +317,9 @@ def test_toxicity_on_held_out_documents(spark, data_dir, odd_documents, no_docum
 
 
 def test_the_worst_sentence_is_located():
-    clean = ["The weather is nice. We walk home.", "A cat sat here. It slept all day."] * 20
-    bad = ["The weather is nice. You gronkish fool! We walk.", "A cat sat. What gronkish rubbish. It slept."] * 20
+    # One made-up insult is all that sets the toxic texts apart.
+    clean = ["The weather is nice. You see we walk home.", "A cat sat here. What a day. It slept."] * 20
+    bad = ["The weather is nice. You gronkish cat! We walk.", "A cat sat. What gronkish weather. It slept."] * 20
     model = toxicity.fit(pa.array(clean + bad), np.repeat([0, 1], 40))
     text = "We walk home. Such gronkish words. A cat slept."
     (score, _, begin, end), (clean_score, *_), empty = toxicity.document_scores(model, pa.array([text, clean[0], None]))
