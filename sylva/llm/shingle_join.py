@@ -43,6 +43,8 @@ MISS_CHANCE = 1e-6
 FREQUENT_CLASSES = 200
 #: Classes compared with each other in one tile of a segment.
 TILE_CLASSES = 2000
+#: Groups of keys of which each class names its smallest, to tell where a pair was found before.
+KEY_GROUPS = 8
 #: Document ids up to this number (8 bytes each) are broadcast to pick texts; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 #: Tasks that may share the partners of one document.
@@ -190,11 +192,17 @@ def _within_distance(percent: int):
 
 
 def _close_in_tile(percent: int):
-    """Pairs of one tile's classes in different components whose sizes and sketches allow the similarity."""
+    """Pairs of one tile's classes in different components whose sizes and sketches allow the similarity.
+
+    Near copies share most of their segments.  A pair is left to a segment with
+    a smaller key if ``firsts``, some small keys of each class, show that both have it.
+    """
 
     def run(key: tuple, tile: pa.Table) -> pa.Table:
         size, root, name = (tile[c].to_numpy() for c in ("size", "root", "class"))
         sketches = tile["sketch"].to_pylist()
+        own_key = key[0].as_py()
+        firsts = np.stack([tile[f"first_{i}"].to_numpy() for i in range(KEY_GROUPS)], axis=1)
         order = np.argsort(size, kind="stable")
         pairs = [np.zeros((0, 2), np.int64)]
         folded, length = None, 0
@@ -208,7 +216,9 @@ def _close_in_tile(percent: int):
             others = order[at + 1 : end]
             distance = np.bitwise_count(folded[at + 1 - first : end - first] ^ folded[at - first]).sum(axis=1)
             near = (distance <= (size[i] + size[others]) * (100 - percent) // (100 + percent)) & (root[others] != root[i])
-            pairs.append(np.stack([np.full(near.sum(), name[i]), name[others[near]]], axis=1))
+            others = others[near]
+            others = others[~((firsts[others] == firsts[i]) & (firsts[i] < own_key)).any(axis=1)]
+            pairs.append(np.stack([np.full(len(others), name[i]), name[others]], axis=1))
         found = np.sort(np.concatenate(pairs), axis=1)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
@@ -263,13 +273,16 @@ def _compared_in_tiles(runs: DataFrame, roots: DataFrame, classes: DataFrame, pe
         .select("class")
     )
     rows = rows.where("not frequent").unionByName(rows.where("frequent").join(few_rare, "class", "left_semi").select(*rows.columns))
+    group = F.pmod("key", F.lit(KEY_GROUPS))
+    smallest = [F.coalesce(F.min(F.when(group == i, F.col("key"))), F.lit((1 << 63) - 1)).alias(f"first_{i}") for i in range(KEY_GROUPS)]
+    described = classes.select("class", "size", "sketch").join(rows.groupBy("class").agg(*smallest), "class")
     sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / TILE_CLASSES).alias("blocks"), F.min("root").alias("low"), F.max("root").alias("high"))
     block, other = F.pmod(F.hash("class"), F.col("blocks")), F.explode(F.expr("sequence(0L, blocks - 1)"))
     tiled = (
         rows.join(sizes.where("low != high").select("key", "blocks"), "key")
         .select("key", "class", "root", block.alias("block"), other.alias("other"))
         .select("key", "class", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .join(classes.select("class", "size", "sketch"), "class")
+        .join(described, "class")
     )
     return tiled.groupBy("key", "i", "j").applyInArrow(_close_in_tile(percent), "a long, b long").distinct()
 
