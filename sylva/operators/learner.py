@@ -113,7 +113,7 @@ def learn_batch(
     searched = (sp.merge_statistics(stats, fresh) if stats is not None else fresh).checkpoint(eager=True)
     n_nodes, kept = forest.n_nodes, None
     for level in range(params.levels_per_batch):
-        decided = sp.search_splits(searched, params.n_min, params.delta, params.tau, params.rule).checkpoint(eager=True)
+        decided = sp.search_splits(searched, params.n_min, params.delta, params.tau).checkpoint(eager=True)
         current = mdl.Forest(forest.version, forest.trees, nodes, forest.tree_rows, n_nodes, forest.max_depth)
         grown, split_leaves = grow(current, decided, params.max_depth)
         split_leaves = split_leaves.checkpoint(eager=True)
@@ -187,7 +187,7 @@ def fit(
     nodes = forest.nodes.checkpoint(eager=True)
     for level in range(params.max_depth):
         stats = sp.leaf_statistics(weighted_samples(active, forest), "w")
-        decided = sp.search_splits(stats, params.n_min, params.delta, params.tau, params.rule).checkpoint(eager=True)
+        decided = sp.search_splits(stats, params.n_min, params.delta, params.tau).checkpoint(eager=True)
         if decided.filter(F.col("should_split")).isEmpty():
             break
         current = mdl.Forest(level, trees, nodes, forest.tree_rows, forest.n_nodes, level)

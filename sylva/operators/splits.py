@@ -177,17 +177,13 @@ def information_gain(stats: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def best_splits(gains: DataFrame, leaves: DataFrame | None, rule: str = "ours") -> DataFrame:
+def best_splits(gains: DataFrame, leaves: DataFrame | None) -> DataFrame:
     """Best feature and threshold per leaf of ``leaves`` (all when None), with ``g1`` and ``g2``.
 
-    ``rule="ours"``: per leaf and feature the best threshold wins (ties to the
+    Per leaf and feature the best threshold wins (ties to the
     lower ``q``); features are then ranked by that gain rounded to 12 places,
     ties to the lower ``feature_id``; ``g2`` is the runner-up feature's gain or 0.
 
-    ``rule="literal"`` reproduces the original learner: the runner-up is the
-    second best candidate of any feature, even another threshold of the same
-    feature, starting from a placeholder gain of 0.
-
     The side class counts of the winning threshold and the leaf's entropy ride along.
     """
     g = gains if leaves is None else gains.join(leaves.select(*LEAF), list(LEAF), "left_semi")
@@ -203,13 +199,9 @@ def best_splits(gains: DataFrame, leaves: DataFrame | None, rule: str = "ours")
         F.col("right_n0"),
         F.col("right_n1"),
     )
-    if rule == "literal":
-        per_feature = g.select(*LEAF_FEATURE, payload.alias("b"))
-        order = [F.col("b.rg").desc(), F.col("feature_id").asc(), F.col("b.nq").desc()]
-    else:
-        per_feature = g.groupBy(*LEAF_FEATURE).agg(F.max(payload).alias("b"))
-        order = [F.col("b.rg").desc(), F.col("feature_id").asc()]
-    # At most 3 x features-per-tree rows in each leaf window.
+    per_feature = g.groupBy(*LEAF_FEATURE).agg(F.max(payload).alias("b"))
+    order = [F.col("b.rg").desc(), F.col("feature_id").asc()]
+    # At most features-per-tree rows in each leaf window.
     w = Window.partitionBy(*LEAF).orderBy(*order)
     ranked = per_feature.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 2)
     top = ranked.groupBy(*LEAF).agg(
@@ -230,50 +222,24 @@ def best_splits(gains: DataFrame, leaves: DataFrame | None, rule: str = "ours")
     )
 
 
-#: Constants of the original learner's bound: gains scaled by R = ln 2 and
-#: logarithms taken with e written as 2.71828.
-LITERAL_RANGE = math.log(2.0)
-LITERAL_E = 2.71828
-
-
-def hoeffding_bound(n: Column, delta: float, rule: str = "ours") -> Column:
-    """Hoeffding margin of a leaf with ``n`` samples.
-
-    ``rule="ours"``: ``ε = sqrt(ln(1/δ) / (2n))`` for gains in bits (range 1).
-    ``rule="literal"``: the original's ``sqrt(R² ln(1/δ) / 2 * n)``, which
-    grows with ``n`` because the division binds before the multiplication.
-    """
-    n = n.cast("double")
-    if rule == "literal":
-        log_inv = math.log(1.0 / delta) / math.log(LITERAL_E)
-        return F.sqrt(F.lit(LITERAL_RANGE * LITERAL_RANGE * log_inv / 2.0) * n)
-    return F.sqrt(F.lit(math.log(1.0 / delta)) / (2.0 * n))
+def hoeffding_bound(n: Column, delta: float) -> Column:
+    """Hoeffding margin ``sqrt(ln(1/δ) / (2n))`` of a leaf with ``n`` samples, for gains in bits (range 1)."""
+    return F.sqrt(F.lit(math.log(1.0 / delta)) / (2.0 * n.cast("double")))
 
 
-def decide_splits(
-    best: DataFrame, counts: DataFrame, delta: float = 0.9, tau: float = 0.15, rule: str = "ours"
-) -> DataFrame:
+def decide_splits(best: DataFrame, counts: DataFrame, delta: float = 0.9, tau: float = 0.15) -> DataFrame:
     """Add ``epsilon`` and ``should_split``.
 
-    ``rule="ours"``: ``g1 > 0 and (g1 - g2 > ε or ε < τ)``, with ``g1`` rounded
+    A leaf splits if ``g1 > 0 and (g1 - g2 > ε or ε < τ)``, with ``g1`` rounded
     to 12 places so that rounding noise is no gain.
-    ``rule="literal"``: ``(g1 - g2 > ε or g1 - g2 < τ) and g1 != H``, the
-    original test, which refuses perfect splits and accepts zero gains.
     """
-    eps = hoeffding_bound(F.col("n"), delta, rule)
+    eps = hoeffding_bound(F.col("n"), delta)
     gap = F.col("g1") - F.col("g2")
-    if rule == "literal":
-        split = ((gap > F.col("epsilon")) | (gap < F.lit(tau))) & (
-            F.round(F.col("g1"), GAIN_DIGITS) != F.round(F.col("entropy"), GAIN_DIGITS)
-        )
-    else:
-        split = (F.round(F.col("g1"), GAIN_DIGITS) > 0) & ((gap > F.col("epsilon")) | (F.col("epsilon") < F.lit(tau)))
+    split = (F.round(F.col("g1"), GAIN_DIGITS) > 0) & ((gap > F.col("epsilon")) | (F.col("epsilon") < F.lit(tau)))
     return best.join(counts.select(*LEAF, "n"), list(LEAF)).withColumn("epsilon", eps).withColumn("should_split", split)
 
 
-def search_splits(
-    stats: DataFrame, n_min: int = 5, delta: float = 0.9, tau: float = 0.15, rule: str = "ours"
-) -> DataFrame:
+def search_splits(stats: DataFrame, n_min: int = 5, delta: float = 0.9, tau: float = 0.15) -> DataFrame:
     """The whole search over statistics: decided splits of splittable leaves.
 
     The statistics of the splittable leaves are checkpointed once: the rank
@@ -282,7 +248,7 @@ def search_splits(
     leaves = splittable_leaves(stats, n_min).checkpoint(eager=True)
     s = stats.join(leaves.select(*LEAF), list(LEAF), "left_semi").checkpoint(eager=True)
     gains = information_gain(s, quartile_candidates(s))
-    return decide_splits(best_splits(gains, leaves, rule), leaves, delta, tau, rule)
+    return decide_splits(best_splits(gains, leaves), leaves, delta, tau)
 
 
 def approx_quartile_candidates(samples: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -9,6 +9,7 @@ from sylva.functions.time import utc_day
 from sylva.operators import metrics
 from sylva.operators import votes as vt
 from sylva.session import fresh_folder, job
+from sylva.sources.kafka import write_kafka
 from sylva.sources.sinks import read_vote_csv, write_votes_csv
 from sylva.sources.tables import read_table
 
@@ -39,9 +40,12 @@ def format_vote_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def publish_vote_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """Counted votes as unkeyed messages for the output topic."""
-    return vt.vote_frames(vt.dedupe_votes(_log(spark, folder)), OUTPUT_TOPIC)
+def publish_vote_frames(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+    """Counted votes as unkeyed messages for the output topic, sent there if Kafka ``servers`` are given."""
+    frames = vt.vote_frames(vt.dedupe_votes(_log(spark, folder)), OUTPUT_TOPIC)
+    if servers:
+        write_kafka(frames, servers)
+    return frames
 
 
 @job

@@ -161,3 +161,19 @@ def test_built_votes_with_edge_weights(spark):
     assert json.loads(got[8]["alert"]) == {"record_id": 8, "score": 0.5, "purpose": -5, "label": 0}
     # Record 9: batch 3 beats batch 0 for tree 0 (prediction 0, weight 0.001); tree 1 votes 0.
     assert 9 not in got
+
+
+def test_rejected_lines_go_to_quarantine(spark, data_dir, tmp_path):
+    folder, quarantine = str(data_dir / "odd"), str(tmp_path / "rejects")
+    records = ingest.parse_feed_records(spark, folder, quarantine)
+    kept = spark.read.parquet(quarantine)
+    rejects = ingest.reject_feed_lines(spark, folder)
+    assert kept.count() > 0 and kept.exceptAll(rejects).count() == rejects.exceptAll(kept).count() == 0
+    assert records.count() > 0
+
+
+def test_votes_are_sent_to_the_given_servers(spark, data_dir, monkeypatch):
+    sent = []
+    monkeypatch.setattr(vote_reports, "write_kafka", lambda frames, servers: sent.append((frames.count(), servers)))
+    frames = vote_reports.publish_vote_frames(spark, str(data_dir / "odd"), "broker:9092")
+    assert sent == [(frames.count(), "broker:9092")]

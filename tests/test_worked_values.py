@@ -140,25 +140,3 @@ def test_undefined_ratios_are_null(spark):
 def test_average_precision(spark):
     d = spark.createDataFrame([(0.9, 1), (0.8, 0), (0.7, 1), (0.1, 0)], "score double, label int")
     assert round(metrics.average_precision(d).first()["area"], 6) == 0.833333
-
-
-@pytest.mark.parametrize(
-    "labels,values,split,threshold",
-    [
-        ([0, 0, 1, 1, 1], [1, 2, 3, 4, 5], False, None),
-        ([0, 1, 0, 1, 1], [1, 2, 3, 4, 5], False, None),
-        ([0, 0, 1, 1, 1], [7, 7, 7, 7, 7], True, 7.0),
-    ],
-)
-def test_literal_rule_reproduces_the_original_decisions(spark, labels, values, split, threshold):
-    stats = splits.leaf_statistics(_samples(spark, values, labels))
-    d = splits.search_splits(stats, 5, 0.9, 0.15, rule="literal").first()
-    assert d["should_split"] is split
-    if split:
-        assert d["threshold"] == threshold
-
-
-@pytest.mark.parametrize("n,eps", [(5, 0.3557), (40, 1.0062), (200, 2.2499), (3224, 9.0333)])
-def test_literal_bound(spark, n, eps):
-    got = spark.range(1).select(splits.hoeffding_bound(F.lit(n), 0.9, "literal").alias("e")).first()["e"]
-    assert round(got, 4) == eps
