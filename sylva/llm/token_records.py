@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,9 +38,14 @@ from sylva.llm.storage import stored
 CHECKSUM_MASK = 0xA282EAD8
 #: Distinct words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+#: New words that the tokenizer gets in one call.
+BATCH_WORDS = 10_000
+#: Texts are encoded together up to about this size.
+GROUP_CHARACTERS = 1_000_000
 MANIFEST = "part int, name string, id_bytes int, records long, tokens long"
-_WORD_BREAK = re.compile(r"(?<=\S)(?=[ \n]\S)")
-_SPACES = re.compile(r"\s\s")
+#: A word with the white space before it, or white space at the end.  The tokenizers don't count U+001C to U+001F as such.
+_WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+_UNSIGNED = {2: "H", 4: "I"}
 
 
 def masked_checksum(data: bytes) -> int:
@@ -70,8 +76,8 @@ def unframe(data: memoryview, offset: int) -> bytes:
 class WordEncoder:
     """A byte-level BPE tokenizer that encodes each distinct word once.
 
-    Such tokenizers never join a word with a space or line feed that follows
-    it, so a text can be cut there without changing its tokens.
+    Such tokenizers never join a word with white space that follows it, so a
+    text can be cut there without changing its tokens.
     """
 
     def __init__(self, definition: str):
@@ -80,24 +86,33 @@ class WordEncoder:
         self.words: dict[str, bytes] = {}
 
     def pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.id_bytes}").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids, ``id_bytes`` bytes each."""
-        if _SPACES.search(text) or text[:1].isspace() or text[-1:].isspace():
-            words = _WORD_BREAK.split(text)
-        else:
-            first, *others = text.replace("\n", " \n").split(" ")
-            words = [first, *[word if word[0] == "\n" else " " + word for word in others]]
-        fresh = [word for word in dict.fromkeys(words) if word not in self.words]
-        if fresh:
-            if len(self.words) + len(fresh) > REMEMBERED_WORDS:
-                self.words.clear()
-                fresh = list(dict.fromkeys(words))
-            encodings = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-            for word, encoding in zip(fresh, encodings, strict=True):
-                self.words[word] = self.pack(encoding.ids)
-        return b"".join([self.words[word] for word in words])
+        return array(_UNSIGNED[self.id_bytes], ids).tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids, ``id_bytes`` bytes each."""
+        cut = [_WORDS.findall(text) for text in texts]
+        distinct = set().union(*cut)
+        fresh = [word for word in distinct if word not in self.words]
+        if len(self.words) + len(fresh) > REMEMBERED_WORDS:
+            self.words.clear()
+            fresh = list(distinct)
+        for first in range(0, len(fresh), BATCH_WORDS):
+            words = fresh[first : first + BATCH_WORDS]
+            encodings = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            self.words.update(zip(words, [self.pack(encoding.ids) for encoding in encodings], strict=True))
+        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+
+
+def text_groups(column: pa.Array) -> Iterator[list[str]]:
+    """The column's texts in order, in lists of about ``GROUP_CHARACTERS``; null counts as empty."""
+    group, characters = [], 0
+    for text in column:
+        group.append(text.as_py() or "")
+        characters += len(group[-1])
+        if characters >= GROUP_CHARACTERS:
+            yield group
+            group, characters = [], 0
+    yield group
 
 
 @lru_cache(maxsize=1)
@@ -127,8 +142,8 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
         name, index, offset = new_file_name(part, ".records"), [], 0
         with system.open_output_stream(f"{path}/{name}") as file:
             for batch in batches:
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                    ids = encoder.encode(text.as_py() or "") + end
+                encoded = (ids + end for group in text_groups(batch["text"]) for ids in encoder.encode(group))
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                     index.append((np.iinfo(np.int64).min if doc_id is None else doc_id, offset, len(ids) // width))
                     offset += file.write(frame(ids))
         table = np.array(index, "<i8").reshape(-1, 3)
