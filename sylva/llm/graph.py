@@ -2,15 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylva.llm.storage import stored
 
 
-def _fingerprint(links: DataFrame) -> tuple[int, int]:
-    row = links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-    return row[0], row[1]
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the links of each batch by links from every node to the smallest node it reaches within the batch."""
+    for batch in batches:
+        parent: dict[int, int] = {}
+
+        def root(node: int, parent: dict[int, int] = parent) -> int:
+            top = node
+            while (above := parent.setdefault(top, top)) != top:
+                top = above
+            while parent[node] != top:
+                parent[node], node = top, parent[node]
+            return top
+
+        for one, other in zip(batch["node"].to_pylist(), batch["root"].to_pylist(), strict=True):
+            low, high = sorted((root(one), root(other)))
+            parent[high] = low
+        stars = [(node, top) for node in parent if (top := root(node)) != node]
+        nodes, roots = zip(*stars, strict=True) if stars else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(roots, pa.int64())], ["node", "root"])
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    return stored(links.mapInArrow(_contract, "node long, root long"), "links")
+
+
+def _settled(stars: DataFrame) -> bool:
+    """Whether every node has one root and no root has another."""
+    parents = stars.unionByName(stars.select(F.col("root").alias("node"), "root"))
+    return parents.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,38 +47,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the long columns ``a`` and ``b``.  A node that is its own
     root, or that has no link, is absent; an empty table gives an empty table.
-    Each pass moves a node's larger neighbours, then its smaller ones, to its
-    smallest neighbour, so the number of passes grows with the logarithm of the
-    longest chain, and no pass gathers a node's neighbours in one place.
+    Links are first contracted within batches of rows.  Each pass then moves a
+    node's larger neighbours, then its smaller ones, to its smallest neighbour,
+    so the number of passes grows with the logarithm of the longest chain, and
+    no pass gathers a node's neighbours in one place.
     """
-    stars = (
-        links.where(F.col("a") != F.col("b"))
-        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-        .distinct()
-    )
-    stars = stored(stars, "links")
-    before = _fingerprint(stars)
-    while before[0]:
+    stars = _contracted(links.select(F.col("a").alias("node"), F.col("b").alias("root")))
+    while not _settled(stars):
         both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
         lowest = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low"))
-        larger = (
-            both.where("root > node")
-            .join(lowest, "node")
-            .select(F.col("root").alias("node"), F.col("low").alias("root"))
-            .distinct()
-        )
-        larger = stored(larger, "links")
+        larger = both.where("root > node").join(lowest, "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        larger = stored(larger.distinct(), "links")
         lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
         smaller = (
             larger.join(lowest, "node")
             .where("root != low")
             .select(F.col("root").alias("node"), F.col("low").alias("root"))
             .unionByName(lowest.select("node", F.col("low").alias("root")))
-            .distinct()
         )
-        stars = stored(smaller, "links")
-        after = _fingerprint(stars)
-        if after == before:
-            break
-        before = after
-    return stars
+        stars = _contracted(smaller.distinct())
+    return stars.distinct()

@@ -335,7 +335,7 @@ def similar_document_groups(
     links = _similar(_compared_with_head(runs, classes, percent), classes, texts, width, percent)
     roots = connected_components(links)
     more = _similar(_compared_in_tiles(runs, roots, classes, percent), classes, texts, width, percent)
-    roots = connected_components(links.unionByName(more))
+    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     # A component is named by its smallest document, a class by its hash.
     grouped = classes.select("class", "id").join(roots.withColumnRenamed("node", "class"), "class", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "class"))
