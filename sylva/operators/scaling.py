@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sylva.operators.ordered import running_totals
 from sylva.operators.records import unsigned_zero
 
 N_BINS = 256
 
 
-def _long_features(records: DataFrame) -> DataFrame:
-    return records.select(F.posexplode(unsigned_zero(F.col("features"))).alias("feature_id", "x")).withColumn(
+def _long_features(records: DataFrame, *keep: str) -> DataFrame:
+    return records.select(*keep, F.posexplode(unsigned_zero(F.col("features"))).alias("feature_id", "x")).withColumn(
         "feature_id", F.col("feature_id").cast("int")
     )
 
@@ -72,3 +73,26 @@ def feature_bin_edges(train: DataFrame, n_bins: int = N_BINS, accuracy: int = 10
     return per_feature.select("feature_id", F.posexplode("edges").alias("k", "edge")).select(
         "feature_id", (F.col("k") + 1).cast("int").alias("k"), "edge"
     )
+
+
+def feature_drift(train: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per ``day`` and feature of ``scored``: its record count and its Kolmogorov-Smirnov distance from ``train``.
+
+    The distance is the greatest difference between the two distribution
+    functions.  Between two of the day's values its own function stands still,
+    so the greatest difference lies at one of them or just before it.  It is
+    NULL without training records.
+    """
+    key = ["feature_id", "x"]
+    trained = _long_features(train).groupBy(*key).agg(F.count("*").alias("trained"))
+    daily = _long_features(scored, "day").groupBy("day", *key).agg(F.count("*").alias("n")).checkpoint(eager=True)
+    every = trained.unionByName(daily.select(*key, F.lit(0).cast("long").alias("trained")))
+    every = every.groupBy(*key).agg(F.sum("trained").alias("trained")).checkpoint(eager=True)
+    joined = running_totals(daily, ["day", "feature_id"], "x", ["n"]).join(
+        running_totals(every, ["feature_id"], "x", ["trained"]), key
+    )
+    at = F.abs(F.expr("cum_n / tot_n - cum_trained / nullif(tot_trained, 0)"))
+    before = F.abs(F.expr("(cum_n - n) / tot_n - (cum_trained - trained) / nullif(tot_trained, 0)"))
+    return joined.groupBy("day", "feature_id").agg(
+        F.sum("n").alias("n_scored"), F.max(F.greatest(at, before)).alias("drift")
+    )

@@ -70,6 +70,21 @@ def score_saved_forest(spark: SparkSession, folder: str) -> DataFrame:
     return decide(rec.scored(valid), forest)
 
 
+@job
+def compare_forest_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud metrics of every saved forest version on the labelled test transactions, to choose the one to serve."""
+    trees, nodes = read_table(spark, folder, "forest_trees"), read_table(spark, folder, "forest_nodes")
+    valid = rec.valid_transactions(read_table(spark, folder, "tx_records"))
+    tests = valid.where("purpose = -5").checkpoint(eager=True)
+    columns = ("tp", "fp", "fn", "tn", "precision", "recall", "f1", "pr_auc")
+    reports = spark.createDataFrame([], "version long, tp long, fp long, fn long, tn long, precision double, "
+                                        "recall double, f1 double, pr_auc double")
+    for row in trees.select("version").distinct().orderBy("version").collect():
+        report = metrics.fraud_report(decide(tests, mdl.forest_at(trees, nodes, row.version)))
+        reports = reports.unionByName(report.select(F.lit(row.version).cast("long").alias("version"), *columns))
+    return reports
+
+
 @job
 def leaf_majority(spark: SparkSession, folder: str) -> DataFrame:
     """Class counts and majority label (ties to fraud) of each reached leaf over training rows."""
@@ -191,3 +206,43 @@ FROM forest_nodes WHERE version = (SELECT v FROM v) AND tree_id <> 2
 UNION ALL
 SELECT (SELECT v FROM v) + 1, tree_id, 1, 0, NULL, NULL, NULL, 0, 0, 0
 FROM forest_trees WHERE version = (SELECT v FROM v) AND tree_id = 2"""
+
+VERSION_METRICS_SQL = "WITH " + VALID_TX_CTE + """, tests AS (
+  SELECT * FROM valid WHERE purpose = -5
+), walk AS (
+  WITH RECURSIVE w(version, record_id, tree_id, node_id) AS (
+    SELECT t.version, v.record_id, t.tree_id, 1::BIGINT FROM tests v, forest_trees t
+    UNION ALL
+    SELECT w.version, w.record_id, w.tree_id, c.node_id
+    FROM w
+    JOIN forest_nodes n ON n.version = w.version AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+    JOIN tests v ON v.record_id = w.record_id
+    JOIN forest_nodes c ON c.version = w.version AND c.tree_id = w.tree_id
+      AND c.node_id = 2 * w.node_id + CASE WHEN v.features[n.feature_id + 1] >= n.threshold THEN 0 ELSE 1 END
+    WHERE n.feature_id IS NOT NULL
+  )
+  SELECT version, record_id, tree_id, max(node_id) AS node_id FROM w GROUP BY ALL
+), d AS (
+  SELECT w.version, w.record_id, any_value(v.label) AS label,
+         round(CASE WHEN sum(t.weight) > 0 THEN sum(t.weight * coalesce(n.prediction, 0)) / sum(t.weight)
+                    ELSE avg(coalesce(n.prediction, 0)) END, 12) AS score
+  FROM walk w JOIN tests v USING (record_id) JOIN forest_trees t USING (version, tree_id)
+  LEFT JOIN forest_nodes n USING (version, tree_id, node_id)
+  GROUP BY w.version, w.record_id
+), c AS (
+  SELECT version, count(*) FILTER (WHERE score >= 0.5 AND label = 1) AS tp,
+         count(*) FILTER (WHERE score >= 0.5 AND label = 0) AS fp,
+         count(*) FILTER (WHERE score < 0.5 AND label = 1) AS fn,
+         count(*) FILTER (WHERE score < 0.5 AND label = 0) AS tn
+  FROM d GROUP BY version
+), flagged AS (
+  SELECT version, label,
+         avg(label) OVER (PARTITION BY version ORDER BY score DESC RANGE UNBOUNDED PRECEDING) AS precision_here
+  FROM d
+), area AS (
+  SELECT version, avg(precision_here) FILTER (WHERE label = 1) AS pr_auc FROM flagged GROUP BY version
+)
+SELECT version, coalesce(tp, 0) AS tp, coalesce(fp, 0) AS fp, coalesce(fn, 0) AS fn, coalesce(tn, 0) AS tn,
+       tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall,
+       CASE WHEN tp + fp > 0 AND tp + fn > 0 AND tp > 0 THEN 2 * tp / (2 * tp + fp + fn) END AS f1, pr_auc
+FROM (SELECT DISTINCT version FROM forest_trees) LEFT JOIN c USING (version) LEFT JOIN area USING (version)"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sylva.functions.time import utc_day
 from sylva.operators import model as mdl
 from sylva.operators import records as rec
 from sylva.operators import sampling, scaling
@@ -83,6 +84,14 @@ def normalize_minmax(spark: SparkSession, folder: str) -> DataFrame:
     return scaling.normalize_minmax(valid, scaling.fit_feature_stats(rec.training(valid)))
 
 
+@job
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and feature, how far the scored transactions have moved from the training ones (0 to 1)."""
+    valid = _valid(spark, folder)
+    scored = rec.scored(valid).select(utc_day(valid, "event_time").alias("day"), "features")
+    return scaling.feature_drift(rec.training(valid), scored)
+
+
 @job
 def feature_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
     """255 approximate quantile edges per feature, to bin values for the learner."""
@@ -200,3 +209,23 @@ stats AS (
   FROM valid v, stats s GROUP BY v.record_id, v.purpose, v.label
 )
 SELECT * FROM scaled"""
+
+FEATURE_DRIFT_SQL = "WITH " + VALID_TX_CTE + """,
+long AS (
+  SELECT purpose, CAST(event_time AS DATE) AS day, CAST(i AS INTEGER) AS feature_id, features[i + 1] AS x
+  FROM valid, range(8) r(i)
+), steps AS (
+  SELECT day, feature_id, x, 1 AS scored, 0 AS trained FROM long WHERE purpose <> 5
+  UNION ALL
+  SELECT d.day, feature_id, t.x, 0, 1
+  FROM (SELECT DISTINCT day, feature_id FROM long WHERE purpose <> 5) d
+  JOIN (SELECT feature_id, x FROM long WHERE purpose = 5) t USING (feature_id)
+), shares AS (
+  SELECT day, feature_id, scored, sum(scored) OVER up_to_x / sum(scored) OVER every_x AS scored_share,
+         sum(trained) OVER up_to_x / nullif(sum(trained) OVER every_x, 0) AS trained_share
+  FROM steps
+  WINDOW up_to_x AS (PARTITION BY day, feature_id ORDER BY x RANGE UNBOUNDED PRECEDING),
+         every_x AS (PARTITION BY day, feature_id)
+)
+SELECT day, feature_id, CAST(sum(scored) AS BIGINT) AS n_scored, max(abs(scored_share - trained_share)) AS drift
+FROM shares GROUP BY day, feature_id"""
