@@ -280,14 +280,14 @@ def test_benchmark_items_are_found_with_edits(spark, odd_documents, no_documents
     for number in range(120):
         item = draw.randrange(len(items))
         copy = list(decontamination.normalised(items[item]))
-        for _ in range(draw.randint(0, 9)):
+        for _ in range(draw.randint(0, 18)):
             place = draw.randrange(len(copy))
             copy[place : place + 1] = draw.choice(["", "#", copy[place] + "#"])
         text = "".join(draw.choices(letters, k=200)) + "".join(copy).upper() + "".join(draw.choices(letters, k=200))
         rows.append((number, text))
         for other, known in enumerate(items):
             known = decontamination.normalised(known)
-            if edit_distance_to_part(known, decontamination.normalised(text)) <= int(len(known) * 0.05):
+            if edit_distance_to_part(known, decontamination.normalised(text)) <= int(len(known) * 0.1):
                 expected.add((number, other))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([*enumerate(items), (50, None), (51, ""), (52, "the"), (None, "x" * 60)], "item_id long, text string")
@@ -298,6 +298,16 @@ def test_benchmark_items_are_found_with_edits(spark, odd_documents, no_documents
     assert decontamination.find_benchmark_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_replaced_word_does_not_hide_a_benchmark_item():
+    item = "which of these rivers carries the most water into the northern sea each year, on average?"
+    search = decontamination.ItemSearch(((1, item), (2, "who wrote it?"), (3, "art")), 0.1, 40)
+    text = f"so {item.replace('carries', 'delivers')} he asked"
+    (name, distance, start, end), = search.find(text)
+    assert (name, text[start:end]) == (1, text[3:-9]) and 4 < distance <= 8
+    assert search.find("and who wrote it? we start") == [(2, 0, 4, 17)]
+    assert search.find("start, art") == [(3, 0, 7, 10)]
+
+
 def held_out_accuracy(rows: list, label: str, folds: int, fold: int, threshold: float) -> tuple[float, float]:
     """Accuracy on the held-out documents, and that of always giving the more frequent label."""
     held = [r for r in rows if r[label] in (0, 1) and zlib.crc32(str(r.doc_id).encode()) % folds == fold]
