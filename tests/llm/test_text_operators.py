@@ -206,6 +206,17 @@ def test_weak_parts_are_reported_only_together():
     assert found_secrets(together.replace("\nkey", "\n" + "word " * 100 + "key")) == []
 
 
+def test_parts_in_unquoted_settings_are_linked(spark):
+    # Invented credentials.
+    key, opaque = "AKIA" + "Z9" * 8, "aB3/" * 10
+    text = f"AWS_ACCESS_KEY_ID={key}\nAWS_SECRET_ACCESS_KEY={opaque}\n"
+    assert found_secrets(text) == [("access", key), ("opaque", opaque)]
+    assert found_secrets(f"MAIL_USER=somebody\nMAIL_KEY={opaque}") == [("login", "somebody"), ("opaque", opaque)]
+    assert found_secrets(f"MAIL_KEY={opaque}") == []
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert secrets.redact_secrets(docs).first().text == "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\n"
+
+
 def test_redaction_and_odd_tables(spark, odd_documents, no_documents):
     text = "é token = abcdefghijklmnop and 0123456789abcdef0123, done"
     docs = spark.createDataFrame([(1, text), (2, None), (3, "clean")], "doc_id long, text string")
