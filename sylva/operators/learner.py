@@ -98,9 +98,9 @@ def learn_batch(
     it only once it has seen training data), then inserted into every tree
     with its Poisson weight; leaves whose buffers justify it split, and their
     buffers are dropped.  The batch's rows in a split leaf move on into its
-    children, which are searched in turn, so a tree can deepen by up to
-    ``params.levels_per_batch`` levels in one batch.  Intermediates are checkpointed,
-    which keeps every plan short and the step restartable.
+    children, which are searched in turn, until no leaf above
+    ``params.max_depth`` splits.  Intermediates are checkpointed, which keeps
+    every plan short and the step restartable.
     """
     v1 = forest.version + 1
     rows = routed_training(train, forest, params).withColumn("depth", F.lit(0)).checkpoint(eager=True)
@@ -112,7 +112,7 @@ def learn_batch(
     fresh = sp.leaf_statistics(weighted_samples(rows, forest), "w")
     searched = (sp.merge_statistics(stats, fresh) if stats is not None else fresh).checkpoint(eager=True)
     n_nodes, kept = forest.n_nodes, None
-    for level in range(params.levels_per_batch):
+    while True:
         decided = sp.search_splits(searched, params.n_min, params.delta, params.tau).checkpoint(eager=True)
         current = mdl.Forest(forest.version, forest.trees, nodes, forest.tree_rows, n_nodes, forest.max_depth)
         grown, split_leaves = grow(current, decided, params.max_depth)
@@ -121,8 +121,8 @@ def learn_batch(
         split_side = F.broadcast(split_leaves) if bounded else split_leaves
         rest = searched.join(split_side, list(LEAF), "left_anti")
         kept = rest if kept is None else kept.unionByName(rest)
-        if level == params.levels_per_batch - 1 or split_leaves.isEmpty():
-            break
+        if split_leaves.isEmpty():
+            return trees_next, grown, kept
         grown = grown.checkpoint(eager=True)
         just_split = grown.join(split_side, list(LEAF), "left_semi")
         rows = _advance(rows.join(split_side, list(LEAF), "left_semi"), just_split, forest, bounded).checkpoint(eager=True)
@@ -131,7 +131,6 @@ def learn_batch(
         nodes = _with_counts(grown, reached, add=True, balanced=params.balanced).checkpoint(eager=True)
         n_nodes = nodes.count()
         searched = sp.leaf_statistics(weighted_samples(rows, forest), "w").checkpoint(eager=True)
-    return trees_next, grown, kept
 
 
 def _advance(rows: DataFrame, splits: DataFrame, forest: mdl.Forest, bounded: bool) -> DataFrame:

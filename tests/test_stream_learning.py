@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sylva.functions.hashing import HASH_SPACE, poisson_cuts
 from sylva.functions.wire import parse_decimal, parse_integer
-from sylva.operators import splits
+from sylva.operators import learner, model, splits
+from sylva.operators.growth import LearnerParams
 from sylva.plans import streams
 from sylva.sources.files import read_line_files_batch
 from sylva.streaming import consumers
@@ -23,6 +24,22 @@ def test_one_batch_is_enough_to_flag_fraud(spark, data_dir):
     assert 2 * caught / (flagged + frauds) > flagging_all
 
 
+def test_one_batch_grows_trees_until_no_leaf_splits(spark):
+    # Classes alternate along the value, so each level can only set a few stripes apart.
+    rows = [(i, i // 20 % 2, [float(i)]) for i in range(1280)]
+    train = spark.createDataFrame(rows, "record_id long, label int, features array<double>")
+    params = LearnerParams(n_trees=1, n_features=1, m=1, max_depth=7)
+    trees, nodes = model.init_forest(spark, 1, 1, 1, params.seed, 0)
+    _, grown, kept = learner.learn_batch(model.forest_at(trees, nodes, 0), None, train, params)
+    open_leaves = grown.where(f"feature_id is null and depth < {params.max_depth}").select("tree_id", "node_id")
+    decided = splits.search_splits(kept, params.n_min, params.delta, params.tau).where("should_split")
+    assert decided.join(open_leaves, ["tree_id", "node_id"]).count() == 0
+    assert grown.agg(F.max("depth")).first()[0] > 4
+    # Every leaf's records are in its statistics.
+    leaves = grown.where("feature_id is null and n0 + n1 > 0").select("tree_id", "node_id")
+    assert leaves.join(kept, ["tree_id", "node_id"], "left_anti").count() == 0
+
+
 def test_decisions_do_not_depend_on_micro_batches(spark, scratch):
     # Invented votes: each scoring batch arrives in two files, one per micro-batch.
     rows = [(b, r, t, (r + t) % 2, 1, -5, 0.5 + t / 10) for b in range(3) for r in range(20) for t in range(5)]
