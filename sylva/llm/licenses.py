@@ -4,6 +4,7 @@ Licence notices are made of stock sentences.  Each sentence of a text is
 normalised and looked up among the known ones, which gives a sequence of
 sentence identifiers; rules say which sequences stand for which licence.  The
 longest rule that fits wins, so a notice of several sentences is found whole.
+``SPDX-License-Identifier`` lines name their licence themselves.
 """
 
 from __future__ import annotations
@@ -31,6 +32,14 @@ SENTENCES = {
     "gpl3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl2-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;",
     "gpl2-version": "either version 2 of the License, or (at your option) any later version.",
+    "gpl3-version": "either version 3 of the License, or (at your option) any later version.",
+    "library-free": "This library is free software:",
+    "library-later": "you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation;",
+    "lgpl-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation;",
+    "lgpl21-version": "either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl3-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl-later": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation;",
+    "agpl3-later": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "bsd-redistribute": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
@@ -54,8 +63,6 @@ RULES = {
     ("mit-grant",): "MIT",
     ("mit-short",): "MIT",
     ("mit-licensed",): "MIT",
-    ("gpl-free", "gpl3-later"): "GPL-3.0-or-later",
-    ("gpl-free", "gpl2-later", "gpl2-version"): "GPL-2.0-or-later",
     ("gpl3-short",): "GPL-3.0-only",
     ("bsd-redistribute", "bsd-source", "bsd-binary", "bsd-endorse"): "BSD-3-Clause",
     ("bsd-redistribute", "bsd-source", "bsd-binary"): "BSD-2-Clause",
@@ -66,18 +73,38 @@ RULES = {
     ("cc-by-sa",): "CC-BY-SA-4.0",
     ("cc-by-long",): "CC-BY-4.0",
     ("unlicense",): "Unlicense",
+} | {
+    (free, *terms): licence
+    for free in ("gpl-free", "library-free")
+    for terms, licence in {
+        ("gpl3-later",): "GPL-3.0-or-later",
+        ("gpl2-later", "gpl3-version"): "GPL-3.0-or-later",
+        ("gpl2-later", "gpl2-version"): "GPL-2.0-or-later",
+        ("library-later", "gpl2-version"): "LGPL-2.0-or-later",
+        ("lgpl-later", "lgpl21-version"): "LGPL-2.1-or-later",
+        ("lgpl-later", "gpl3-version"): "LGPL-3.0-or-later",
+        ("lgpl3-later",): "LGPL-3.0-or-later",
+        ("agpl-later", "gpl3-version"): "AGPL-3.0-or-later",
+        ("agpl3-later",): "AGPL-3.0-or-later",
+    }.items()
 }
 
 #: Every known sentence has one of these words; other texts are passed over.
 HINTS = ("licen", "permi", "redistribut", "software", "copyright", "cc by")
 
 _END = re.compile(r"[.:;!?][\"')]*(?=\s|$)|\n[ \t\r#*;%>/-]*(?=\n)")
-_DECORATION = re.compile(r"^[ \t]*(?:[#*;%>-]+|//+|/\*+|\d[.)]|\(?[a-z]\))?[ \t]*", re.MULTILINE)
+_DECORATION = re.compile(r"^[ \t]*(?:(?:[#*;%>-]+|//+|/\*+|\(?\d[.)](?!\S)|\(?[a-z]\))[ \t]*)*", re.MULTILINE)
+_HOLDER = re.compile(r"^neither the names? of .{1,200}? nor the names of (?:(?:its|their|any|the|other) )?contributors\b")
+#: A holder's name may have a full stop inside.
+_HOLDER_BEGINS = re.compile(r"neither the names? of(?: [a-z0-9]+){1,12}")
+_SPDX_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?\)*"
+_SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)")
 
 
 def normalised(sentence: str) -> str:
-    """Lower-case words and numbers only; comment marks, list marks and punctuation don't count."""
-    return " ".join(re.findall(r"[a-z0-9]+", _DECORATION.sub("", sentence).lower()))
+    """Lower-case words and numbers only; comment marks, list marks, punctuation and the holder's name don't count."""
+    words = " ".join(re.findall(r"[a-z0-9]+", _DECORATION.sub("", sentence).lower()))
+    return _HOLDER.sub("neither the name of the copyright holder nor the names of its contributors", words)
 
 
 KNOWN = {normalised(sentence): name for name, sentence in SENTENCES.items()}
@@ -101,7 +128,9 @@ def known_sentences(text: str) -> Iterator[tuple[str | None, int, int]]:
         hit = next(((KNOWN[key], b) for key, b in zip(keys, begins, strict=True) if key in KNOWN), None)
         if hit:
             yield hit[0], hit[1], end
-        elif any(key in _BEGINNINGS for key in keys):
+        elif not keys[0] and len(begins) < _MOST_LINES:
+            continue  # only marks, such as the number of a condition
+        elif any(key in _BEGINNINGS or _HOLDER_BEGINS.fullmatch(key) for key in keys):
             continue  # the beginning of a known sentence with a stop inside
         else:
             yield None, start, end
@@ -114,7 +143,7 @@ def licences(text: str) -> list[tuple[str, list[str], int, int]]:
     if not any(hint in lower for hint in HINTS):
         return []
     sentences = list(known_sentences(text))
-    found, at = [], 0
+    found, at = [(m[1], ["spdx"], m.start(), m.end()) for m in _SPDX.finditer(text)], 0
     while at < len(sentences):
         if sentences[at][0]:
             for length in range(min(max(map(len, RULES)), len(sentences) - at), 0, -1):
@@ -124,7 +153,7 @@ def licences(text: str) -> list[tuple[str, list[str], int, int]]:
                     at += length - 1
                     break
         at += 1
-    return found
+    return sorted(found, key=lambda notice: notice[2])
 
 
 def find_licences(docs: DataFrame) -> DataFrame:

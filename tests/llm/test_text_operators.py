@@ -255,6 +255,52 @@ def test_licence_notices():
     assert licenses.licences("The license plate of the software company.") == []
 
 
+BSD_HEADER = """/*
+ * Copyright 2008 Google Inc.  All rights reserved.
+ *
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are
+ * met:
+ *
+ * 1. Redistributions of source code must retain the above copyright
+ *    notice, this list of conditions and the following disclaimer.
+ * 2. Redistributions in binary form must reproduce the above
+ *    copyright notice, this list of conditions and the following disclaimer
+ *    in the documentation and/or other materials provided with the
+ *    distribution.
+ * 3. Neither the name of Google Inc. nor the names of its
+ *    contributors may be used to endorse or promote products derived from
+ *    this software without specific prior written permission.
+ *
+ * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS".
+ */"""
+LGPL_HEADER = """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version.
+"""
+AGPL_HEADER = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+
+
+def test_whole_notices_with_numbers_and_names():
+    def names(text: str) -> list[str]:
+        return [name for name, *_ in licenses.licences(text)]
+
+    assert names(BSD_HEADER) == ["BSD-3-Clause"]
+    assert names(re.sub(r"\d\. ", "* ", BSD_HEADER)) == ["BSD-3-Clause"]
+    assert names(re.sub(r"(?m)^( \*|/\*| \*/)", "", BSD_HEADER)) == ["BSD-3-Clause"]
+    assert names(re.sub(r"(?s) \* 3\..*permission\.\n", "", BSD_HEADER)) == ["BSD-2-Clause"]
+    assert names(LGPL_HEADER) == ["LGPL-2.1-or-later"]
+    assert names(AGPL_HEADER) == ["AGPL-3.0-or-later"]
+    assert names("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\nint x;\n" + BSD_HEADER) == [
+        "(GPL-2.0-only WITH Linux-syscall-note) OR MIT", "BSD-3-Clause"
+    ]
+
+
 def test_every_known_sentence_is_recognised():
     for name, sentence in licenses.SENTENCES.items():
         assert [n for n, _, _ in licenses.known_sentences(sentence)] == [name]
