@@ -12,6 +12,7 @@ from sylva.operators.growth import LearnerParams
 from sylva.plans import streams
 from sylva.sources.files import read_line_files_batch
 from sylva.streaming import consumers
+from sylva.streaming.forest_job import ConsoleVoteSink
 
 
 def test_one_batch_is_enough_to_flag_fraud(spark, data_dir):
@@ -59,6 +60,22 @@ def test_decisions_do_not_depend_on_micro_batches(spark, scratch):
     assert len(decided(1)) == 60
 
 
+def test_printed_votes_are_never_collected_at_once(spark, scratch, capsys, monkeypatch):
+    # Invented votes.
+    rows = [(r, r % 2, None, -10, 0, 0.5) for r in range(50)]
+    votes = spark.createDataFrame(
+        rows, "record_id long, prediction int, label int, purpose int, tree_id int, weight double"
+    )
+    for at_once in ("show", "collect", "toPandas"):
+        monkeypatch.delattr(type(votes), at_once)
+    sink = ConsoleVoteSink(f"{scratch}/votes")
+    sink.write(votes, 3)
+    printed = capsys.readouterr().out
+    assert "Batch: 3" in printed and sum(line.endswith("0.5") or "\t0.5\t" in line for line in printed.splitlines()) == 50
+    sink.write(votes.limit(0), 4)
+    assert "0.5" not in capsys.readouterr().out
+
+
 def test_rounding_noise_is_no_gain(spark):
     best = spark.createDataFrame([(0, 1, 0, 1.0, 5e-17, 0.0), (0, 2, 0, 1.0, 0.2, 0.0)],
                                  "tree_id int, node_id long, feature_id int, threshold double, g1 double, g2 double")
