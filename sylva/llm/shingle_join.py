@@ -17,9 +17,8 @@ segments finds them.  Sets meet in size bands, each with its own segment count.
 All classes of a segment are first compared with its smallest class only, which
 joins most groups of near copies in linear work.  Classes that share a segment
 but are still unconnected are then compared among themselves, in tiles of
-bounded size.  A segment that very many classes share (a line that many
-documents quote) takes part in that only for classes that have too few rarer
-segments to find all their partners.
+bounded size.  That includes segments that very many classes share (a line that
+many documents quote): long texts agree in few segments, which can be just these.
 """
 
 from __future__ import annotations
@@ -39,8 +38,6 @@ from sylva.llm.words import mix, shingle_sets
 
 #: Chance to overlook a pair with the lowest accepted similarity and the most unequal sizes.
 MISS_CHANCE = 1e-6
-#: A segment held by more classes is a frequent one.
-FREQUENT_CLASSES = 200
 #: Classes compared with each other in one tile of a segment.
 TILE_CLASSES = 2000
 #: Groups of keys of which each class names its smallest, to tell where a pair was found before.
@@ -117,17 +114,16 @@ def _sign(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signed = [
-                (len(s), _set_class(s), bit_sketch(s), len(segment_keys(s, percent))) if len(s) else (0, None, None, 0)
+                (len(s), _set_class(s), bit_sketch(s)) if len(s) else (0, None, None)
                 for s in shingle_sets(batch["text"], width)
             ]
-            sizes, classes, sketches, segments = zip(*signed, strict=True) if signed else ((), (), (), ())
+            sizes, classes, sketches = zip(*signed, strict=True) if signed else ((), (), ())
             columns = [
                 pa.array(sizes, pa.int64()),
                 pa.array(classes, pa.int64()),
                 pa.array(sketches, pa.binary()),
-                pa.array(segments, pa.int64()),
             ]
-            yield pa.RecordBatch.from_arrays([batch["id"], *columns], ["id", "size", "class", "sketch", "segments"])
+            yield pa.RecordBatch.from_arrays([batch["id"], *columns], ["id", "size", "class", "sketch"])
 
     return run
 
@@ -262,17 +258,8 @@ def _compared_in_tiles(runs: DataFrame, roots: DataFrame, classes: DataFrame, pe
         "root", F.coalesce("root", "class")
     )
     held_by = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("held"))
-    unsettled = held_by.where("low != high and held > 2").select("key", (F.col("held") > FREQUENT_CLASSES).alias("frequent"))
-    rows = stored(placed.where("class != head").join(unsettled, "key").select("key", "class", "root", "frequent"), "open")
-    few_rare = (
-        rows.where("frequent")
-        .groupBy("class")
-        .agg(F.count("*").alias("crowded"))
-        .join(classes.select("class", "segments"), "class")
-        .where("4 * crowded > segments")
-        .select("class")
-    )
-    rows = rows.where("not frequent").unionByName(rows.where("frequent").join(few_rare, "class", "left_semi").select(*rows.columns))
+    unsettled = held_by.where("low != high and held > 2").select("key")
+    rows = stored(placed.where("class != head").join(unsettled, "key").select("key", "class", "root"), "open")
     group = F.pmod("key", F.lit(KEY_GROUPS))
     smallest = [F.coalesce(F.min(F.when(group == i, F.col("key"))), F.lit((1 << 63) - 1)).alias(f"first_{i}") for i in range(KEY_GROUPS)]
     described = classes.select("class", "size", "sketch").join(rows.groupBy("class").agg(*smallest), "class")
@@ -318,11 +305,11 @@ def similar_document_groups(
     about one in a million, a more similar one with a much smaller chance.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    signed = stored(texts.mapInArrow(_sign(width, percent), "id long, size long, class long, sketch binary, segments long"), "signed")
+    signed = stored(texts.mapInArrow(_sign(width, percent), "id long, size long, class long, sketch binary"), "signed")
     classes = stored(
         signed.where("size > 0")
         .groupBy("class")
-        .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.first("segments").alias("segments")),
+        .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")),
         "classes",
     )
     runs = stored(

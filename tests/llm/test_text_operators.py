@@ -100,6 +100,18 @@ def test_near_duplicate_groups_of_odd_tables(odd_documents, no_documents):
     assert shingle_join.similar_document_groups(no_documents).count() == 0
 
 
+def test_pairs_that_agree_only_in_a_crowded_segment_are_compared(spark):
+    draw = np.random.default_rng(5)
+    sketches = [shingle_join.bit_sketch(draw.integers(0, 1 << 63, 100).astype(np.uint64)) for _ in range(300)]
+    sketches[2] = sketches[1]
+    classes = spark.createDataFrame(
+        [(i, 100, bytearray(sketch), 100) for i, sketch in enumerate(sketches)], "class long, size long, sketch binary, segments long"
+    )
+    runs = classes.selectExpr("7L as key", "class", "0L as head")
+    roots = spark.createDataFrame([], "node long, root long")
+    assert [tuple(r) for r in shingle_join._compared_in_tiles(runs, roots, classes, 75).collect()] == [(1, 2)]
+
+
 def test_runs_of_shared_segments_do_not_depend_on_batches():
     draw = np.random.default_rng(0)
     rows = sorted(zip(draw.integers(0, 40, 300).tolist(), draw.integers(0, 9, 300).tolist(), strict=True))
