@@ -1,63 +1,63 @@
-"""Training the forest: online steps over micro-batches and level-wise batch fits.
+"""Training the forest: online steps over micro-batches and batch fits.
 
 Both learners keep the model as tables and the data distributed:
 
 * :func:`learn_batch` folds one batch of training records into a model
   version (test-then-train accuracy, bagging, path counts, buffered leaf
-  statistics, split search over several levels) and returns the next version;
-* :func:`fit` grows a forest from a static table one level per pass; after
-  each pass only the rows sitting in the leaves that split move down one
-  node, through a broadcast join on the split table, and only those rows
-  are written again.
-
-Every pass ends in ``checkpoint()``, which writes to the session's shared
-checkpoint folder, so plans do not grow with the depth and a lost executor
-recomputes at most one level.
+  statistics, growth until no leaf splits) and returns the next version;
+* :func:`fit` grows trees from their roots on a static table.
+
+Features are binned once, by edges that stay with the model, so a leaf's
+statistics have at most one row per bin.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.operators import model as mdl
 from sylva.operators import splits as sp
-from sylva.operators.growth import LearnerParams, grow, path_counts, routed_training, weighted_samples
+from sylva.operators.growth import LearnerParams, grow_until_settled, path_counts, path_leaves
+from sylva.operators.histograms import bin_edges, with_codes
 from sylva.operators.sampling import with_bag_weight
+from sylva.operators.walk import walked
+from sylva.session import stored
 
 LEAF = sp.LEAF
 
 
-def _majority(n0, n1, fallback):
-    """Leaf label: 0 if legitimate outnumbers fraud, else 1; empty leaves keep ``fallback``."""
-    return F.when((n0 + n1) > 0, F.when(n0 > n1, F.lit(0)).otherwise(F.lit(1))).otherwise(fallback)
-
-
-def _with_counts(nodes: DataFrame, counts: DataFrame, add: bool, balanced: bool = False) -> DataFrame:
-    """Nodes with path counts added (``add``) or replaced, and leaf labels refreshed.
+def _next_nodes(forest: mdl.Forest, reached: DataFrame, grown: DataFrame, balanced: bool, version: int) -> DataFrame:
+    """The grown node table with its class counts and leaf labels.
 
-    With ``balanced`` a leaf predicts fraud when its fraud share is at least
-    the share at its tree's root, ``n1 * R0 >= n0 * R1``: with 3% fraud a raw
-    majority would almost never flag anything.
+    ``reached`` are the counts to add to the nodes of ``forest``, ``grown``
+    holds the splits and the new leaves.  A leaf predicts fraud unless
+    legitimate samples outnumber fraud.  With ``balanced`` it predicts fraud
+    when its fraud share is at least the share at its tree's root: with 3% fraud
+    a raw majority would rarely flag anything.
     """
-    joined = nodes.join(counts, list(LEAF), "left")
-    a0, a1 = F.coalesce("a0", F.lit(0)), F.coalesce("a1", F.lit(0))
-    n0 = (F.col("n0") + a0) if add else a0
-    n1 = (F.col("n1") + a1) if add else a1
-    out = joined.withColumn("n0", n0.cast("bigint")).withColumn("n1", n1.cast("bigint"))
+    facts = grown.where("kind = 0").select(*LEAF, "feature_id", F.col("value").alias("threshold"), "gain", "n0", "n1")
+    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (("feature_id", "int"), ("threshold", "double"), ("gain", "double"))]
+    facts = facts.unionByName(reached.select(*LEAF, *nothing, F.col("a0").alias("n0"), F.col("a1").alias("n1")))
+    facts = facts.groupBy(*LEAF).agg(*[F.max(c).alias(f"new_{c}") for c in ("feature_id", "threshold", "gain", "n0", "n1")])
+    every = forest.nodes.join(facts, list(LEAF), "full_outer").select(
+        *LEAF,
+        *[F.coalesce(c, f"new_{c}").alias(c) for c in ("feature_id", "threshold", "gain")],
+        *[(F.coalesce(c, F.lit(0)) + F.coalesce(f"new_{c}", F.lit(0))).alias(c) for c in ("n0", "n1")],
+        F.coalesce("prediction", F.lit(0)).alias("prediction"),
+    )
     if balanced:
-        roots = out.filter(F.col("node_id") == 1).select("tree_id", F.col("n0").alias("r0"), F.col("n1").alias("r1"))
-        out = out.join(roots, "tree_id", "left")
-        label = F.when(
-            (F.col("n0") + F.col("n1")) > 0,
-            F.when(F.col("n1") * F.col("r0") >= F.col("n0") * F.col("r1"), F.lit(1)).otherwise(F.lit(0)),
-        ).otherwise(F.col("prediction"))
+        roots = every.where("node_id = 1").select("tree_id", F.col("n0").alias("r0"), F.col("n1").alias("r1"))
+        every = every.join(F.broadcast(roots), "tree_id", "left")  # one row per tree
+        fraud = F.col("n1") * F.col("r0") >= F.col("n0") * F.col("r1")
     else:
-        label = _majority(F.col("n0"), F.col("n1"), F.col("prediction"))
-    out = out.withColumn(
-        "prediction", F.when(F.col("feature_id").isNull(), label).otherwise(F.col("prediction")).cast("int")
+        fraud = F.col("n1") >= F.col("n0")
+    label = F.when(F.col("feature_id").isNull() & (F.col("n0") + F.col("n1") > 0), fraud.cast("int"))
+    return every.select(
+        F.lit(version).cast("long").alias("version"), *LEAF, (F.length(F.bin("node_id")) - 1).alias("depth"),
+        "feature_id", "threshold", "gain", "n0", "n1", F.coalesce(label, "prediction").cast("int").alias("prediction"),
     )
-    return out.select(*mdl.NODE_COLUMNS)
 
 
 def _scored_trees(trees: DataFrame, votes: DataFrame, trained: DataFrame | None, version: int) -> DataFrame:
@@ -90,127 +90,65 @@ def _scored_trees(trees: DataFrame, votes: DataFrame, trained: DataFrame | None,
 
 
 def learn_batch(
-    forest: mdl.Forest, stats: DataFrame | None, train: DataFrame, params: LearnerParams
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+    forest: mdl.Forest, stats: DataFrame | None, train: DataFrame, params: LearnerParams,
+    edges: list[np.ndarray] | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """One online step: ``(trees, nodes, stats)`` of version ``forest.version + 1``.
 
     Each training record is first scored by the current trees (a tree counts
     it only once it has seen training data), then inserted into every tree
-    with its Poisson weight; leaves whose buffers justify it split, and their
-    buffers are dropped.  The batch's rows in a split leaf move on into its
-    children, which are searched in turn, until no leaf above
-    ``params.max_depth`` splits.  Intermediates are checkpointed, which keeps
-    every plan short and the step restartable.
+    with its Poisson weight; leaves whose statistics justify it split, and the
+    batch's rows move on into the children until no leaf splits.  A child starts
+    with the class counts of its side.  ``edges`` are the bin edges of the
+    features, by default those of this batch.  A batch without training records
+    changes nothing but the version.
     """
     v1 = forest.version + 1
-    rows = routed_training(train, forest, params).withColumn("depth", F.lit(0)).checkpoint(eager=True)
+    edges = edges or bin_edges(train, params.n_features)
+    if edges is None:
+        return (forest.trees.withColumn("version", F.lit(v1).cast("long")).select(*mdl.TREE_COLUMNS),
+                forest.nodes.withColumn("version", F.lit(v1).cast("long")).select(*mdl.NODE_COLUMNS), stats)
+    scored = walked(train, forest, "record_id", "label", "features")
+    scored = with_codes(with_bag_weight(scored, params.lam, params.seed), forest, edges)
+    scored = stored(scored.select("tree_id", "node_id", "vote", "label", "w", "codes"), "routed")
     trained = forest.nodes.filter(F.col("node_id") == 1).select(
         "tree_id", ((F.col("n0") + F.col("n1")) > 0).alias("trained")
     )
-    trees_next = _scored_trees(forest.trees, rows.select("tree_id", "vote", "label"), trained, v1)
-    nodes = _with_counts(forest.nodes, path_counts(rows), add=True, balanced=params.balanced).checkpoint(eager=True)
-    fresh = sp.leaf_statistics(weighted_samples(rows, forest), "w")
-    searched = (sp.merge_statistics(stats, fresh) if stats is not None else fresh).checkpoint(eager=True)
-    n_nodes, kept = forest.n_nodes, None
-    while True:
-        decided = sp.search_splits(searched, params.n_min, params.delta, params.tau).checkpoint(eager=True)
-        current = mdl.Forest(forest.version, forest.trees, nodes, forest.tree_rows, n_nodes, forest.max_depth)
-        grown, split_leaves = grow(current, decided, params.max_depth)
-        split_leaves = split_leaves.checkpoint(eager=True)
-        bounded = n_nodes <= mdl.BROADCAST_NODE_LIMIT
-        split_side = F.broadcast(split_leaves) if bounded else split_leaves
-        rest = searched.join(split_side, list(LEAF), "left_anti")
-        kept = rest if kept is None else kept.unionByName(rest)
-        if split_leaves.isEmpty():
-            return trees_next, grown, kept
-        grown = grown.checkpoint(eager=True)
-        just_split = grown.join(split_side, list(LEAF), "left_semi")
-        rows = _advance(rows.join(split_side, list(LEAF), "left_semi"), just_split, forest, bounded).checkpoint(eager=True)
-        # The rows' earlier nodes have counted them already.
-        reached = path_counts(rows).join(rows.select(*LEAF).distinct(), list(LEAF), "left_semi")
-        nodes = _with_counts(grown, reached, add=True, balanced=params.balanced).checkpoint(eager=True)
-        n_nodes = nodes.count()
-        searched = sp.leaf_statistics(weighted_samples(rows, forest), "w").checkpoint(eager=True)
-
-
-def _advance(rows: DataFrame, splits: DataFrame, forest: mdl.Forest, bounded: bool) -> DataFrame:
-    """Move rows sitting in a just-split leaf down to the child they belong to.
-
-    Rows carry only their tree's feature values, so the split table holds the
-    split feature's position in the tree's subset.
-    """
-    side = splits.select(
-        *LEAF,
-        F.array_position(mdl.subset_of(forest, F.col("tree_id")), F.col("feature_id")).cast("int").alias("s_pos"),
-        F.col("threshold").alias("s_t"),
-    )
-    side = F.broadcast(side) if bounded else side
-    j = rows.join(side, list(LEAF), "left")
-    x = F.try_element_at(F.col("values"), F.col("s_pos"))
-    moved = F.col("s_pos").isNotNull()
-    return j.withColumn(
-        "node_id",
-        F.when(moved, F.when(x >= F.col("s_t"), F.col("node_id") * 2).otherwise(F.col("node_id") * 2 + 1)).otherwise(
-            F.col("node_id")
-        ),
-    ).withColumn("depth", F.when(moved, F.col("depth") + 1).otherwise(F.col("depth"))).drop("s_pos", "s_t")
+    trees = _scored_trees(forest.trees, scored, trained, v1)
+    rows = scored.where("w > 0").drop("vote")
+    grown = grow_until_settled(rows, forest, edges, params, stats)
+    nodes = _next_nodes(forest, path_counts(rows), grown, params.balanced, v1)
+    buffers = grown.where("kind = 1").select(*sp.LEAF_FEATURE, "value", "n0", "n1")
+    if stats is not None:
+        buffers = buffers.unionByName(stats.join(path_leaves(rows), list(LEAF), "left_anti").select(*buffers.columns))
+    return trees, nodes, buffers
 
 
 def fit(
     spark: SparkSession, train: DataFrame, params: LearnerParams, version: int = 1, bag=with_bag_weight
 ) -> tuple[DataFrame, DataFrame]:
-    """Grow a forest on a training table, level by level; returns ``(trees, nodes)``.
-
-    Level ``L`` aggregates the weighted samples of the rows in leaves at depth
-    ``L``, searches those leaves and splits the ones that pass the test.  The
-    finished trees get path counts, majority labels and a weight equal to
-    their accuracy on the training records (each record counted once).
-    ``bag`` adds the weight column ``w`` to ``(record_id, tree_id, label)``
-    rows.
+    """Grow a forest on a training table; returns ``(trees, nodes)``.
+
+    A tree's weight is its accuracy on the training records (each record
+    counted once).  ``bag`` adds the weight column ``w`` to ``(record_id,
+    tree_id, label)`` rows.
     """
-    trees, nodes = mdl.init_forest(spark, params.n_trees, params.n_features, params.m, params.seed, 0)
-    forest = mdl.forest_at(trees, nodes, 0)
-    rows = mdl.attach_trees(train.select("record_id", "label", "features"), forest, with_features=True)
-    rows = rows.select(
-        "record_id", "label", "tree_id", mdl.project_values(F.col("features"), F.col("feature_ids")).alias("values")
-    )
-    rows = bag(rows, params.lam, params.seed).withColumn("node_id", F.lit(1).cast("bigint")).withColumn(
-        "depth", F.lit(0)
-    )
-    # ``active`` holds only the rows in leaves of the current level; rows whose
-    # leaf did not split never move again and stay as views over the
-    # checkpoint they were written in, so each level writes only the rows
-    # that moved into a newly split leaf.
-    active = rows.checkpoint(eager=True)
-    settled: list[DataFrame] = []
-    nodes = forest.nodes.checkpoint(eager=True)
-    for level in range(params.max_depth):
-        stats = sp.leaf_statistics(weighted_samples(active, forest), "w")
-        decided = sp.search_splits(stats, params.n_min, params.delta, params.tau).checkpoint(eager=True)
-        if decided.filter(F.col("should_split")).isEmpty():
-            break
-        current = mdl.Forest(level, trees, nodes, forest.tree_rows, forest.n_nodes, level)
-        grown, split_leaves = grow(current, decided, params.max_depth)
-        nodes = grown.checkpoint(eager=True)
-        n_nodes = nodes.count()
-        bounded = n_nodes <= mdl.BROADCAST_NODE_LIMIT
-        just_split = nodes.join(split_leaves, list(LEAF), "left_semi")
-        moved = _advance(active, just_split, forest, bounded)
-        settled.append(moved.filter(F.col("depth") == level))
-        active = moved.filter(F.col("depth") == level + 1).checkpoint(eager=True)
-        forest = mdl.Forest(level + 1, trees, nodes, forest.tree_rows, n_nodes, level + 1)
-    rows = active
-    for part in settled:
-        rows = rows.unionByName(part)
-    finished = _with_counts(nodes, path_counts(rows), add=False, balanced=params.balanced)
-    finished = finished.withColumn("version", F.lit(version).cast("bigint")).checkpoint(eager=True)
-    side = finished.select(*LEAF, F.col("prediction").alias("vote"))
-    side = F.broadcast(side) if finished.count() <= mdl.BROADCAST_NODE_LIMIT else side
-    votes = rows.join(side, list(LEAF), "left").select(
-        "tree_id", F.coalesce("vote", F.lit(0)).alias("vote"), "label"
-    )
-    fitted = _scored_trees(trees, votes, None, version)
-    return fitted, finished
+    trees, nodes = mdl.init_forest(spark, params.n_trees, params.n_features, params.m, params.seed, version)
+    forest = mdl.forest_at(trees, nodes, version)
+    edges = bin_edges(train, params.n_features)
+    if edges is None:
+        return trees, nodes
+    rows = with_codes(bag(walked(train, forest, "record_id", "label", "features"), params.lam, params.seed), forest, edges)
+    nodes = fit_rows(forest, rows, edges, params)
+    fitted = mdl.forest_at(trees, nodes, version)
+    return _scored_trees(trees, walked(train, fitted, "label"), None, version), nodes
+
+
+def fit_rows(forest: mdl.Forest, rows: DataFrame, edges: list[np.ndarray], params: LearnerParams) -> DataFrame:
+    """The nodes of an untrained ``forest`` grown on training rows ``(tree_id, node_id, label, w, codes)``."""
+    rows = stored(rows.where("w > 0").select("tree_id", "node_id", "label", "w", "codes"), "bagged")
+    grown = grow_until_settled(rows, forest, edges, params, keep_statistics=False)
+    return stored(_next_nodes(forest, path_counts(rows), grown, params.balanced, forest.version), "nodes")
 
 
 def root_splits(train: DataFrame, params: LearnerParams, spark: SparkSession) -> DataFrame:
@@ -219,16 +157,28 @@ def root_splits(train: DataFrame, params: LearnerParams, spark: SparkSession) ->
     ``(tree_id, feature_id, threshold, gain)``: quartile thresholds over the
     bagging-weighted values, the highest gain (12 places) wins, ties to the
     lower feature and then the lower quartile.
+
+    Equal values of a record's feature are summed for all trees at once, one
+    pair of counts per tree, so a record adds one row per feature.
     """
     trees, nodes = mdl.init_forest(spark, params.n_trees, params.n_features, params.m, params.seed, 0)
     forest = mdl.forest_at(trees, nodes, 0)
-    rows = mdl.attach_trees(train.select("record_id", "label", "features"), forest, with_features=True)
-    rows = rows.select(
-        "record_id", "label", "tree_id", mdl.project_values(F.col("features"), F.col("feature_ids")).alias("values")
-    )
-    rows = with_bag_weight(rows, params.lam, params.seed).withColumn("node_id", F.lit(1).cast("bigint"))
+    bagged = train.select("record_id", "label", "features")
+    for tree in forest.tree_ids:
+        bagged = with_bag_weight(bagged.withColumn("tree_id", F.lit(tree)), params.lam, params.seed, f"w{tree}").drop("tree_id")
+    weights = [f"w{tree}" for tree in forest.tree_ids]
+    long = bagged.select("label", *weights, F.posexplode("features").alias("feature_id", "value"))
+    sums = long.groupBy("feature_id", (F.col("value") + F.lit(0.0)).alias("value")).agg(*[
+        F.sum(F.when(F.col("label") == c, F.col(w)).otherwise(0)).cast("bigint").alias(f"{w}_{c}") for w in weights for c in (0, 1)
+    ])
+    per_tree = F.inline(F.array(*[
+        F.struct(F.lit(r["tree_id"]).alias("tree_id"), F.array(*map(F.lit, r["feature_ids"])).alias("subset"),
+                 F.col(f"w{r['tree_id']}_0").alias("n0"), F.col(f"w{r['tree_id']}_1").alias("n1"))
+        for r in forest.tree_rows
+    ]))
+    stats = sums.select("feature_id", "value", per_tree).where("n0 + n1 > 0 and array_contains(subset, feature_id)")
     # Written once: the rank pass, its size check and the gain pass all read it.
-    stats = sp.leaf_statistics(weighted_samples(rows, forest), "w").checkpoint(eager=True)
+    stats = stored(stats.select("tree_id", F.lit(1).cast("long").alias("node_id"), "feature_id", "value", "n0", "n1"), "stats")
     gains = sp.information_gain(stats, sp.quartile_candidates(stats))
     best = sp.best_splits(gains, None)
     return best.select("tree_id", "feature_id", "threshold", F.col("g1").alias("gain"))

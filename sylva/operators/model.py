@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.operators.sampling import sample_subspaces
+from sylva.session import stored
 
 #: Largest node table that is broadcast to every executor (about 60 bytes a
 #: row, so roughly 120 MB); five trees of depth 12 need 40,955 rows.
@@ -55,11 +56,11 @@ class Forest:
     def node_side(self) -> DataFrame:
         """The node table prepared for routing, broadcast when small enough.
 
-        It is built and checkpointed once per model version, so every level of
+        It is built and stored once per model version, so every level of
         a walk reuses one broadcast of the same small table.
         """
         if self._side is None:
-            self._side = routing_table(self.nodes).checkpoint(eager=True)
+            self._side = stored(routing_table(self.nodes), "routing")
         return F.broadcast(self._side) if self.n_nodes <= BROADCAST_NODE_LIMIT else self._side
 
 
@@ -254,7 +255,7 @@ def reset_trees(forest: Forest, tree_ids: list[int]) -> tuple[DataFrame, DataFra
 def init_forest(spark: SparkSession, n_trees: int, n_features: int, m: int, seed: int, version: int = 0):
     """A fresh forest: a seeded feature subset and an empty root per tree."""
     # One small row per tree, materialised once for every later use.
-    subsets = sample_subspaces(spark, n_trees, n_features, m, seed).checkpoint(eager=True)
+    subsets = stored(sample_subspaces(spark, n_trees, n_features, m, seed), "subsets")
     trees = subsets.select(
         F.lit(version).cast("bigint").alias("version"),
         "tree_id",

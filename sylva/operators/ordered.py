@@ -9,7 +9,7 @@ a threshold curve is one group).  Instead:
 1. range-partition on ``(group, value)``, so a large group is cut into
    contiguous slices across many tasks, and sort within partitions;
 2. compute slice-local running sums with an Arrow batch function;
-3. materialise that with ``checkpoint()`` in the session's checkpoint folder,
+3. write that to the session's checkpoint folder,
    which fixes every row's slice id even if executors are lost later;
 4. add the totals of the group's earlier slices, a table of at most
    ``groups + partitions`` rows, with a window over slice id.
@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sylva.session import stored
+
 SLICE = "_slice"
 
 #: Largest input (rows, after aggregation) summed with a plain window.
@@ -94,7 +96,7 @@ def running_totals(
         + [T.StructField("cum_" + s, df.schema[s].dataType, True) for s in sums]
         + [T.StructField(SLICE, T.IntegerType(), False)]
     )
-    local = ranged.mapInPandas(_slice_cumsum(list(keys), list(sums)), out_schema).checkpoint(eager=True)
+    local = stored(ranged.mapInPandas(_slice_cumsum(list(keys), list(sums)), out_schema), "slices")
     per_slice = local.groupBy(SLICE, *keys).agg(*[F.sum(s).alias("sl_" + s) for s in sums])
     w_before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy(*keys)

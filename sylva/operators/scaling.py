@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sylva.operators.ordered import running_totals
 from sylva.operators.records import unsigned_zero
+from sylva.session import stored
 
 N_BINS = 256
 
@@ -85,9 +86,9 @@ def feature_drift(train: DataFrame, scored: DataFrame) -> DataFrame:
     """
     key = ["feature_id", "x"]
     trained = _long_features(train).groupBy(*key).agg(F.count("*").alias("trained"))
-    daily = _long_features(scored, "day").groupBy("day", *key).agg(F.count("*").alias("n")).checkpoint(eager=True)
+    daily = stored(_long_features(scored, "day").groupBy("day", *key).agg(F.count("*").alias("n")), "daily")
     every = trained.unionByName(daily.select(*key, F.lit(0).cast("long").alias("trained")))
-    every = every.groupBy(*key).agg(F.sum("trained").alias("trained")).checkpoint(eager=True)
+    every = stored(every.groupBy(*key).agg(F.sum("trained").alias("trained")), "every")
     joined = running_totals(daily, ["day", "feature_id"], "x", ["n"]).join(
         running_totals(every, ["feature_id"], "x", ["trained"]), key
     )

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylva.operators.ordered import running_totals
+from sylva.session import stored
 
 LEAF = ("tree_id", "node_id")
 LEAF_FEATURE = ("tree_id", "node_id", "feature_id")
@@ -110,10 +111,10 @@ def quartile_candidates(stats: DataFrame) -> DataFrame:
 def _broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
     """Materialise ``df`` once in the checkpoint folder, then broadcast it if its rows are within ``limit``.
 
-    The count and the join both read the checkpoint, so the plan behind
+    The count and the join both read the stored table, so the plan behind
     ``df`` runs once.
     """
-    df = df.checkpoint(eager=True)
+    df = stored(df, "candidates")
     return F.broadcast(df) if df.count() <= limit else df
 
 
@@ -242,11 +243,11 @@ def decide_splits(best: DataFrame, counts: DataFrame, delta: float = 0.9, tau: f
 def search_splits(stats: DataFrame, n_min: int = 5, delta: float = 0.9, tau: float = 0.15) -> DataFrame:
     """The whole search over statistics: decided splits of splittable leaves.
 
-    The statistics of the splittable leaves are checkpointed once: the rank
+    The statistics of the splittable leaves are stored once: the rank
     pass, the gain pass and the size checks all read them.
     """
-    leaves = splittable_leaves(stats, n_min).checkpoint(eager=True)
-    s = stats.join(leaves.select(*LEAF), list(LEAF), "left_semi").checkpoint(eager=True)
+    leaves = stored(splittable_leaves(stats, n_min), "leaves")
+    s = stored(stats.join(leaves.select(*LEAF), list(LEAF), "left_semi"), "stats")
     gains = information_gain(s, quartile_candidates(s))
     return decide_splits(best_splits(gains, leaves), leaves, delta, tau)
 

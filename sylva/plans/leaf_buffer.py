@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sylva.operators import growth
 from sylva.operators import model as mdl
 from sylva.operators import splits as sp
-from sylva.session import fresh_folder, job
+from sylva.session import fresh_folder, job, stored
 from sylva.sources.model_store import ModelStore
 from sylva.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def quartile_candidates(spark: SparkSession, folder: str) -> DataFrame:
     The statistics are written once: the size check and the running sums of
     the rank pass both read them.
     """
-    return sp.quartile_candidates(_stats(spark, folder).checkpoint(eager=True))
+    return sp.quartile_candidates(stored(_stats(spark, folder), "stats"))
 
 
 @job
@@ -48,7 +48,7 @@ def information_gain(spark: SparkSession, folder: str) -> DataFrame:
 
     The statistics are written once for the rank pass and the gain pass.
     """
-    stats = _stats(spark, folder).checkpoint(eager=True)
+    stats = stored(_stats(spark, folder), "stats")
     gains = sp.information_gain(stats, sp.quartile_candidates(stats))
     return gains.select(*sp.LEAF_FEATURE, "q", "threshold", "n_left", "n_right", "entropy", "gain")
 
@@ -83,18 +83,18 @@ def decide_splits(spark: SparkSession, folder: str) -> DataFrame:
 def apply_splits(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Grow the newest forest by one level from its leaf buffers.
 
-    Writes version ``v + 1`` (trees unchanged, nodes grown, the buffers of
-    split leaves dropped) to a model store and returns its nodes.
+    Writes version ``v + 1`` (trees unchanged, nodes grown, the statistics of
+    split leaves dropped) to a model store and returns its nodes.  A stream can
+    go on learning from there.
     """
     forest = mdl.forest_at(read_table(spark, folder, "forest_trees"), read_table(spark, folder, "forest_nodes"))
-    samples = read_table(spark, folder, "leaf_samples")
-    stats = sp.leaf_statistics(samples)
-    decided = sp.search_splits(stats, N_MIN, DELTA, TAU).checkpoint(eager=True)
+    stats = stored(_stats(spark, folder), "stats")
+    decided = stored(sp.search_splits(stats, N_MIN, DELTA, TAU), "splits")
     nodes, split_leaves = growth.grow(forest, decided, MAX_DEPTH)
     trees = forest.trees.withColumn("version", F.lit(forest.version + 1).cast("bigint"))
     # Split leaves are at most the model's nodes; broadcast them only within the node limit.
     split_side = F.broadcast(split_leaves) if forest.n_nodes <= mdl.BROADCAST_NODE_LIMIT else split_leaves
-    remaining = samples.join(split_side, list(sp.LEAF), "left_anti")
+    remaining = stats.join(split_side, list(sp.LEAF), "left_anti")
     model_store = ModelStore(spark, store or fresh_folder(spark, "apply_splits"))
     model_store.write(forest.version + 1, trees, nodes, remaining)
     _, written, _ = model_store.read(forest.version + 1)

@@ -11,7 +11,7 @@ from sylva.operators import model as mdl
 from sylva.operators import records as rec
 from sylva.operators.votes import combine_votes
 from sylva.plans.transactions import NEWEST_TREES_CTE, VALID_TX_CTE
-from sylva.session import fresh_folder, job
+from sylva.session import fresh_folder, job, stored
 from sylva.sources.model_store import ModelStore
 from sylva.sources.tables import read_table
 
@@ -75,7 +75,7 @@ def compare_forest_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud metrics of every saved forest version on the labelled test transactions, to choose the one to serve."""
     trees, nodes = read_table(spark, folder, "forest_trees"), read_table(spark, folder, "forest_nodes")
     valid = rec.valid_transactions(read_table(spark, folder, "tx_records"))
-    tests = valid.where("purpose = -5").checkpoint(eager=True)
+    tests = stored(valid.where("purpose = -5"), "tests")
     columns = ("tp", "fp", "fn", "tn", "precision", "recall", "f1", "pr_auc")
     reports = spark.createDataFrame([], "version long, tp long, fp long, fn long, tn long, precision double, "
                                         "recall double, f1 double, pr_auc double")
