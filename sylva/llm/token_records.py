@@ -38,13 +38,13 @@ from sylva.llm.storage import stored
 CHECKSUM_MASK = 0xA282EAD8
 #: Distinct words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
-#: New words that the tokenizer gets in one call.
-BATCH_WORDS = 10_000
-#: Texts are encoded together up to about this size.
-GROUP_CHARACTERS = 1_000_000
+#: The signs of ASCII.
+SIGNS = "".join(chr(code) for code in range(0x21, 0x7F) if not chr(code).isalnum())
 MANIFEST = "part int, name string, id_bytes int, records long, tokens long"
 #: A word with the white space before it, or white space at the end.  The tokenizers don't count U+001C to U+001F as such.
 _WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+LITERAL = "\r"
+_TWO_SPACES = re.compile(r"\s\s")
 _UNSIGNED = {2: "H", 4: "I"}
 
 
@@ -73,46 +73,66 @@ def unframe(data: memoryview, offset: int) -> bytes:
     return ids
 
 
-class WordEncoder:
-    """A byte-level BPE tokenizer that encodes each distinct word once.
+def _byte_letters() -> dict[int, str]:
+    """The printable characters that stand for bytes in byte-level vocabularies.
+
+    Printable characters of Latin-1 stand for themselves, the other bytes, in
+    ascending order, for the characters from U+0100 on.
+    """
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in plain]
+    return {byte: chr(byte) for byte in plain} | {byte: chr(0x100 + i) for i, byte in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
+class WordEncoder(dict):
+    """A byte-level BPE tokenizer that encodes each distinct word once, when it is first looked up.
 
     Such tokenizers never join a word with white space that follows it, so a
-    text can be cut there without changing its tokens.
+    text can be cut there without changing its tokens.  A key stands for a word
+    after a space, or for a word at the begin of a line if it starts with a line
+    feed; after a ``LITERAL`` mark it stands for just the text that follows.
+    With ``plain`` the strings of special tokens are ordinary text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, plain: bool = False):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = plain
+        self.merge = self.tokenizer.model.tokenize
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.words: dict[str, bytes] = {}
 
     def pack(self, ids: list[int]) -> bytes:
         return array(_UNSIGNED[self.id_bytes], ids).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids, ``id_bytes`` bytes each."""
-        cut = [_WORDS.findall(text) for text in texts]
-        distinct = set().union(*cut)
-        fresh = [word for word in distinct if word not in self.words]
-        if len(self.words) + len(fresh) > REMEMBERED_WORDS:
-            self.words.clear()
-            fresh = list(distinct)
-        for first in range(0, len(fresh), BATCH_WORDS):
-            words = fresh[first : first + BATCH_WORDS]
-            encodings = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            self.words.update(zip(words, [self.pack(encoding.ids) for encoding in encodings], strict=True))
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
-
-
-def text_groups(column: pa.Array) -> Iterator[list[str]]:
-    """The column's texts in order, in lists of about ``GROUP_CHARACTERS``; null counts as empty."""
-    group, characters = [], 0
-    for text in column:
-        group.append(text.as_py() or "")
-        characters += len(group[-1])
-        if characters >= GROUP_CHARACTERS:
-            yield group
-            group, characters = [], 0
-    yield group
+    def __missing__(self, key: str) -> bytes:
+        literal = key[:1] == LITERAL
+        letters = key.rstrip(SIGNS)
+        if key[:1] == "\n" and len(key) > 1:
+            packed = self["\n"] + self[LITERAL + key[1:]]
+        elif not letters[literal:].isalpha():
+            text = key[1:] if literal else key if key == "\n" else " " + key
+            packed = self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        elif len(letters) < len(key):
+            # Signs after letters are always tokens of their own.
+            packed = self[letters] + self[LITERAL + key[len(letters) :]]
+        else:
+            spelled = (key[1:] if literal else " " + key).encode().decode("latin-1").translate(BYTE_LETTERS)
+            packed = self.pack([token.id for token in self.merge(spelled)])
+        self[key] = packed
+        return packed
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids, ``id_bytes`` bytes each."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        if _TWO_SPACES.search(text):
+            return b"".join([self[LITERAL + word] for word in _WORDS.findall(text)])
+        # White space is single here: each part but the first follows a space or begins a line.
+        first, *words = text.replace("\n", " \n").split(" ")
+        return (self[LITERAL + first] if first else b"") + b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -142,7 +162,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
         name, index, offset = new_file_name(part, ".records"), [], 0
         with system.open_output_stream(f"{path}/{name}") as file:
             for batch in batches:
-                encoded = (ids + end for group in text_groups(batch["text"]) for ids in encoder.encode(group))
+                encoded = (encoder.encode(text.as_py() or "") + end for text in batch["text"])
                 for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                     index.append((np.iinfo(np.int64).min if doc_id is None else doc_id, offset, len(ids) // width))
                     offset += file.write(frame(ids))
