@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sylva.llm import (
+    alignment,
     decontamination,
     licenses,
     piece_bpe,
@@ -20,7 +21,7 @@ from sylva.llm import (
     vantage_trees,
     warc,
 )
-from sylva.session import fresh_folder, job
+from sylva.session import fresh_folder, job, stored
 from sylva.sources.tables import read_table
 
 
@@ -156,3 +157,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_benchmark_items(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
+
+
+@job
+def document_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with counts over all documents.
+
+    ``tokenizers`` is the folder of vocabulary files, by default that in TOKENIZER_DIR.
+    """
+    path = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    aligned = alignment.align_tokens(docs, f"{path}/byte_bpe_50k.json", f"{path}/piece_bpe_32k.model")
+    return alignment.describe_alignment(stored(aligned.drop("text"), "aligned"), "doc_id")
