@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from sylva.llm import (
     alignment,
     decontamination,
     licenses,
+    manifest,
     piece_bpe,
     quality,
     secrets,
@@ -169,3 +171,25 @@ def document_alignment(spark: SparkSession, folder: str, tokenizers: str | None
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     aligned = alignment.align_tokens(docs, f"{path}/byte_bpe_50k.json", f"{path}/piece_bpe_32k.model")
     return alignment.describe_alignment(stored(aligned.drop("text"), "aligned"), "doc_id")
+
+
+@job
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle roots per language and of all documents, with a digest of each document's proof.
+
+    A third of the documents, by the checksum of their ids, is checked with its
+    text in lower case instead, which its proof must refuse if that changes it.
+    """
+    docs = read_table(spark, folder, "documents")
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    before = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.select(
+        "doc_id", "lang", manifest.row_digest(*before, F.col("text")).alias("leaf"),
+        manifest.row_digest(*before, F.when(tampered, lower).otherwise(F.col("text"))).alias("found"),
+    )
+    proven = manifest.folded_roots(manifest.merkle_manifest(leaves, "lang", "doc_id", "found"), "found")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
