@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from sylva.llm.storage import stored
 
+#: Tasks that may share the links of one node.
+SALTS = 16
+
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links of each batch by links from every node to the smallest node it reaches within the batch."""
@@ -42,6 +45,13 @@ def _settled(stars: DataFrame) -> bool:
     return parents.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").isEmpty()
 
 
+def _beside(links: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Join each node's links with its one row of ``lowest``; the links of one node spread over several tasks."""
+    share = F.pmod(F.hash("root"), F.lit(SALTS)).alias("share")
+    copies = lowest.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("share"))
+    return links.select("*", share).join(copies, ["node", "share"]).drop("share")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Map every linked node to the smallest node it can reach: ``(node, root)``.
 
@@ -56,11 +66,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _settled(stars):
         both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
         lowest = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low"))
-        larger = both.where("root > node").join(lowest, "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        larger = _beside(both.where("root > node"), lowest).select(F.col("root").alias("node"), F.col("low").alias("root"))
         larger = stored(larger.distinct(), "links")
         lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
         smaller = (
-            larger.join(lowest, "node")
+            _beside(larger, lowest)
             .where("root != low")
             .select(F.col("root").alias("node"), F.col("low").alias("root"))
             .unionByName(lowest.select("node", F.col("low").alias("root")))

@@ -18,6 +18,7 @@ from sylva.llm import (
     quality,
     secrets,
     shingle_join,
+    superminhash,
     token_records,
     toxicity,
     vantage_trees,
@@ -193,3 +194,10 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+@job
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its shingle count and near-duplicate group; the smallest document of a group is kept."""
+    groups = superminhash.near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

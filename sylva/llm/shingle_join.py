@@ -14,11 +14,8 @@ segments finds them.  Sets meet in size bands, each with its own segment count.
    its Hamming distance, which is again a lower bound.
 3. The shingle sets of the remaining pairs are compared exactly.
 
-All classes of a segment are first compared with its smallest class only, which
-joins most groups of near copies in linear work.  Classes that share a segment
-but are still unconnected are then compared among themselves, in tiles of
-bounded size.  That includes segments that very many classes share (a line that
-many documents quote): long texts agree in few segments, which can be just these.
+Segments that very many classes share (a line that many documents quote) count
+like any other: long texts agree in few segments, which can be just these.
 """
 
 from __future__ import annotations
@@ -32,20 +29,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylva.llm.graph import connected_components
+from sylva.llm.grouping import document_groups
 from sylva.llm.storage import stored
 from sylva.llm.words import mix, shingle_sets
 
 #: Chance to overlook a pair with the lowest accepted similarity and the most unequal sizes.
 MISS_CHANCE = 1e-6
-#: Classes compared with each other in one tile of a segment.
-TILE_CLASSES = 2000
-#: Groups of keys of which each class names its smallest, to tell where a pair was found before.
-KEY_GROUPS = 8
-#: Document ids up to this number (8 bytes each) are broadcast to pick texts; more are joined by shuffle.
-BROADCAST_IDS = 1_000_000
-#: Tasks that may share the partners of one document.
-SALTS = 16
 
 
 @lru_cache(maxsize=None)
@@ -148,145 +137,32 @@ def _segments(width: int, percent: int):
     return run
 
 
-def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and class, those whose key has several classes, with the key's first class."""
-    last = None  # key, class and head of the last row so far
-    sent = False  # whether that row was returned, its key having several classes by then
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        key, name = batch["key"].to_numpy(), batch["class"].to_numpy()
-        if last:
-            key, name = np.append(last[0], key), np.append(last[1], name)
-        fresh = np.append(True, (key[1:] != key[:-1]) | (name[1:] != name[:-1]))
-        key, name = key[fresh], name[fresh]
-        starts = np.append(True, key[1:] != key[:-1])
-        run = np.cumsum(starts) - 1
-        heads = name[starts]
-        if last:
-            heads[0] = last[2]
-        several = np.bincount(run) > 1
-        several[0] |= sent
-        keep = several[run]
-        keep[0] &= not sent
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(key[keep]), pa.array(name[keep]), pa.array(heads[run][keep])], ["key", "class", "head"]
-        )
-        last, sent = (key[-1], name[-1], heads[-1]), bool(several[-1])
-
-
-def _within_distance(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size_a, size_b = batch["size_a"].to_numpy(), batch["size_b"].to_numpy()
-            most = (size_a + size_b) * (100 - percent) // (100 + percent)
-            sketches = zip(batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist(), most, strict=True)
-            keep = pa.array([sketch_distance(a, b) <= limit for a, b, limit in sketches], pa.bool_())
-            yield batch.select(["a", "b"]).filter(keep)
-
-    return run
+class ParityDistance:
+    """Closeness by the Hamming distance of the sketches, a lower bound of the symmetric difference."""
 
+    def __init__(self, percent: int):
+        self.percent = percent
 
-def _close_in_tile(percent: int):
-    """Pairs of one tile's classes in different components whose sizes and sketches allow the similarity.
+    def most(self, sizes):
+        """Largest symmetric difference that sets with these sizes in total may have."""
+        return sizes * (100 - self.percent) // (100 + self.percent)
 
-    Near copies share most of their segments.  A pair is left to a segment with
-    a smaller key if ``firsts``, some small keys of each class, show that both have it.
-    """
+    def may_link(self, sizes: tuple[int, int], sketches: tuple[bytes, bytes]) -> bool:
+        return sketch_distance(*sketches) <= self.most(sum(sizes))
 
-    def run(key: tuple, tile: pa.Table) -> pa.Table:
-        size, root, name = (tile[c].to_numpy() for c in ("size", "root", "class"))
-        sketches = tile["sketch"].to_pylist()
-        own_key = key[0].as_py()
-        firsts = np.stack([tile[f"first_{i}"].to_numpy() for i in range(KEY_GROUPS)], axis=1)
-        order = np.argsort(size, kind="stable")
-        pairs = [np.zeros((0, 2), np.int64)]
-        folded, length = None, 0
-        for at, i in enumerate(order[:-1]):
-            if len(sketches[i]) != length:
+    def neighbours(self, sizes: np.ndarray, sketches: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        order = np.argsort(sizes, kind="stable")
+        ascending, folded, length, first = sizes[order], None, 0, 0
+        for at, one in enumerate(order[:-1]):
+            if len(sketches[one]) != length:
                 # Sketches grow with the sets, so all later ones are at least as long.
-                length = len(sketches[i])
+                length, first = len(sketches[one]), at
                 folded = np.stack([fold(sketches[j], length) for j in order[at:]])
-                first = at
-            end = int(np.searchsorted(size[order], size[i] * 100 // percent, side="right"))
+            end = int(np.searchsorted(ascending, sizes[one] * 100 // self.percent, side="right"))
             others = order[at + 1 : end]
             distance = np.bitwise_count(folded[at + 1 - first : end - first] ^ folded[at - first]).sum(axis=1)
-            near = (distance <= (size[i] + size[others]) * (100 - percent) // (100 + percent)) & (root[others] != root[i])
-            others = others[near]
-            others = others[~((firsts[others] == firsts[i]) & (firsts[i] < own_key)).any(axis=1)]
-            pairs.append(np.stack([np.full(len(others), name[i]), name[others]], axis=1))
-        found = np.sort(np.concatenate(pairs), axis=1)
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
-
-    return run
-
-
-def _compare_with_first(width: int, percent: int):
-    """Rows come as one leading text (no partner) followed by the texts to compare with it."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leading = np.zeros(0, np.uint64)
-        for batch in batches:
-            keep = []
-            for partner, shingles in zip(batch["b"].to_pylist(), shingle_sets(batch["text"], width), strict=True):
-                if partner is None:
-                    leading = shingles
-                    keep.append(False)
-                    continue
-                common = len(np.intersect1d(leading, shingles, assume_unique=True))
-                keep.append(100 * common >= percent * (len(leading) + len(shingles) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return run
-
-
-def _compared_with_head(runs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a segment's first class and another of its classes that their sketches allow to be similar."""
-    pairs = runs.where("class != head").select(F.col("head").alias("a"), F.col("class").alias("b")).distinct()
-    for side in ("a", "b"):
-        named = classes.select(
-            F.col("class").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")
-        )
-        pairs = pairs.join(named, side)
-    fitting = pairs.where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-    return fitting.mapInArrow(_within_distance(percent), "a long, b long")
-
-
-def _compared_in_tiles(runs: DataFrame, roots: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes that share a segment, are in different components and may be similar by their sketches."""
-    placed = runs.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn(
-        "root", F.coalesce("root", "class")
-    )
-    held_by = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("held"))
-    unsettled = held_by.where("low != high and held > 2").select("key")
-    rows = stored(placed.where("class != head").join(unsettled, "key").select("key", "class", "root"), "open")
-    group = F.pmod("key", F.lit(KEY_GROUPS))
-    smallest = [F.coalesce(F.min(F.when(group == i, F.col("key"))), F.lit((1 << 63) - 1)).alias(f"first_{i}") for i in range(KEY_GROUPS)]
-    described = classes.select("class", "size", "sketch").join(rows.groupBy("class").agg(*smallest), "class")
-    sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / TILE_CLASSES).alias("blocks"), F.min("root").alias("low"), F.max("root").alias("high"))
-    block, other = F.pmod(F.hash("class"), F.col("blocks")), F.explode(F.expr("sequence(0L, blocks - 1)"))
-    tiled = (
-        rows.join(sizes.where("low != high").select("key", "blocks"), "key")
-        .select("key", "class", "root", block.alias("block"), other.alias("other"))
-        .select("key", "class", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .join(described, "class")
-    )
-    return tiled.groupBy("key", "i", "j").applyInArrow(_close_in_tile(percent), "a long, b long").distinct()
-
-
-def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of classes whose shingle sets are similar, checked on the texts themselves."""
-    for side in ("a", "b"):
-        pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("id").alias(f"id_{side}")), side)
-    pairs = stored(pairs.withColumn("salt", F.pmod(F.hash("b"), F.lit(SALTS))), "pairs")
-    wanted = pairs.select(F.col("id_a").alias("id")).union(pairs.select("id_b")).distinct()
-    few = wanted.count() <= BROADCAST_IDS
-    texts = texts.join(F.broadcast(wanted) if few else wanted, "id", "left_semi")
-    leading = pairs.select("a", "salt", F.col("id_a").alias("id"), F.lit(None).cast("long").alias("b")).distinct()
-    partners = pairs.select("a", "salt", F.col("id_b").alias("id"), "b")
-    rows = leading.unionByName(partners).join(texts, "id").select("a", "salt", "b", "text")
-    checked = rows.repartition("a", "salt").sortWithinPartitions("a", "salt", F.col("b").asc_nulls_first())
-    return stored(checked.mapInArrow(_compare_with_first(width, percent), "a long, b long"), "similar")
+            near = distance <= self.most(sizes[one] + sizes[others])
+            yield one, others[near], distance[near]
 
 
 def similar_document_groups(
@@ -312,24 +188,6 @@ def similar_document_groups(
         .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")),
         "classes",
     )
-    runs = stored(
-        texts.mapInArrow(_segments(width, percent), "key long, class long")
-        .repartition("key")
-        .sortWithinPartitions("key", "class")
-        .mapInArrow(_shared_runs, "key long, class long, head long"),
-        "runs",
-    )
-    links = _similar(_compared_with_head(runs, classes, percent), classes, texts, width, percent)
-    roots = connected_components(links)
-    more = _similar(_compared_in_tiles(runs, roots, classes, percent), classes, texts, width, percent)
-    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
-    # A component is named by its smallest document, a class by its hash.
-    grouped = classes.select("class", "id").join(roots.withColumnRenamed("node", "class"), "class", "left")
-    grouped = grouped.withColumn("root", F.coalesce("root", "class"))
-    smallest = grouped.groupBy("root").agg(F.min("id").alias("component_id"))
-    named = grouped.join(smallest, "root").select("class", "component_id")
-    return signed.join(named, "class", "left").select(
-        F.col("id").alias(id_column),
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component_id", "id").alias("component_id"),
-    )
+    keys = texts.mapInArrow(_segments(width, percent), "key long, class long")
+    groups = document_groups(signed, classes, keys, texts, ParityDistance(percent), width, percent)
+    return groups.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id")

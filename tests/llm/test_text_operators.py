@@ -19,11 +19,13 @@ from tokenizers import Tokenizer
 
 from sylva.llm import (
     decontamination,
+    grouping,
     licenses,
     piece_bpe,
     quality,
     secrets,
     shingle_join,
+    superminhash,
     token_records,
     toxicity,
     words,
@@ -58,8 +60,8 @@ def shingles(text: str | None, width: int = 5) -> frozenset:
     return frozenset(tuple(found[i : i + width]) for i in range(len(found) - width + 1))
 
 
-def groups_by_brute_force(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int]]:
-    sets = {i: shingles(text) for i, text in rows}
+def groups_by_brute_force(rows: list[tuple[int, str | None]], width: int = 5, percent: int = 75) -> dict[int, tuple[int, int]]:
+    sets = {i: shingles(text, width) for i, text in rows}
     root = {i: i for i in sets}
 
     def find(i: int) -> int:
@@ -69,7 +71,7 @@ def groups_by_brute_force(rows: list[tuple[int, str | None]]) -> dict[int, tuple
 
     for a, b in combinations(sorted(sets), 2):
         common = len(sets[a] & sets[b])
-        if common and 100 * common >= 75 * len(sets[a] | sets[b]):
+        if common and 100 * common >= percent * len(sets[a] | sets[b]):
             low, high = sorted((find(a), find(b)))
             root[high] = low
     return {i: (len(sets[i]), find(i)) for i in sets}
@@ -90,14 +92,37 @@ def test_near_duplicate_groups_equal_brute_force(spark):
                 copy += passage
             rows.append((len(rows), " ".join(copy)))
     rows += [(len(rows) + i, text) for i, text in enumerate([None, "", " ", "w1", "W1", "w1 w2"])]
-    found = shingle_join.similar_document_groups(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == groups_by_brute_force(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for groups, width, percent in ((shingle_join.similar_document_groups, 5, 75), (superminhash.near_duplicate_groups, 3, 85)):
+        found = {r.doc_id: (r.n_shingles, r.component_id) for r in groups(docs).collect()}
+        assert found == groups_by_brute_force(rows, width, percent)
 
 
-def test_near_duplicate_groups_of_odd_tables(odd_documents, no_documents):
-    found = {r.doc_id: r.component_id for r in shingle_join.similar_document_groups(odd_documents).collect()}
+@pytest.mark.parametrize("groups", [shingle_join.similar_document_groups, superminhash.near_duplicate_groups])
+def test_near_duplicate_groups_of_odd_tables(odd_documents, no_documents, groups):
+    found = {r.doc_id: r.component_id for r in groups(odd_documents).collect()}
     assert found == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 5, 6: 5, 7: 7, 8: 8, 9: 9}
-    assert shingle_join.similar_document_groups(no_documents).count() == 0
+    assert groups(no_documents).count() == 0
+
+
+def test_signature_agreement_estimates_the_similarity():
+    draw = np.random.default_rng(11)
+    for size in (12, 90, 3000):
+        shares = []
+        for _ in range(40):
+            pool = draw.integers(0, 1 << 63, size * 5 // 4).astype(np.uint64)
+            one, other = superminhash.signatures([pool[:size], pool[size // 4 :]])
+            shares.append((one == other).mean())
+        similarity = (size - size // 4) / (size * 5 // 4)
+        assert np.mean(shares) == pytest.approx(similarity, abs=0.03)
+
+
+def test_a_signature_is_the_smallest_offer_of_each_slot():
+    # Every shingle on its own, through all rounds.
+    sets = [np.random.default_rng(n).integers(0, 1 << 63, n).astype(np.uint64) for n in (1, 3, 40, 500)]
+    for shingles_, signature in zip(sets, superminhash.signatures(sets), strict=True):
+        alone = np.min([superminhash.signatures([shingles_[i : i + 1]])[0] for i in range(len(shingles_))], axis=0)
+        assert (signature == alone).all()
 
 
 def test_pairs_that_agree_only_in_a_crowded_segment_are_compared(spark):
@@ -108,8 +133,20 @@ def test_pairs_that_agree_only_in_a_crowded_segment_are_compared(spark):
         [(i, 100, bytearray(sketch), 100) for i, sketch in enumerate(sketches)], "class long, size long, sketch binary, segments long"
     )
     runs = classes.selectExpr("7L as key", "class", "0L as head")
-    roots = spark.createDataFrame([], "node long, root long")
-    assert [tuple(r) for r in shingle_join._compared_in_tiles(runs, roots, classes, 75).collect()] == [(1, 2)]
+    rows = runs.selectExpr("key", "class", "class as root")
+    close = shingle_join.ParityDistance(75)
+    assert [tuple(r) for r in grouping._compared_in_tiles(rows, classes, None, close, 1).collect()] == [(1, 2)]
+    refuted = spark.createDataFrame([(1, 2)], "a long, b long")
+    assert grouping._compared_in_tiles(rows, classes, refuted, close, 1).isEmpty()
+
+
+def test_partners_named_in_a_tile_do_not_grow_with_its_square(spark):
+    draw = np.random.default_rng(6)
+    base = draw.integers(0, 1 << 63, 200).astype(np.uint64)
+    sketches = [shingle_join.bit_sketch(np.append(base, draw.integers(0, 1 << 63, 5).astype(np.uint64))) for _ in range(400)]
+    classes = spark.createDataFrame([(i, 205, bytearray(s)) for i, s in enumerate(sketches)], "class long, size long, sketch binary")
+    rows = classes.selectExpr("7L as key", "class", "class as root")
+    assert grouping._compared_in_tiles(rows, classes, None, shingle_join.ParityDistance(75), 1).count() < 400
 
 
 def test_runs_of_shared_segments_do_not_depend_on_batches():
@@ -123,7 +160,7 @@ def test_runs_of_shared_segments_do_not_depend_on_batches():
     for size in (1, 2, 7, 300):
         batches = [rows[i : i + size] for i in range(0, len(rows), size)]
         tables = [pa.RecordBatch.from_pydict(dict(zip(("key", "class"), map(list, zip(*b)), strict=True))) for b in batches]
-        found = [tuple(r.values()) for batch in shingle_join._shared_runs(iter(tables)) for r in batch.to_pylist()]
+        found = [tuple(r.values()) for batch in grouping._shared_runs(iter(tables)) for r in batch.to_pylist()]
         assert Counter(found) == Counter(expected)
 
 
