@@ -6,11 +6,11 @@ shingle sets of the remaining pairs are compared exactly.
 
 All classes of a key are first compared with its smallest class only, which joins
 most groups of near copies in linear work.  Classes that share a key but are still
-unconnected then meet in tiles of bounded size.  There each class names only its
-closest partners in other groups: one in the first round, more in later ones.
-Verified pairs merge groups, refuted pairs are remembered, and the rounds end
-when no tile has a possible pair left.  So no link between groups is lost, and
-the pairs never grow with the square of a group.
+unconnected then meet in tiles of bounded size.  Sketches tell which of them may
+have a partner there, and only these bring their texts along for the exact
+comparison.  A tile returns just enough links to connect its classes, so what
+passes between the steps never grows with the square of a group, and no link
+between groups is lost.
 """
 
 from __future__ import annotations
@@ -33,8 +33,10 @@ TILE_CLASSES = 2000
 BROADCAST_IDS = 1_000_000
 #: Tasks that may share the partners of one document.
 SALTS = 16
-#: Closest partners that a class names grow by this factor from round to round.
-MORE_PARTNERS = 8
+#: Shingles that one block of a tile may hold.
+TILE_SHINGLES = 4_000_000
+#: Groups of keys of which each class names its smallest, to tell where a pair is compared already.
+KEY_GROUPS = 8
 
 
 class Closeness(Protocol):
@@ -42,8 +44,8 @@ class Closeness(Protocol):
 
     def may_link(self, sizes: tuple[int, int], sketches: tuple[bytes, bytes]) -> bool: ...
 
-    def neighbours(self, sizes: np.ndarray, sketches: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Every possible pair once, as ``(one, others, distances)``."""
+    def neighbours(self, sizes: np.ndarray, sketches: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+        """Every possible pair once, as ``(one, others)``."""
 
 
 def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,23 +87,54 @@ def _may_link(close: Closeness):
     return run
 
 
-def _closest_in_tile(close: Closeness, most: int):
-    """For each class its ``most`` closest partners in other groups, without those tried before."""
+def _with_partners(close: Closeness):
+    """The classes of a tile that may be similar to one in another group, by sizes and sketches.
+
+    A pair is left to a smaller key if ``firsts``, some small keys of each class,
+    show that both have it.
+    """
+
+    def run(key: tuple, tile: pa.Table) -> pa.Table:
+        root, own_key = tile["root"].to_numpy(), key[0].as_py()
+        firsts = np.stack([tile[f"first_{i}"].to_numpy() for i in range(KEY_GROUPS)], axis=1)
+        found = np.zeros(len(tile), bool)
+        if root.min() != root.max():
+            for one, others in close.neighbours(tile["size"].to_numpy(), tile["sketch"].to_pylist()):
+                others = others[root[others] != root[one]]
+                others = others[~((firsts[others] == firsts[one]) & (firsts[one] < own_key)).any(axis=1)]
+                found[others] = True
+                found[one] |= len(others) > 0
+        return tile.select(["key", "i", "j", "class", "root"]).filter(pa.array(found))
+
+    return run
+
+
+def _links_in_tile(width: int, percent: int):
+    """Links between classes of different groups, by their texts: enough to connect all that are similar."""
 
     def run(tile: pa.Table) -> pa.Table:
-        name, root = tile["class"].to_numpy(), tile["root"].to_numpy()
-        tried = tile["tried"].to_pylist()
-        pairs = [np.zeros((0, 2), np.int64)]
-        if root.min() == root.max():
-            return pa.table({"a": pairs[0][:, 0], "b": pairs[0][:, 1]})
-        for one, others, distance in close.neighbours(tile["size"].to_numpy(), tile["sketch"].to_pylist()):
-            open_ = root[others] != root[one]
-            if tried[one]:
-                open_ &= ~np.isin(name[others], tried[one])
-            others, distance = others[open_], distance[open_]
-            others = others[np.argsort(distance, kind="stable")[:most]]
-            pairs.append(np.stack([np.full(len(others), name[one]), name[others]], axis=1))
-        found = np.sort(np.concatenate(pairs), axis=1)
+        sets = list(shingle_sets(tile["text"].combine_chunks(), width))
+        size = np.array([len(s) for s in sets])
+        order = np.argsort(size, kind="stable")
+        size, name = size[order], tile["class"].to_numpy()[order]
+        _, group = np.unique(tile["root"].to_numpy()[order], return_inverse=True)
+        known, shingle = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+        starts, links = np.append(0, np.cumsum(size)), [np.zeros((0, 2), np.int64)]
+        held = np.zeros(len(known), np.int32)
+        for one in range(len(size) - 1):
+            end = int(np.searchsorted(size, size[one] * 100 // percent, side="right"))
+            if end == one + 1 or (group[one + 1 : end] == group[one]).all():
+                continue
+            mine = shingle[starts[one] : starts[one + 1]]
+            held[mine] = 1
+            common = np.add.reduceat(held[shingle[starts[one + 1] : starts[end]]], starts[one + 1 : end] - starts[one + 1])
+            held[mine] = 0
+            similar = 100 * common >= percent * (size[one] + size[one + 1 : end] - common)
+            joined, first = np.unique(np.where(similar, group[one + 1 : end], group[one]), return_index=True)
+            first = first[joined != group[one]] + one + 1
+            links.append(np.stack([np.full(len(first), name[one]), name[first]], axis=1))
+            group[np.isin(group, joined)] = group[one]
+        found = np.sort(np.concatenate(links), axis=1)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     return run
@@ -119,25 +152,18 @@ def _compared_with_head(runs: DataFrame, classes: DataFrame, close: Closeness, p
     return fitting.mapInArrow(_may_link(close), "a long, b long")
 
 
-def _unsettled(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """Rows ``(key, class, root)`` of the keys whose classes are in several groups."""
-    placed = rows.select("key", "class").join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn(
+def _possible_in_tiles(runs: DataFrame, roots: DataFrame, classes: DataFrame, close: Closeness) -> DataFrame:
+    """``(key, i, j, class, root)``: classes of different groups that share a key and may be similar, by tile ``key, i, j``."""
+    placed = runs.select("key", "class").join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "root", F.coalesce("root", "class")
     )
     several = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    return stored(placed.join(several.select("key"), "key"), "open")
-
-
-def _compared_in_tiles(rows: DataFrame, classes: DataFrame, tried: DataFrame | None, close: Closeness, most: int) -> DataFrame:
-    """Closest pairs of classes that share a key, are in different groups and may be similar."""
-    described = classes.select("class", "size", "sketch").join(rows.select("class").distinct(), "class")
-    if tried is None:
-        described = described.withColumn("tried", F.array().cast("array<long>"))
-    else:
-        both = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        listed = both.groupBy(F.col("a").alias("class")).agg(F.collect_set("b").alias("tried"))
-        described = described.join(listed, "class", "left")
-    sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / TILE_CLASSES).alias("blocks"))
+    rows = stored(placed.join(several.select("key"), "key"), "open")
+    group = F.pmod("key", F.lit(KEY_GROUPS))
+    smallest = [F.coalesce(F.min(F.when(group == i, F.col("key"))), F.lit((1 << 63) - 1)).alias(f"first_{i}") for i in range(KEY_GROUPS)]
+    described = stored(classes.select("class", "size", "sketch").join(rows.groupBy("class").agg(*smallest), "class"), "described")
+    blocks = F.ceil(F.greatest(F.count("*") / TILE_CLASSES, F.sum("size") / TILE_SHINGLES)).alias("blocks")
+    sizes = rows.join(described.select("class", "size"), "class").groupBy("key").agg(blocks)
     block, other = F.pmod(F.hash("class"), F.col("blocks")), F.explode(F.expr("sequence(0L, blocks - 1)"))
     tiled = (
         rows.join(sizes, "key")
@@ -145,7 +171,22 @@ def _compared_in_tiles(rows: DataFrame, classes: DataFrame, tried: DataFrame | N
         .select("key", "class", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
         .join(described, "class")
     )
-    return tiled.groupBy("key", "i", "j").applyInArrow(_closest_in_tile(close, most), "a long, b long").distinct()
+    return tiled.groupBy("key", "i", "j").applyInArrow(_with_partners(close), "key long, i long, j long, class long, root long")
+
+
+def _linked_in_tiles(
+    possible: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int
+) -> DataFrame:
+    """Links ``(a, b)`` between similar classes of different groups."""
+    rows = stored(possible.join(classes.select("class", "id"), "class"), "possible")
+    tiles = rows.join(_texts_of(rows.select("id"), texts), "id").select("key", "i", "j", "class", "root", "text")
+    return stored(tiles.groupBy("key", "i", "j").applyInArrow(_links_in_tile(width, percent), "a long, b long"), "linked")
+
+
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts with the given ids."""
+    wanted = ids.distinct()
+    return texts.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, "id", "left_semi")
 
 
 def _compare_with_first(width: int, percent: int):
@@ -172,9 +213,7 @@ def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("id").alias(f"id_{side}")), side)
     pairs = stored(pairs.withColumn("salt", F.pmod(F.hash("b"), F.lit(SALTS))), "pairs")
-    wanted = pairs.select(F.col("id_a").alias("id")).union(pairs.select("id_b")).distinct()
-    few = wanted.count() <= BROADCAST_IDS
-    texts = texts.join(F.broadcast(wanted) if few else wanted, "id", "left_semi")
+    texts = _texts_of(pairs.select(F.col("id_a").alias("id")).union(pairs.select("id_b")), texts)
     leading = pairs.select("a", "salt", F.col("id_a").alias("id"), F.lit(None).cast("long").alias("b")).distinct()
     partners = pairs.select("a", "salt", F.col("id_b").alias("id"), "b")
     rows = leading.unionByName(partners).join(texts, "id").select("a", "salt", "b", "text")
@@ -195,17 +234,10 @@ def document_groups(
         keys.repartition("key").sortWithinPartitions("key", "class").mapInArrow(_shared_runs, "key long, class long, head long"), "runs"
     )
     links = _similar(_compared_with_head(runs, classes, close, percent), classes, texts, width, percent)
-    roots, tried, most = connected_components(links), None, 1
-    rows = runs.where("class != head")
-    while True:
-        rows = _unsettled(rows, roots)
-        pairs = stored(_compared_in_tiles(rows, classes, tried, close, most), "closest")
-        if pairs.isEmpty():
-            break
-        links = _similar(pairs, classes, texts, width, percent)
-        refuted = pairs.join(links, ["a", "b"], "left_anti")
-        tried, most = refuted if tried is None else tried.unionByName(refuted), most * MORE_PARTNERS
-        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
+    roots = connected_components(links)
+    possible = _possible_in_tiles(runs.where("class != head"), roots, classes, close)
+    links = _linked_in_tiles(possible, classes, texts, width, percent)
+    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
     # A component is named by its smallest document, a class by its hash.
     grouped = classes.select("class", "id").join(roots.withColumnRenamed("node", "class"), "class", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "class"))

@@ -150,7 +150,7 @@ class ParityDistance:
     def may_link(self, sizes: tuple[int, int], sketches: tuple[bytes, bytes]) -> bool:
         return sketch_distance(*sketches) <= self.most(sum(sizes))
 
-    def neighbours(self, sizes: np.ndarray, sketches: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def neighbours(self, sizes: np.ndarray, sketches: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
         order = np.argsort(sizes, kind="stable")
         ascending, folded, length, first = sizes[order], None, 0, 0
         for at, one in enumerate(order[:-1]):
@@ -162,7 +162,7 @@ class ParityDistance:
             others = order[at + 1 : end]
             distance = np.bitwise_count(folded[at + 1 - first : end - first] ^ folded[at - first]).sum(axis=1)
             near = distance <= self.most(sizes[one] + sizes[others])
-            yield one, others[near], distance[near]
+            yield one, others[near]
 
 
 def similar_document_groups(

@@ -110,7 +110,7 @@ class SlotAgreement:
         one, other = (np.frombuffer(sketch, np.uint8) for sketch in sketches)
         return int((one != other).sum()) <= self.most
 
-    def neighbours(self, sizes: np.ndarray, sketches: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def neighbours(self, sizes: np.ndarray, sketches: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
         order = np.argsort(sizes, kind="stable")
         ascending = sizes[order]
         slots = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, SLOTS)[order]
@@ -118,7 +118,7 @@ class SlotAgreement:
             end = int(np.searchsorted(ascending, sizes[one] * 100 // self.percent, side="right"))
             distance = (slots[at + 1 : end] != slots[at]).sum(axis=1)
             near = distance <= self.most
-            yield one, order[at + 1 : end][near], distance[near]
+            yield one, order[at + 1 : end][near]
 
 
 def near_duplicate_groups(

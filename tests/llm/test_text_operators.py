@@ -133,20 +133,20 @@ def test_pairs_that_agree_only_in_a_crowded_segment_are_compared(spark):
         [(i, 100, bytearray(sketch), 100) for i, sketch in enumerate(sketches)], "class long, size long, sketch binary, segments long"
     )
     runs = classes.selectExpr("7L as key", "class", "0L as head")
-    rows = runs.selectExpr("key", "class", "class as root")
-    close = shingle_join.ParityDistance(75)
-    assert [tuple(r) for r in grouping._compared_in_tiles(rows, classes, None, close, 1).collect()] == [(1, 2)]
-    refuted = spark.createDataFrame([(1, 2)], "a long, b long")
-    assert grouping._compared_in_tiles(rows, classes, refuted, close, 1).isEmpty()
-
-
-def test_partners_named_in_a_tile_do_not_grow_with_its_square(spark):
-    draw = np.random.default_rng(6)
-    base = draw.integers(0, 1 << 63, 200).astype(np.uint64)
-    sketches = [shingle_join.bit_sketch(np.append(base, draw.integers(0, 1 << 63, 5).astype(np.uint64))) for _ in range(400)]
-    classes = spark.createDataFrame([(i, 205, bytearray(s)) for i, s in enumerate(sketches)], "class long, size long, sketch binary")
-    rows = classes.selectExpr("7L as key", "class", "class as root")
-    assert grouping._compared_in_tiles(rows, classes, None, shingle_join.ParityDistance(75), 1).count() < 400
+    roots = spark.createDataFrame([], "node long, root long")
+    found = grouping._possible_in_tiles(runs, roots, classes, shingle_join.ParityDistance(75))
+    assert sorted(r["class"] for r in found.collect()) == [1, 2]
+
+
+def test_links_of_a_tile_only_connect_it(spark):
+    # Each text shares most words with the next ones, and the last stands alone.
+    words_ = [f"w{i}" for i in range(260)]
+    texts = [" ".join(words_[i : i + 100]) for i in range(0, 150, 3)] + ["nothing like the others at all"]
+    tile = pa.table({"class": range(len(texts)), "root": range(len(texts)), "text": texts})
+    links = grouping._links_in_tile(5, 75)(tile).to_pylist()
+    assert len(links) == len(texts) - 2
+    assert all(abs(link["a"] - link["b"]) * 3 * 2 <= 100 * 0.3 for link in links)
+    assert {x for link in links for x in link.values()} == set(range(len(texts) - 1))
 
 
 def test_runs_of_shared_segments_do_not_depend_on_batches():
