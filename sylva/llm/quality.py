@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sylva.llm.samples import labelled_sample
 from sylva.llm.storage import extended
@@ -122,11 +123,22 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Dat
     """Score every document from 0 to 1; good ones reach ``THRESHOLD_SCORE``.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 poor) of the documents
-    to learn from; at most ``sample`` of them are used.  Only texts enter the
-    scores.  Returns the columns of ``docs`` and ``quality_score``; a column of
+    to learn from.  At most ``sample`` of them fit the weights; the threshold is
+    the score quantile at the share of poor ones, over all of them.  Only texts
+    enter the scores.  Returns the columns of ``docs`` and ``quality_score``; a column of
     that name in ``docs`` is replaced.  Null and empty texts score alike.
     """
     ranking = fit(*labelled_sample(docs, labels, "quality", sample))
+    known = docs.select("doc_id", "text").join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(ranking.strengths(features(batch["text"])), pa.float64())], ["strength"])
+
+    poor = known.agg(F.avg(1 - F.col("quality"))).first()[0]
+    if poor is not None:
+        quantile = F.percentile_approx("strength", poor, 100_000)
+        ranking.threshold = known.select("text").mapInArrow(strengths, "strength double").agg(quantile).first()[0]
     docs = docs.drop("quality_score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -64,14 +64,22 @@ def _page_of(column: str) -> Column:
 
 @job
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages as WARC files, storing equal payloads once, and list the records from their headers."""
+    """Archive all pages as WARC files, storing equal payloads once, and describe every page from the archives.
+
+    Length and digest come from the payloads as read back; a revisit has those of
+    the response that it refers to.
+    """
     archive = fresh_folder(spark, "warc")
     warc.write_warc(read_table(spark, folder, "pages"), archive)
-    records = warc.read_warc(spark, archive, payload=False)
-    return records.select(
+    responses = warc.read_warc(spark, archive).where("record_type = 'response'")
+    facts = stored(warc.payload_facts(responses).withColumnRenamed("record_id", "response"), "payloads")
+    records = warc.read_warc(spark, archive, payload=False).select(
+        "record_id", "record_type", "refers_to", F.coalesce("refers_to", "record_id").alias("response")
+    )
+    return records.join(facts, "response").select(
         _page_of("record_id").alias("page_id"),
-        F.col("payload_length").alias("payload_bytes"),
-        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "payload_bytes",
+        F.col("payload_sha1").alias("payload_digest"),
         "record_type",
         F.when(F.col("refers_to").isNotNull(), _page_of("refers_to")).alias("refers_to"),
     )

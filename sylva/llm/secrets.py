@@ -46,6 +46,17 @@ def strong_findings(text: str) -> list[Finding]:
     return found
 
 
+def _merged(findings: list[Finding]) -> list[tuple[int, int]]:
+    """Places of the findings in order, overlapping ones as one, so that the nearest is always a neighbour."""
+    places: list[tuple[int, int]] = []
+    for start, end in sorted(f[1:3] for f in findings):
+        if places and start < places[-1][1]:
+            places[-1] = (places[-1][0], max(end, places[-1][1]))
+        else:
+            places.append((start, end))
+    return places
+
+
 def linked_findings(text: str, strong: list[Finding]) -> list[Finding]:
     """Weak candidates that complete a credential within one scope."""
     logins = [("login", m.start(), m.end(), m.start(1)) for m in _LOGIN.finditer(text)] if "=" in text or ":" in text else []
@@ -59,8 +70,8 @@ def linked_findings(text: str, strong: list[Finding]) -> list[Finding]:
             opaque.append(("opaque", m.start(), m.end(), m.start()))
     endpoints = [("endpoint", m.start(), m.end(), m.start()) for m in _ENDPOINT.finditer(text)] if "://" in text else []
     breaks = [m.start() for m in re.finditer(r"\n[ \t\r]*\n", text)]
-    identifiers = sorted(f[1:3] for f in strong + logins if f[0] in ("access", "login"))
-    secrets = sorted(f[1:3] for f in strong + opaque if f[0] in ("assign", "hex", "opaque"))
+    identifiers = _merged([f for f in strong + logins if f[0] in ("access", "login")])
+    secrets = _merged([f for f in strong + opaque if f[0] in ("assign", "hex", "opaque")])
 
     def near(finding: Finding, others: list[tuple[int, int]]) -> bool:
         _, start, end, _ = finding

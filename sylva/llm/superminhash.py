@@ -37,7 +37,7 @@ _ROUND_SHIFT = np.uint64(48)
 
 def _draws(shingles: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
     """Each shingle's offer in a round, and one of the slots that are left to it, counted from ``step`` on."""
-    drawn = mix(shingles + np.uint64(step + 1) * np.uint64(0x9E3779B97F4A7C15))
+    drawn = mix(shingles + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % 2**64))
     offer = (np.uint64(step) << _ROUND_SHIFT) + (drawn >> np.uint64(16))
     return offer, step + ((drawn & np.uint64(0xFFFF)) * np.uint64(SLOTS - step) >> np.uint64(16)).astype(np.int64)
 

@@ -45,12 +45,18 @@ class VantageTree:
         return vantage, inner_end, outer_begin, self._build(begin, middle, random), self._build(middle, end, random)
 
     def search(self, queries: np.ndarray, names: np.ndarray, own: np.ndarray, count: int, relax: float) -> tuple:
-        """Names and squared distances of the ``count`` nearest rows of each query, other than its own name."""
+        """Names and negative inner products of the ``count`` nearest rows of each query, other than its own name.
+
+        All rows have one norm, and the last coordinate of a query is 0.  Rows are
+        ranked by the inner product itself, which stays exact beside very long
+        vectors; distances only decide what can be left out.
+        """
         self.best = np.full((len(queries), count), np.inf)
         self.found = np.full((len(queries), count), np.iinfo(np.int64).max)
         self.queries, self.names, self.own, self.relax = queries, names[self.order], own, relax
         self.sorted_points = self.points[self.order]
-        self.norms = (self.sorted_points**2).sum(axis=1)
+        self.lengths = np.linalg.norm(self.sorted_points[:, :-1], axis=1)
+        self.squares = (queries**2).sum(axis=1) + (self.points**2).sum(axis=1).max(initial=0)
         self._visit(self.root, np.arange(len(queries)))
         return self.found, self.best
 
@@ -66,22 +72,24 @@ class VantageTree:
         closer = distance < (inner_end + outer_begin) / 2
         self._visit(inner, active[closer])
         self._visit(outer, active[~closer])
-        reach = np.sqrt(self.best[active, -1]) + 1e-9
+        squares = self.squares[active]
+        # The margin covers the rounding of distances.
+        reach = np.sqrt(np.maximum(squares + 2 * self.best[active, -1], 0)) + 1e-9 + 1e-12 * np.sqrt(squares)
         self._visit(outer, active[closer & ((outer_begin - distance) * self.relax <= reach)])
         self._visit(inner, active[~closer & ((distance - inner_end) * self.relax <= reach)])
 
     def _scan(self, rows: slice, active: np.ndarray) -> None:
         queries = self.queries[active]
-        squared = self.norms[rows] - 2 * queries @ self.sorted_points[rows].T + (queries**2).sum(axis=1)[:, None]
+        sizes = np.linalg.norm(queries, axis=1)[:, None] * self.lengths[rows]
         # Equal vectors must tie, whatever the order of the sums.
-        squared = np.round(np.maximum(squared, 0), 11)
-        squared[self.names[rows] == self.own[active][:, None]] = np.inf
-        improved = squared.min(axis=1) <= self.best[active, -1]
-        active, squared = active[improved], squared[improved]
-        distances = np.concatenate([self.best[active], squared], axis=1)
-        names = np.concatenate([self.found[active], np.broadcast_to(self.names[rows], squared.shape)], axis=1)
-        order = np.lexsort((names, distances), axis=1)[:, : self.best.shape[1]]
-        self.best[active] = np.take_along_axis(distances, order, axis=1)
+        costs = -np.round(queries @ self.sorted_points[rows].T / sizes, 13) * sizes
+        costs[self.names[rows] == self.own[active][:, None]] = np.inf
+        improved = costs.min(axis=1) <= self.best[active, -1]
+        active, costs = active[improved], costs[improved]
+        ranked = np.concatenate([self.best[active], costs], axis=1)
+        names = np.concatenate([self.found[active], np.broadcast_to(self.names[rows], costs.shape)], axis=1)
+        order = np.lexsort((names, ranked), axis=1)[:, : self.best.shape[1]]
+        self.best[active] = np.take_along_axis(ranked, order, axis=1)
         self.found[active] = np.take_along_axis(names, order, axis=1)
 
 

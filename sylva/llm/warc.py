@@ -10,6 +10,7 @@ without being read.
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -144,6 +145,19 @@ def read_warc(spark: SparkSession, folder: str, payload: bool = True) -> DataFra
     return spark.read.format("warc").option("payload", str(payload).lower()).load(folder)
 
 
+def payload_facts(records: DataFrame) -> DataFrame:
+    """``(record_id, payload_bytes, payload_sha1)`` from the payloads themselves, the digest in base 32."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            payloads = [payload.as_py() or b"" for payload in batch["payload"]]
+            digests = [base64.b32encode(hashlib.sha1(payload).digest()).decode() for payload in payloads]
+            sizes = pa.array([len(payload) for payload in payloads], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["record_id"], sizes, pa.array(digests, pa.string())], ["record_id", "payload_bytes", "payload_sha1"])
+
+    return records.select("record_id", "payload").mapInArrow(run, "record_id string, payload_bytes long, payload_sha1 string")
+
+
 def _header_text(value: str) -> str:
     return "".join(c if c.isprintable() else "".join(f"%{b:02X}" for b in c.encode("utf-8", "replace")) for c in value)
 
