@@ -27,6 +27,10 @@ from sylva.llm.token_records import BYTE_LETTERS, WordEncoder
 
 #: Texts are aligned together up to about this many characters.
 GROUP_CHARACTERS = 500_000
+#: Aligned documents that are described together.
+ROWS_AT_ONCE = 200
+#: Distinct words that each of a worker's two tokenizers remembers before it starts afresh.
+REMEMBERED_WORDS = 400_000
 ALIGNED = "byte_ids array<int>, piece_ids array<int>, byte_sizes array<int>, piece_sizes array<int>"
 
 
@@ -47,6 +51,9 @@ class Aligner:
         """Ids of both sides; none for an empty text and for one with a space mark, which would come back as a space."""
         if not text or SPACE_MARK in text:
             return np.zeros(0, np.int32), np.zeros(0, np.int32)
+        for known in (self.words, self.pieces.words):
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
         ids = np.frombuffer(self.words.encode(" " + text), f"<u{self.words.id_bytes}")
         return ids.astype(np.int32), self.pieces.encode(text)
 
@@ -98,7 +105,7 @@ def linked_pairs(aligned: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(first, ROWS_AT_ONCE) for whole in batches for first in range(0, whole.num_rows, ROWS_AT_ONCE)):
             pairs, n = np.unique(_pair_codes(batch), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(n)], ["byte_id", "piece_id", "n"])
 
@@ -153,7 +160,7 @@ def describe_alignment(aligned: DataFrame, *keep: str) -> DataFrame:
         size = 1 + max(int((known >> 32).max(initial=0)), int((known & 0xFFFFFFFF).max(initial=0)))
         numerals: list[str] = []
         for whole in batches:
-            for batch in (whole.slice(first, 200) for first in range(0, whole.num_rows, 200)):
+            for batch in (whole.slice(first, ROWS_AT_ONCE) for first in range(0, whole.num_rows, ROWS_AT_ONCE)):
                 place = np.searchsorted(known, _pair_codes(batch))
                 columns = [[np.asarray(value.values) for value in batch[name]] for name in names]
                 size = max([size, *(int(ids.max(initial=0)) + 1 for side in columns[:2] for ids in side)])
