@@ -29,8 +29,6 @@ from sylva.llm.token_records import BYTE_LETTERS, WordEncoder
 GROUP_CHARACTERS = 500_000
 #: Aligned documents that are described together.
 ROWS_AT_ONCE = 200
-#: Distinct words that each of a worker's two tokenizers remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
 ALIGNED = "byte_ids array<int>, piece_ids array<int>, byte_sizes array<int>, piece_sizes array<int>"
 
 
@@ -51,9 +49,6 @@ class Aligner:
         """Ids of both sides; none for an empty text and for one with a space mark, which would come back as a space."""
         if not text or SPACE_MARK in text:
             return np.zeros(0, np.int32), np.zeros(0, np.int32)
-        for known in (self.words, self.pieces.words):
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
         ids = np.frombuffer(self.words.encode(" " + text), f"<u{self.words.id_bytes}")
         return ids.astype(np.int32), self.pieces.encode(text)
 
