@@ -29,7 +29,7 @@ from sylva.llm.token_records import BYTE_LETTERS, WordEncoder
 GROUP_CHARACTERS = 500_000
 #: Aligned documents that are described together.
 ROWS_AT_ONCE = 200
-ALIGNED = "byte_ids array<int>, piece_ids array<int>, byte_sizes array<int>, piece_sizes array<int>"
+ALIGNED = "byte_ids array<int>, piece_ids array<int>, byte_sizes array<int>, piece_sizes array<int>, links array<long>"
 
 
 class Aligner:
@@ -88,8 +88,8 @@ def _sizes(ends: np.ndarray, first: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return (ends - np.where(opens, first[doc] - 1, before)).astype(np.int32)
 
 
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), pa.array(values.astype(np.int32)))
+def _lists(values: np.ndarray, lengths: np.ndarray, kind: type = np.int32) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), pa.array(values.astype(kind)))
 
 
 def linked_pairs(aligned: DataFrame) -> DataFrame:
@@ -99,24 +99,8 @@ def linked_pairs(aligned: DataFrame) -> DataFrame:
     pairs than the two vocabularies have bytes, however large the corpus is.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(first, ROWS_AT_ONCE) for whole in batches for first in range(0, whole.num_rows, ROWS_AT_ONCE)):
-            pairs, n = np.unique(_pair_codes(batch), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(n)], ["byte_id", "piece_id", "n"])
-
-    names = [column.split()[0] for column in ALIGNED.split(", ")]
-    found = aligned.select(*names).mapInArrow(run, "byte_id long, piece_id long, n long")
-    return found.groupBy("byte_id", "piece_id").agg(F.sum("n").alias("n"))
-
-
-def _pair_codes(batch: pa.RecordBatch) -> np.ndarray:
-    """The two ids that end each group of the batch, in one number."""
-    # Groups cover all tokens, so their sizes add up over documents too.
-    last = [
-        np.asarray(batch[ids].flatten())[np.cumsum(np.asarray(batch[sizes].flatten()), dtype=np.int64) - 1].astype(np.int64)
-        for ids, sizes in (("byte_ids", "byte_sizes"), ("piece_ids", "piece_sizes"))
-    ]
-    return (last[0] << 32) + last[1]
+    counted = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n"))
+    return counted.select(F.shiftright("link", 32).alias("byte_id"), F.col("link").bitwiseAND(0xFFFFFFFF).alias("piece_id"), "n")
 
 
 def _spelled_groups(ids: list[np.ndarray], sizes: list[np.ndarray], numerals: list[str]) -> str:
@@ -151,13 +135,14 @@ def describe_alignment(aligned: DataFrame, *keep: str) -> DataFrame:
     names = [column.split()[0] for column in ALIGNED.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner.cache_clear()  # a worker that has aligned texts before still holds both vocabularies
         known, n, best = shared.value
         size = 1 + max(int((known >> 32).max(initial=0)), int((known & 0xFFFFFFFF).max(initial=0)))
         numerals: list[str] = []
         for whole in batches:
             for batch in (whole.slice(first, ROWS_AT_ONCE) for first in range(0, whole.num_rows, ROWS_AT_ONCE)):
-                place = np.searchsorted(known, _pair_codes(batch))
-                columns = [[np.asarray(value.values) for value in batch[name]] for name in names]
+                place = np.searchsorted(known, np.asarray(batch["links"].flatten()))
+                columns = [[np.asarray(value.values) for value in batch[name]] for name in names[:4]]
                 size = max([size, *(int(ids.max(initial=0)) + 1 for side in columns[:2] for ids in side)])
                 if len(numerals) != 3 * size:
                     numerals = [f"{i}{mark}" for mark in ",|;" for i in range(size)]
@@ -198,10 +183,10 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str, text_col
 
     ``byte_ids`` are the ids of the byte-level tokenizer, ``piece_ids`` those of
     the SentencePiece model.  Group ``i`` has ``byte_sizes[i]`` tokens of the one
-    side and ``piece_sizes[i]`` of the other.  Strings of special tokens are
-    ordinary text.  Null, empty texts, and texts that one side does not give back
+    side and ``piece_sizes[i]`` of the other; ``links[i]`` holds the two ids that
+    end it, the first 32 bits up.  Strings of special tokens are ordinary text.  Null, empty texts, and texts that one side does not give back
     byte for byte (they hold the model's space mark, say) have empty lists.  Other
-    columns stay; columns of these four names are replaced.  The vocabulary files
+    columns stay; columns of these five names are replaced.  The vocabulary files
     are read by the calling process only.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -227,6 +212,8 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str, text_col
                 counts = [np.array([len(ids) for ids in side]) for side in sides]
                 lists = [_lists(np.concatenate(ids), n) for ids, n in zip(sides, counts, strict=True)]
                 lists += [_lists(_sizes(ends, np.cumsum(n) - n, doc), groups) for ends, n in zip(last, counts, strict=True)]
+                ending = [np.concatenate(ids)[side].astype(np.int64) for ids, side in zip(sides, last, strict=True)]
+                lists.append(_lists((ending[0] << 32) + ending[1], groups, np.int64))
                 yield pa.RecordBatch.from_arrays([*batch.columns, *lists], [*batch.schema.names, *names])
 
     return docs.mapInArrow(run, extended(docs, ALIGNED))
