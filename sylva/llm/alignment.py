@@ -12,23 +12,23 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylva.llm.piece_bpe import SPACE_MARK, PieceEncoder
-from sylva.llm.storage import extended
+from sylva.llm.piece_bpe import SPACE_MARK
+from sylva.llm.storage import extended, stored
 from sylva.llm.token_records import BYTE_LETTERS, WordEncoder
 
 #: Texts are aligned together up to about this many characters.
 GROUP_CHARACTERS = 500_000
-#: Aligned documents that are described together.
-ROWS_AT_ONCE = 200
 ALIGNED = "byte_ids array<int>, piece_ids array<int>, byte_sizes array<int>, piece_sizes array<int>, links array<long>"
 
 
@@ -36,21 +36,22 @@ class Aligner:
     """Both tokenizers with the bytes that each of their ids stands for."""
 
     def __init__(self, definition: str, model: bytes):
-        self.words, self.pieces = WordEncoder(definition, plain=True), PieceEncoder(model)
-        library, letters = self.pieces.library, set(BYTE_LETTERS.values())
+        self.words, self.pieces = WordEncoder(definition, plain=True), sentencepiece.SentencePieceProcessor(model_proto=model)
+        letters, pieces = set(BYTE_LETTERS.values()), range(self.pieces.get_piece_size())
         spelled = sorted((number, token) for token, number in self.words.tokenizer.get_vocab().items())
         # A letter of a byte-level token stands for one byte; special tokens are plain text.
         byte_lengths = [len(token) if letters.issuperset(token) else len(token.encode()) for _, token in spelled]
-        piece_lengths = [len(library.id_to_piece(i).replace(SPACE_MARK, " ").encode()) for i in range(library.get_piece_size())]
+        piece_lengths = [1 if self.pieces.is_byte(i) else len(self.pieces.id_to_piece(i).replace(SPACE_MARK, " ").encode()) for i in pieces]
         self.lengths = [np.array(byte_lengths), np.array(piece_lengths)]
-        self.lengths[1][self.pieces.byte_ids] = 1
+        #: Every id followed by each of the marks ``,``, ``|`` and ``;``.
+        self.numerals = [f"{i}{mark}" for mark in ",|;" for i in range(max(map(len, self.lengths)))]
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both sides; none for an empty text and for one with a space mark, which would come back as a space."""
         if not text or SPACE_MARK in text:
             return np.zeros(0, np.int32), np.zeros(0, np.int32)
         ids = np.frombuffer(self.words.encode(" " + text), f"<u{self.words.id_bytes}")
-        return ids.astype(np.int32), self.pieces.encode(text)
+        return ids.astype(np.int32), np.array(self.pieces.encode(text), np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -92,6 +93,83 @@ def _lists(values: np.ndarray, lengths: np.ndarray, kind: type = np.int32) -> pa
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), pa.array(values.astype(kind)))
 
 
+def _text_groups(column: pa.Array) -> Iterator[tuple[int, int]]:
+    """Runs ``first .. last - 1`` of the column's rows with about ``GROUP_CHARACTERS`` characters each."""
+    first, characters = 0, 0
+    for row, text in enumerate(column):
+        characters += len(text.as_py() or "")
+        if characters >= GROUP_CHARACTERS:
+            yield first, row + 1
+            first, characters = row + 1, 0
+    if first < len(column):
+        yield first, len(column)
+
+
+@dataclass
+class Alignment:
+    """Some documents' ids on both sides, and flat arrays with the sizes and links of their groups."""
+
+    ids: tuple[list[np.ndarray], list[np.ndarray]]
+    sizes: list[np.ndarray]
+    links: np.ndarray
+    groups: np.ndarray
+    """How many groups each document has."""
+
+
+def _align(worker: Aligner, texts: pa.Array) -> Alignment:
+    ids = tuple(map(list, zip(*[worker.encode(text.as_py()) for text in texts], strict=True)))
+    tokens = [token_table(lengths, side) for lengths, side in zip(worker.lengths, ids, strict=True)]
+    pairs = overlapping(*tokens)
+    ends = [np.append(table["start"].to_numpy()[1:], -1) for table in tokens]
+    together = ends[0][pairs[0]] == ends[1][pairs[1]]
+    last = [np.sort(side[together]) for side in pairs]  # the last token of each group
+    doc = tokens[0]["doc"].to_numpy()[last[0]]
+    firsts = [np.cumsum(n) - n for n in ([len(one) for one in side] for side in ids)]
+    sizes = [_sizes(end, first, doc) for end, first in zip(last, firsts, strict=True)]
+    ending = [np.concatenate(side)[end].astype(np.int64) for side, end in zip(ids, last, strict=True)]
+    return Alignment(ids, sizes, (ending[0] << 32) + ending[1], np.bincount(doc, minlength=len(texts)))
+
+
+def _aligned_batches(tokenizer_path: str, model_path: str, text_column: str, columns: Callable[[Aligner, Alignment], list[pa.Array]], names: list[str]):
+    """A function for ``mapInArrow`` that aligns the texts and adds the arrays of ``columns``.
+
+    The vocabulary files are read by the calling process only.
+    """
+    with open(tokenizer_path, encoding="utf-8") as file:
+        definition = file.read()
+    with open(model_path, "rb") as file:
+        model = file.read()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker = aligner(definition, model)
+        for whole in batches:
+            for first, last in _text_groups(whole[text_column]):
+                batch = whole.slice(first, last - first)
+                added = columns(worker, _align(worker, batch[text_column]))
+                yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, *names])
+
+    return run
+
+
+def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str, text_column: str = "text") -> DataFrame:
+    """Add both sides' ids and the sizes of their common groups.
+
+    ``byte_ids`` are the ids of the byte-level tokenizer, ``piece_ids`` those of
+    the SentencePiece model.  Group ``i`` has ``byte_sizes[i]`` tokens of the one
+    side and ``piece_sizes[i]`` of the other; ``links[i]`` holds the two ids that
+    end it, the first 32 bits up.  Strings of special tokens are ordinary text.  Null, empty texts, and texts that one side does not give back
+    byte for byte (they hold the model's space mark, say) have empty lists.  Other
+    columns stay; columns of these five names are replaced.
+    """
+    def columns(worker: Aligner, found: Alignment) -> list[pa.Array]:
+        lists = [_lists(np.concatenate(side), np.array([len(ids) for ids in side])) for side in found.ids]
+        return [*lists, *(_lists(sizes, found.groups) for sizes in found.sizes), _lists(found.links, found.groups, np.int64)]
+
+    names = [column.split()[0] for column in ALIGNED.split(", ")]
+    docs = docs.drop(*names)
+    return docs.mapInArrow(_aligned_batches(tokenizer_path, model_path, text_column, columns, names), extended(docs, ALIGNED))
+
+
 def linked_pairs(aligned: DataFrame) -> DataFrame:
     """``(byte_id, piece_id, n)``: how often two ids end a group together in all documents.
 
@@ -117,103 +195,55 @@ def _spelled_groups(ids: list[np.ndarray], sizes: list[np.ndarray], numerals: li
     return "".join(map(numerals.__getitem__, out.tolist()))[:-1]
 
 
-def describe_alignment(aligned: DataFrame, *keep: str) -> DataFrame:
+def describe_alignment(
+    docs: DataFrame, tokenizer_path: str, model_path: str, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Per document: token, group and link counts, how common its links are, and a digest of its groups.
 
     The last tokens of a group are linked.  A link's count is the number of times
     that all documents link its two ids.  ``n_best`` links have the highest count
     of their piece id, ``count_sum`` adds the counts up.  ``groups_sha256`` is
-    empty for a document without tokens.
+    empty for a document without tokens; see :func:`align_tokens` for those.  Ids
+    may be null or repeat: every row is described.  Other columns are ignored.
     """
-    counts = linked_pairs(aligned).toArrow()  # bounded by the vocabularies
+
+    def columns(worker: Aligner, found: Alignment) -> list[pa.Array]:
+        ends = np.cumsum(found.groups)
+        digests = []
+        for one, other, end, n in zip(*found.ids, ends, found.groups, strict=True):
+            sizes = [side[end - n : end] for side in found.sizes]
+            text = _spelled_groups([one, other], sizes, worker.numerals) if n else ""
+            digests.append(hashlib.sha256(text.encode()).hexdigest() if n else "")
+        counts = [pa.array([len(ids) for ids in side], pa.int64()) for side in found.ids]
+        return [*counts, pa.array(found.groups.astype(np.int64)), pa.array(digests, pa.string()), _lists(found.links, found.groups, np.int64)]
+
+    added = "n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>"
+    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    found = docs.mapInArrow(
+        _aligned_batches(tokenizer_path, model_path, "text", columns, [column.split()[0] for column in added.split(", ")]), extended(docs, added)
+    )
+    found = stored(found.drop("text"), "aligned")
+
+    counts = linked_pairs(found).toArrow()  # bounded by the vocabularies
     code = (np.asarray(counts["byte_id"]) << 32) + np.asarray(counts["piece_id"])
     order = np.argsort(code)
     n, piece = np.asarray(counts["n"])[order], np.asarray(counts["piece_id"])[order]
     highest = np.zeros(int(piece.max(initial=0)) + 1, np.int64)
     np.maximum.at(highest, piece, n)
-    shared = aligned.sparkSession.sparkContext.broadcast((code[order], n, n == highest[piece]))
-    names = [column.split()[0] for column in ALIGNED.split(", ")]
+    shared = found.sparkSession.sparkContext.broadcast((code[order], n, n == highest[piece]))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner.cache_clear()  # a worker that has aligned texts before still holds both vocabularies
         known, n, best = shared.value
-        size = 1 + max(int((known >> 32).max(initial=0)), int((known & 0xFFFFFFFF).max(initial=0)))
-        numerals: list[str] = []
-        for whole in batches:
-            for batch in (whole.slice(first, ROWS_AT_ONCE) for first in range(0, whole.num_rows, ROWS_AT_ONCE)):
-                place = np.searchsorted(known, np.asarray(batch["links"].flatten()))
-                columns = [[np.asarray(value.values) for value in batch[name]] for name in names[:4]]
-                size = max([size, *(int(ids.max(initial=0)) + 1 for side in columns[:2] for ids in side)])
-                if len(numerals) != 3 * size:
-                    numerals = [f"{i}{mark}" for mark in ",|;" for i in range(size)]
-                groups = np.array([len(sizes) for sizes in columns[2]])
-                ends = np.cumsum(groups)
-                sums = [np.append(0, np.cumsum(values[place])) for values in (best, n)]
-                digests = [
-                    hashlib.sha256(_spelled_groups([a, b], [x, y], numerals).encode()).hexdigest() if len(a) else ""
-                    for a, b, x, y in zip(*columns, strict=True)
-                ]
-                counted = [np.array([len(ids) for ids in side]) for side in columns[:2]]
-                counted += [groups, groups, *(total[ends] - total[ends - groups] for total in sums)]
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch[name] for name in keep), *(pa.array(c.astype(np.int64)) for c in counted), pa.array(digests, pa.string())],
-                    [*keep, *described],
-                )
-
-    columns = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    described = [column.split()[0] for column in columns.split(", ")]
-    rows = aligned.select(*keep, *names)
-    return rows.mapInArrow(run, extended(aligned.select(*keep), columns))
-
-
-def _text_groups(column: pa.Array) -> Iterator[tuple[int, int]]:
-    """Runs ``first .. last - 1`` of the column's rows with about ``GROUP_CHARACTERS`` characters each."""
-    first, characters = 0, 0
-    for row, text in enumerate(column):
-        characters += len(text.as_py() or "")
-        if characters >= GROUP_CHARACTERS:
-            yield first, row + 1
-            first, characters = row + 1, 0
-    if first < len(column):
-        yield first, len(column)
-
-
-def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str, text_column: str = "text") -> DataFrame:
-    """Add both sides' ids and the sizes of their common groups.
-
-    ``byte_ids`` are the ids of the byte-level tokenizer, ``piece_ids`` those of
-    the SentencePiece model.  Group ``i`` has ``byte_sizes[i]`` tokens of the one
-    side and ``piece_sizes[i]`` of the other; ``links[i]`` holds the two ids that
-    end it, the first 32 bits up.  Strings of special tokens are ordinary text.  Null, empty texts, and texts that one side does not give back
-    byte for byte (they hold the model's space mark, say) have empty lists.  Other
-    columns stay; columns of these five names are replaced.  The vocabulary files
-    are read by the calling process only.
-    """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        definition = file.read()
-    with open(model_path, "rb") as file:
-        model = file.read()
-    names = [column.split()[0] for column in ALIGNED.split(", ")]
-    docs = docs.drop(*names)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        worker = aligner(definition, model)
-        for whole in batches:
-            for first, last in _text_groups(whole[text_column]):
-                batch = whole.slice(first, last - first)
-                sides = list(zip(*[worker.encode(text.as_py()) for text in batch[text_column]], strict=True))
-                tokens = [token_table(lengths, ids) for lengths, ids in zip(worker.lengths, sides, strict=True)]
-                pairs = overlapping(*tokens)
-                ends = [np.append(table["start"].to_numpy()[1:], -1) for table in tokens]
-                together = ends[0][pairs[0]] == ends[1][pairs[1]]
-                last = [np.sort(side[together]) for side in pairs]  # the last token of each group
-                doc = tokens[0]["doc"].to_numpy()[last[0]]
-                groups = np.bincount(doc, minlength=len(batch))
-                counts = [np.array([len(ids) for ids in side]) for side in sides]
-                lists = [_lists(np.concatenate(ids), n) for ids, n in zip(sides, counts, strict=True)]
-                lists += [_lists(_sizes(ends, np.cumsum(n) - n, doc), groups) for ends, n in zip(last, counts, strict=True)]
-                ending = [np.concatenate(ids)[side].astype(np.int64) for ids, side in zip(sides, last, strict=True)]
-                lists.append(_lists((ending[0] << 32) + ending[1], groups, np.int64))
-                yield pa.RecordBatch.from_arrays([*batch.columns, *lists], [*batch.schema.names, *names])
-
-    return docs.mapInArrow(run, extended(docs, ALIGNED))
+        for batch in batches:
+            place = np.searchsorted(known, np.asarray(batch["links"].flatten()))
+            groups = batch["n_groups"].to_numpy()
+            ends = np.cumsum(groups)
+            totals = [np.append(0, np.cumsum(values[place], dtype=np.int64)) for values in (best, n)]
+            sums = [pa.array(total[ends] - total[ends - groups]) for total in totals]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *sums], [*batch.schema.names[:-1], "n_best", "count_sum"])
+
+    rated = found.mapInArrow(rate, extended(found.drop("links"), "n_best long, count_sum long"))
+    return rated.select(
+        F.col("id").alias(id_column), "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )

@@ -177,9 +177,8 @@ def document_alignment(spark: SparkSession, folder: str, tokenizers: str | None
     ``tokenizers`` is the folder of vocabulary files, by default that in TOKENIZER_DIR.
     """
     path = tokenizers or os.environ["TOKENIZER_DIR"]
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    aligned = alignment.align_tokens(docs, f"{path}/byte_bpe_50k.json", f"{path}/piece_bpe_32k.model")
-    return alignment.describe_alignment(stored(aligned.drop("text"), "aligned"), "doc_id")
+    docs = read_table(spark, folder, "documents")
+    return alignment.describe_alignment(docs, f"{path}/byte_bpe_50k.json", f"{path}/piece_bpe_32k.model")
 
 
 @job

@@ -48,7 +48,8 @@ def _tokens(text: str, files) -> tuple[list[tuple[int, int, int]], list[tuple[in
 
 def test_equals_brute_force(spark, files):
     docs = spark.createDataFrame([(i, text, "kept") for i, text in enumerate(TEXTS)], "doc_id long, text string, byte_ids string")
-    got = {r.doc_id: r for r in describe_alignment(align_tokens(docs, *files), "doc_id").collect()}
+    got = {r.doc_id: r for r in describe_alignment(docs, *files).collect()}
+    lists = {r.doc_id: r for r in align_tokens(docs, *files).collect()}
     tokens = [_tokens(text, files) if text else ([], []) for text in TEXTS]
     links = [[(a[0], b[0], a[2]) for a in one for b in other if a[2] == b[2]] for one, other in tokens]
     counts = Counter((a, b) for found in links for a, b, _ in found)
@@ -56,6 +57,9 @@ def test_equals_brute_force(spark, files):
     for (_, b), n in counts.items():
         highest[b] = max(highest[b], n)
     for doc_id, ((one, other), found) in enumerate(zip(tokens, links, strict=True)):
+        assert [lists[doc_id].byte_ids, lists[doc_id].piece_ids] == [[t[0] for t in side] for side in (one, other)]
+        assert lists[doc_id].links == [(a << 32) + b for a, b, _ in sorted(found, key=lambda link: link[2])]
+        assert (sum(lists[doc_id].byte_sizes), sum(lists[doc_id].piece_sizes)) == (len(one), len(other))
         groups, start = [], 0
         for _, _, end in sorted(found, key=lambda link: link[2]):
             groups.append("|".join(",".join(str(t[0]) for t in side if start <= t[1] < end) for side in (one, other)))
@@ -69,4 +73,5 @@ def test_equals_brute_force(spark, files):
 
 def test_no_documents(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert describe_alignment(align_tokens(docs, *files), "doc_id").collect() == []
+    assert align_tokens(docs, *files).collect() == []
+    assert describe_alignment(docs, *files).collect() == []
