@@ -184,9 +184,8 @@ def _linked_in_tiles(
 
 
 def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
-    """The texts with the given ids."""
-    wanted = ids.distinct()
-    return texts.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, "id", "left_semi")
+    """The texts with the given ids, which come from a stored table and may repeat."""
+    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
 
 
 def _compare_with_first(width: int, percent: int):

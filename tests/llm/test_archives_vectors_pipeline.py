@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sylva.llm import vantage_trees, warc
+from sylva.llm import graph, vantage_trees, warc
 from sylva.llm.graph import connected_components
 
 PAGES = [
@@ -109,7 +109,9 @@ def test_no_usable_vectors(spark):
     assert vantage_trees.nearest_neighbours(table, F.lit(True)).count() == 0
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("task_links", [graph.TASK_LINKS, 50])
+def test_components_of_chains_and_stars(spark, monkeypatch, task_links):
+    monkeypatch.setattr(graph, "TASK_LINKS", task_links)  # few links a task, so that several passes are needed
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 199), (200, 199)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
     expected = {i: 0 for i in range(1, 61)} | {i: 100 for i in range(101, 160)} | {200: 199}
