@@ -2,13 +2,17 @@
 
 A merchant's records are cut into days, and each day also sees the records of the
 day before, so a busy merchant spreads over many tasks while every 24-hour window
-stays within one.  What lies further back comes from one summed-up row per
-merchant and day.
+stays within one.  Such a window is the start of its own day and the end of the day
+before.  Both are running totals, so a day takes time in proportion to its records,
+and nothing is subtracted, so no amount disturbs a window that it is not in.  What
+lies further back comes from one summed-up row per merchant and day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylva.functions.time import MICROS_PER_DAY, epoch_micros
@@ -28,13 +32,24 @@ def merchant_history(records: DataFrame) -> DataFrame:
         F.when(F.col("purpose") == TRAIN, F.col("label")).alias("fraud"),
     ).withColumn("day", F.floor(F.col("t") / MICROS_PER_DAY))
     seen = rows.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("day", F.col("day") + F.col("later"))
-    in_order = Window.partitionBy("merchant_id", "day").orderBy("t")
-    last_day, before = in_order.rangeBetween(-MICROS_PER_DAY, -1), in_order.rangeBetween(Window.unboundedPreceding, -1)
-    own = F.when(F.col("later") == 0, F.col("fraud"))
+    # In the day after its own, a record stands at the last moment that still sees it.
+    seen = seen.withColumn("t", F.col("t") + F.col("later") * MICROS_PER_DAY)
+    one_day = Window.partitionBy("merchant_id", "day")
+    before = one_day.orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    in_sight = one_day.orderBy(F.desc("t")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def own(column: str) -> Column:
+        return F.when(F.col("later") == 0, F.col(column))
+
+    def last_24h(total: Callable[[Column], Column], column: str) -> Column:
+        day_before = F.when(F.col("later") == 1, F.col(column))
+        return F.coalesce(total(own(column)).over(before), F.lit(0)) + F.coalesce(total(day_before).over(in_sight), F.lit(0))
+
     recent = seen.select(
-        "record_id", "merchant_id", "day", "t", "later", F.count("*").over(last_day).alias("n_24h"),
-        F.avg("amount").over(last_day).alias("mean_amount_24h"), F.max("t").over(before).alias("previous"),
-        F.count(own).over(before).alias("n"), F.coalesce(F.sum(own).over(before), F.lit(0)).alias("frauds"),
+        "record_id", "merchant_id", "day", "t", "later", last_24h(F.count, "t").alias("n_24h"),
+        F.try_divide(last_24h(F.sum, "amount"), last_24h(F.count, "amount")).alias("mean_amount_24h"),
+        F.max(own("t")).over(before).alias("previous"),
+        F.count(own("fraud")).over(before).alias("n"), F.coalesce(F.sum(own("fraud")).over(before), F.lit(0)).alias("frauds"),
     ).where("later = 0")
     earlier_days = Window.partitionBy("merchant_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = rows.groupBy("merchant_id", "day").agg(F.max("t").alias("t"), F.count("fraud").alias("n"), F.sum("fraud").alias("frauds"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,21 @@ def test_merchant_history_equals_brute_force(spark):
         assert got[i] == pytest.approx(want), i
 
 
+def test_a_busy_day_takes_time_in_proportion_to_its_records(spark):
+    # Made-up records: one merchant, 200,000 moments within two days, and one huge amount at the start.
+    n, step = 200_000, 800_000  # microseconds
+    rows = spark.range(n).selectExpr(
+        "id as record_id", f"timestamp_ntz'2026-01-01' + make_dt_interval(0, 0, 0, id * {step} / 1000000) as event_time",
+        "1L as merchant_id", "5 as purpose", "0 as label", "array(if(id = 0, 1e300, 2D)) as features",
+    )
+    start, whole_day = time.monotonic(), 86_400_000_000 // step
+    got = merchant_history(rows).agg(
+        F.count_if(F.col("n_24h") == F.least("record_id", F.lit(whole_day))), F.count_if(F.col("mean_amount_24h") == 2)
+    ).first()
+    assert tuple(got) == (n, n - whole_day - 1)
+    assert time.monotonic() - start < 60
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_exported_files_parse_to_the_same_records(spark, data_dir, scratch, scale):
     folder = str(data_dir / scale)
