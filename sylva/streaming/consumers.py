@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sylva.operators.votes import decisions_by_batch
+from sylva.operators.votes import decisions_by_batch, forest_vote
 from sylva.sources.kafka import MESSAGE_ID
 from sylva.sources.sinks import write_batch_jdbc
 from sylva.streaming.ingest import write_batch_partition
@@ -58,7 +58,7 @@ VOTE_STATE_SCHEMA = T.StructType(
     ]
 )
 
-def _vote_merger(expire_ms: int | None = None):
+def _vote_merger(expire_ms: int):
     """The state function of :func:`vote_consumer`, built as a closure so it
     ships to Python workers by value."""
 
@@ -86,8 +86,7 @@ def _vote_merger(expire_ms: int | None = None):
                     best[t] = cand
         trees = sorted(best)
         state.update(tuple([list(trees)] + [[best[t][i] for t in trees] for i in range(5)]))
-        if expire_ms:
-            state.setTimeoutDuration(expire_ms)
+        state.setTimeoutDuration(expire_ms)
         wv, ws = 0.0, 0.0
         for t in trees:
             wv += best[t][1] * best[t][2]
@@ -113,21 +112,31 @@ def vote_consumer(
 ) -> StreamingQuery:
     """Consume the vote stream and upsert one decision per record.
 
-    Each record's counted votes (one per tree, so bounded) are kept in
-    checkpointed state keyed by ``record_id``; every batch emits the new
-    decision of each record it touched.  Emitted decisions land in the
-    ``batch_id`` partition of ``decisions_log``; :func:`current_decisions`
-    reads the latest one per record.  With ``expire_ms`` a record untouched
-    that long is dropped from the state, which bounds it on an endless
-    stream (a vote arriving later starts the record afresh).
+    Each record's distinct votes are kept in checkpointed state keyed by
+    ``record_id``: one per tree, and one more for each vote that was emitted
+    again with other content.  Every batch emits the new decision of each record
+    it touched.  Emitted decisions land in the ``batch_id`` partition of
+    ``decisions_log``; :func:`current_decisions` reads the latest one per record.
+
+    With ``expire_ms`` a record untouched that long is dropped from the state,
+    which bounds it on an endless stream (a vote arriving later starts the record
+    afresh).  Spark's aggregations cannot forget single records, so they are then
+    handled one at a time in Python, which takes much longer.
     """
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if expire_ms else GroupStateTimeout.NoTimeout
-    decided = votes.groupBy("record_id").applyInPandasWithState(
-        _vote_merger(expire_ms), DECISION_SCHEMA, VOTE_STATE_SCHEMA, "update", timeout
-    )
+    if expire_ms:
+        decided = votes.groupBy("record_id").applyInPandasWithState(
+            _vote_merger(expire_ms), DECISION_SCHEMA, VOTE_STATE_SCHEMA, "update", GroupStateTimeout.ProcessingTimeTimeout
+        )
+    else:
+        vote = F.struct("tree_id", "batch_id", "weight", "prediction", "label", "purpose")
+        decided = votes.groupBy("record_id").agg(F.collect_set(vote).alias("votes"))
+
+    def write(batch: DataFrame, micro_batch: int) -> None:
+        decisions = batch if expire_ms else forest_vote(batch.select("record_id", F.inline("votes")))
+        write_batch_partition(decisions, decisions_log, micro_batch)
+
     return (
-        decided.writeStream.outputMode("update")
-        .foreachBatch(lambda df, b: write_batch_partition(df, decisions_log, b))
+        decided.writeStream.outputMode("update").foreachBatch(write)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 

@@ -9,6 +9,7 @@ from sylva.functions.hashing import HASH_SPACE, poisson_cuts
 from sylva.functions.wire import parse_decimal, parse_integer
 from sylva.operators import learner, model, splits
 from sylva.operators.growth import LearnerParams
+from sylva.operators.votes import forest_vote
 from sylva.plans import streams
 from sylva.sources.files import read_line_files_batch
 from sylva.streaming import consumers
@@ -60,6 +61,24 @@ def test_decisions_do_not_depend_on_micro_batches(spark, scratch):
     assert len(decided(1)) == 60
 
 
+def test_many_records_are_decided_in_one_go(spark, scratch):
+    # Invented votes of 200,000 records; the second file repeats some and replaces others.
+    votes = spark.range(1_000_000).selectExpr(
+        "0L as batch_id", "id div 5 as record_id", "int(id % 5) as tree_id", "int(id % 7 < 3) as prediction", "1 as label",
+        "-5 as purpose", "0.5D + id % 5 / 10 as weight",
+    )
+    again = votes.where("record_id < 100").withColumn("batch_id", F.col("record_id") % 2).withColumn("prediction", F.lit(1))
+    for part in (votes, again):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/votes")
+    stream = spark.readStream.schema(votes.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/votes")
+    query = consumers.vote_consumer(stream, f"{scratch}/decisions", f"{scratch}/checkpoint")
+    finished = query.awaitTermination(60)
+    query.stop()
+    assert finished
+    got, want = consumers.current_decisions(spark, f"{scratch}/decisions"), forest_vote(spark.read.parquet(f"{scratch}/votes"))
+    assert got.count() == 200_000 and got.exceptAll(want.select(*got.columns)).isEmpty()
+
+
 def test_printed_votes_are_never_collected_at_once(spark, scratch, capsys, monkeypatch):
     # Invented votes.
     rows = [(r, r % 2, None, -10, 0, 0.5) for r in range(50)]
