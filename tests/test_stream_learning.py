@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from sylva.operators.growth import LearnerParams
 from sylva.operators.votes import forest_vote
 from sylva.plans import streams
 from sylva.sources.files import read_line_files_batch
+from sylva.sources.sinks import read_vote_csv, write_votes_csv
 from sylva.streaming import consumers
 from sylva.streaming.forest_job import ConsoleVoteSink
 
@@ -61,6 +64,17 @@ def test_decisions_do_not_depend_on_micro_batches(spark, scratch):
     assert len(decided(1)) == 60
 
 
+def test_each_batch_is_written_by_one_task(spark, scratch):
+    # Invented votes of 20 batches, spread over 8 tasks.
+    votes = spark.range(800, numPartitions=8).selectExpr(
+        "id div 5 as record_id", "0 as prediction", "0 as label", "-5 as purpose", "int(id % 5) as tree_id", "1D as weight",
+        "id % 20 as batch_id",
+    )
+    write_votes_csv(votes, f"{scratch}/csv")
+    assert len(list(Path(scratch, "csv").glob("batch_id=*/part-*"))) == 20
+    assert read_vote_csv(spark, f"{scratch}/csv").count() == 800
+
+
 def test_many_records_are_decided_in_one_go(spark, scratch):
     # Invented votes of 200,000 records; the second file repeats some and replaces others.
     votes = spark.range(1_000_000).selectExpr(
