@@ -13,7 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sylva.operators.votes import decisions_by_batch, forest_vote
 from sylva.sources.kafka import MESSAGE_ID
-from sylva.sources.sinks import write_batch_jdbc
+from sylva.sources.sinks import gathered, write_batch_jdbc
 from sylva.streaming.ingest import write_batch_partition
 
 
@@ -162,7 +162,7 @@ def decisions_to_table(votes: DataFrame, write_rows, checkpoint: str) -> Streami
     kept = f"{checkpoint}-votes"
 
     def write(batch: DataFrame, micro_batch: int) -> None:
-        batch.write.mode("overwrite").partitionBy("batch_id").parquet(f"{kept}/micro_batch={micro_batch}")
+        gathered(batch).write.mode("overwrite").partitionBy("batch_id").parquet(f"{kept}/micro_batch={micro_batch}")
         spark = batch.sparkSession
         touched = spark.read.parquet(f"{kept}/micro_batch={micro_batch}").select("batch_id").distinct()
         stored = spark.read.schema(batch.schema).option("basePath", kept).parquet(kept).select(*batch.columns)
@@ -189,7 +189,7 @@ def folder_rows_writer(path: str):
 
     def write(rows: DataFrame) -> None:
         (
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            gathered(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(path)
         )
 

@@ -71,7 +71,9 @@ def test_each_batch_is_written_by_one_task(spark, scratch):
         "id % 20 as batch_id",
     )
     write_votes_csv(votes, f"{scratch}/csv")
-    assert len(list(Path(scratch, "csv").glob("batch_id=*/part-*"))) == 20
+    consumers.folder_rows_writer(f"{scratch}/table")(votes)
+    for folder in ("csv", "table"):
+        assert len(list(Path(scratch, folder).glob("batch_id=*/part-*"))) == 20
     assert read_vote_csv(spark, f"{scratch}/csv").count() == 800
 
 
