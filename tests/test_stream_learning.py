@@ -13,10 +13,11 @@ from sylva.operators import learner, model, splits
 from sylva.operators.growth import LearnerParams
 from sylva.operators.votes import forest_vote
 from sylva.plans import streams
-from sylva.sources.files import read_line_files_batch
+from sylva.sources.files import read_line_files, read_line_files_batch
 from sylva.sources.sinks import read_vote_csv, write_votes_csv
 from sylva.streaming import consumers
 from sylva.streaming.forest_job import ConsoleVoteSink
+from sylva.streaming.ingest import ingest_lines
 
 
 def test_one_batch_is_enough_to_flag_fraud(spark, data_dir):
@@ -140,3 +141,19 @@ def test_a_final_newline_starts_no_line(spark, scratch):
         file.write("one\n\ntwo\n")
     rows = read_line_files_batch(spark, scratch).orderBy("line_no").collect()
     assert [(r.line_no, r.value) for r in rows] == [(1, "one"), (2, ""), (3, "two")]
+
+
+def test_ingest_reads_each_line_once(spark, scratch):
+    Path(scratch, "in").mkdir()
+    Path(scratch, "in", "a.csv").write_text("1,2,3,4,5,6,7,8,1,5,9\nno transaction\n")
+    lines, n_read = read_line_files(spark, f"{scratch}/in"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    counted_lines = lines.mapInArrow(counted, lines.schema)
+    ingest_lines(counted_lines, f"{scratch}/records", f"{scratch}/quarantine", f"{scratch}/checkpoint").awaitTermination()
+    assert [spark.read.parquet(f"{scratch}/{table}").count() for table in ("records", "quarantine")] == [1, 1]
+    assert n_read.value == 2
