@@ -129,16 +129,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Dat
     that name in ``docs`` is replaced.  Null and empty texts score alike.
     """
     ranking = fit(*labelled_sample(docs, labels, "quality", sample))
-    known = docs.select("doc_id", "text").join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    marked = labels.where("quality in (0, 1)").select("doc_id", "quality")
 
     def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(ranking.strengths(features(batch["text"])), pa.float64())], ["strength"])
+            found = pa.array(ranking.strengths(features(batch["text"])), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], found], ["doc_id", "strength"])
 
-    poor = known.agg(F.avg(1 - F.col("quality"))).first()[0]
+    poor = docs.select("doc_id").join(marked, "doc_id").agg(F.avg(1 - F.col("quality"))).first()[0]
     if poor is not None:
         quantile = F.percentile_approx("strength", poor, 100_000)
-        ranking.threshold = known.select("text").mapInArrow(strengths, "strength double").agg(quantile).first()[0]
+        # Texts are scored where they are; only ids and scores move to their labels.
+        rows = docs.select("doc_id", "text")
+        ranked = rows.mapInArrow(strengths, extended(rows.select("doc_id"), "strength double"))
+        ranking.threshold = ranked.join(marked, "doc_id").agg(quantile).first()[0]
     docs = docs.drop("quality_score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

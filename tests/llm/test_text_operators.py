@@ -452,3 +452,19 @@ def test_quality_on_held_out_documents(spark, data_dir, odd_documents, no_docume
     odd = quality.score_quality(odd_documents, train).collect()
     assert len(odd) == len(ODD_TEXTS) + 2 and all(r.score == "kept" and 0 <= r.quality_score <= 1 for r in odd)
     assert quality.score_quality(no_documents, labels.limit(0)).count() == 0
+
+
+def test_texts_stay_where_they_are_while_quality_is_learned(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "plain words in a row" if i % 2 else "BUY!!! $$$ NOW") for i in range(40)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) as quality")
+    joins, join, limit = [], type(docs).join, "spark.sql.autoBroadcastJoinThreshold"
+    monkeypatch.setattr(type(docs), "join", lambda *args: joins.append(join(*args)) or joins[-1])
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        scores = {r.doc_id: r.quality_score for r in quality.score_quality(docs, labels).collect()}
+        plans = [j._jdf.queryExecution().executedPlan().toString() for j in joins if "text" in j.columns]
+    finally:
+        spark.conf.set(limit, before)
+    assert plans and all("BroadcastHashJoin" in plan for plan in plans)
+    assert min(scores[i] for i in range(1, 40, 2)) >= quality.THRESHOLD_SCORE > scores[0]
