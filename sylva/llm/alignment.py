@@ -29,6 +29,10 @@ from sylva.llm.token_records import BYTE_LETTERS, WordEncoder
 
 #: Texts are aligned together up to about this many characters.
 GROUP_CHARACTERS = 500_000
+#: Distinct words that a worker remembers; it also holds a second vocabulary and the tables of the alignment.
+REMEMBERED_WORDS = 600_000
+#: Documents whose links are looked up together.
+RATED_DOCUMENTS = 200
 ALIGNED = "byte_ids array<int>, piece_ids array<int>, byte_sizes array<int>, piece_sizes array<int>, links array<long>"
 
 
@@ -36,7 +40,8 @@ class Aligner:
     """Both tokenizers with the bytes that each of their ids stands for."""
 
     def __init__(self, definition: str, model: bytes):
-        self.words, self.pieces = WordEncoder(definition, plain=True), sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.words = WordEncoder(definition, plain=True, remembered=REMEMBERED_WORDS)
+        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         letters, pieces = set(BYTE_LETTERS.values()), range(self.pieces.get_piece_size())
         spelled = sorted((number, token) for token, number in self.words.tokenizer.get_vocab().items())
         # A letter of a byte-level token stands for one byte; special tokens are plain text.
@@ -195,6 +200,19 @@ def _spelled_groups(ids: list[np.ndarray], sizes: list[np.ndarray], numerals: li
     return "".join(map(numerals.__getitem__, out.tolist()))[:-1]
 
 
+def _rating(links: pa.ListArray, known: np.ndarray, best: np.ndarray, n: np.ndarray) -> list[pa.Array]:
+    """Per document: how many of its links are best, and the sum of their counts; ``known`` holds all links in order."""
+    sums = np.zeros((2, len(links)), np.int64)
+    for first in range(0, len(links), RATED_DOCUMENTS):
+        part = links.slice(first, RATED_DOCUMENTS)
+        place, lengths = np.searchsorted(known, np.asarray(part.flatten())), np.asarray(part.value_lengths())
+        ends = np.cumsum(lengths)
+        for row, values in zip(sums, (best, n), strict=True):
+            total = np.append(0, np.cumsum(values[place], dtype=np.int64))
+            row[first : first + len(part)] = total[ends] - total[ends - lengths]
+    return [pa.array(row) for row in sums]
+
+
 def describe_alignment(
     docs: DataFrame, tokenizer_path: str, model_path: str, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -234,13 +252,10 @@ def describe_alignment(
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner.cache_clear()  # a worker that has aligned texts before still holds both vocabularies
+        pa.default_memory_pool().release_unused()
         known, n, best = shared.value
         for batch in batches:
-            place = np.searchsorted(known, np.asarray(batch["links"].flatten()))
-            groups = batch["n_groups"].to_numpy()
-            ends = np.cumsum(groups)
-            totals = [np.append(0, np.cumsum(values[place], dtype=np.int64)) for values in (best, n)]
-            sums = [pa.array(total[ends] - total[ends - groups]) for total in totals]
+            sums = _rating(batch["links"], known, best, n)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *sums], [*batch.schema.names[:-1], "n_best", "count_sum"])
 
     rated = found.mapInArrow(rate, extended(found.drop("links"), "n_best long, count_sum long"))

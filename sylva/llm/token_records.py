@@ -94,11 +94,13 @@ class WordEncoder(dict):
     text can be cut there without changing its tokens.  A key stands for a word
     after a space, or for a word at the begin of a line if it starts with a line
     feed; after a ``LITERAL`` mark it stands for just the text that follows.
-    With ``plain`` the strings of special tokens are ordinary text.
+    With ``plain`` the strings of special tokens are ordinary text.  Beyond
+    ``remembered`` words it starts afresh with the next text.
     """
 
-    def __init__(self, definition: str, plain: bool = False):
+    def __init__(self, definition: str, plain: bool = False, remembered: int = REMEMBERED_WORDS):
         super().__init__()
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = plain
         self.merge = self.tokenizer.model.tokenize
@@ -126,7 +128,7 @@ class WordEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The text's ids, ``id_bytes`` bytes each."""
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > self.remembered:
             self.clear()
         if _TWO_SPACES.search(text):
             return b"".join([self[LITERAL + word] for word in _WORDS.findall(text)])

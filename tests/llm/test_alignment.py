@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from sylva.llm import alignment
 from sylva.llm.alignment import align_tokens, describe_alignment
 from sylva.llm.token_records import BYTE_LETTERS
 
@@ -75,3 +79,26 @@ def test_no_documents(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert align_tokens(docs, *files).collect() == []
     assert describe_alignment(docs, *files).collect() == []
+
+
+def test_remembered_words_are_bounded(files, monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED_WORDS", 1000)
+    with open(files[0], encoding="utf-8") as definition, open(files[1], "rb") as model:
+        worker = alignment.Aligner(definition.read(), model.read())
+    first = worker.encode("w0 w1 w2")
+    for start in range(0, 5000, 500):
+        worker.encode(" ".join(f"w{i}" for i in range(start, start + 500)))
+        assert len(worker.words) <= 1500
+    assert [side.tolist() for side in worker.encode("w0 w1 w2")] == [side.tolist() for side in first]
+
+
+def test_links_of_many_documents_are_rated_in_little_memory():
+    known, n = np.arange(0, 2000, 2), np.arange(1000)
+    links = pa.ListArray.from_arrays(np.arange(0, 3_000_001, 300, dtype=np.int32), np.tile(known, 3000))
+    tracemalloc.start()
+    best, total = alignment._rating(links, known, n % 10 == 0, n)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8_000_000
+    wanted = np.tile(n, 3000).reshape(-1, 300)
+    assert np.array_equal(total, wanted.sum(axis=1)) and np.array_equal(best, (wanted % 10 == 0).sum(axis=1))
